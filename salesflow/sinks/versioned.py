@@ -1,0 +1,79 @@
+"""A table kept as numbered full snapshots, for idempotent upserts.
+
+Layout under ``path``: ``v=<n>/`` holds snapshot n as Parquet, and ``_commits/``
+lists the committed snapshot numbers. A snapshot becomes visible only after its
+commit row is written, so a crash mid-write leaves the previous snapshot current.
+Writing snapshot n again (a replayed micro-batch) overwrites it with equal content.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _commits(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema("version long").parquet(f"{self.path}/_commits")
+        except AnalysisException:
+            return None
+
+    def latest(self, before: int | None = None) -> int | None:
+        """Highest committed snapshot number, below ``before`` when given."""
+        commits = self._commits()
+        if commits is None:
+            return None
+        if before is not None:
+            commits = commits.where(F.col("version") < before)
+        row = commits.agg(F.max("version")).first()
+        return None if row is None or row[0] is None else int(row[0])
+
+    def read(self, version: int | None = None) -> DataFrame | None:
+        v = self.latest() if version is None else version
+        if v is None:
+            return None
+        return self.spark.read.parquet(f"{self.path}/v={v}")
+
+    def commit(self, df: DataFrame, version: int) -> None:
+        df.write.mode("overwrite").parquet(f"{self.path}/v={version}")
+        self.spark.createDataFrame([(version,)], "version long").write.mode("append").parquet(f"{self.path}/_commits")
+
+    def upsert_latest(self, updates: DataFrame, key: str, order: Sequence[str], version: int | None = None) -> int:
+        """Merge ``updates`` into the snapshot before ``version``, keeping per ``key`` the
+        row that is greatest by ``order``, and commit it as ``version``.
+
+        With ``version`` omitted the next number is used. Merging the same rows again
+        changes nothing, and an older row never replaces a newer one.
+        """
+        if version is None:
+            last = self.latest()
+            version = 0 if last is None else last + 1
+        base_version = self.latest(before=version)
+        merged = updates
+        if base_version is not None:
+            merged = self.read(base_version).select(*updates.columns).unionByName(updates)
+        whole = F.struct(*[F.col(c) for c in updates.columns])
+        ordering = F.struct(*[F.col(c) for c in order])
+        best = merged.groupBy(key).agg(F.max_by(whole, ordering).alias("_r")).select("_r.*")
+        self.commit(best, version)
+        return version
+
+    def replace_keys(self, updates: DataFrame, keys: Sequence[str], version: int) -> int:
+        """Snapshot ``version`` = the snapshot before it with ``updates`` replacing rows of equal ``keys``."""
+        base_version = self.latest(before=version)
+        merged = updates
+        if base_version is not None:
+            base = self.read(base_version).select(*updates.columns)
+            k = F.struct(*[F.col(c) for c in keys])
+            kept = base.withColumn("_k", k).join(updates.select(k.alias("_k")), "_k", "left_anti").drop("_k")
+            merged = kept.unionByName(updates)
+        self.commit(merged, version)
+        return version
