@@ -284,3 +284,18 @@ def catalogue_price_rank(spark, base_dir):
 
 def avg_price_by_category(spark, base_dir):
     return catalogue.avg_price_by_category(_t(spark, base_dir, "catalogue_pulls"))
+
+
+# Jobs that write: the load, and upserts of current tables. Output goes to a fresh
+# folder under the session's shared folder unless one is given.
+
+def etl_validate_load(spark, base_dir, out_dir=None):
+    """Run the validate-and-load job; returns its row counts.
+
+    When the audit blocks the load, no table is written and the counts are still
+    returned (the blocked state is in the job's ``LoadResult``).
+    """
+    from salesflow.plans.load import counts_frame, validate_load_job
+    from salesflow.session import new_work_dir
+    out_dir = out_dir or new_work_dir(spark, "validate-load")
+    return counts_frame(validate_load_job(spark, base_dir, out_dir, fail_on_violation=False))

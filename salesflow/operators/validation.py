@@ -40,15 +40,20 @@ def tag(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
             .withColumn(ACCEPTED, F.col(REASON).isNull()))
 
 
-def mark_later_copies(df: DataFrame, key: str, order: str, out: str = "_later_copy") -> DataFrame:
+def mark_later_copies(df: DataFrame, key: str, order: str, out: str = "_later_copy",
+                      prior: DataFrame | None = None) -> DataFrame:
     """Flag rows whose non-NULL ``key`` also occurs on a row with a smaller ``order``.
 
     ``order`` must be unique (a feed line number). The earliest line per key is found
     by a partial aggregation and joined back on the line number itself, so even a key
-    that holds a third of the feed spreads evenly over the shuffle.
+    that holds a third of the feed spreads evenly over the shuffle. ``prior`` adds
+    (key, order) pairs of rows seen elsewhere, such as earlier micro-batches.
     """
-    firsts = (df.where(F.col(key).isNotNull()).groupBy(key)
-              .agg(F.min(order).alias(order)).select(order, F.lit(True).alias("_first")))
+    keyed = df.where(F.col(key).isNotNull()).select(key, order)
+    if prior is not None:
+        keyed = keyed.unionByName(prior.select(key, order))
+    firsts = (keyed.groupBy(key).agg(F.min(order).alias(order))
+              .select(order, F.lit(True).alias("_first")))
     return (df.join(firsts, order, "left")
             .withColumn(out, F.col(key).isNotNull() & F.col("_first").isNull())
             .drop("_first"))

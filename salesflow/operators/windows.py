@@ -75,9 +75,12 @@ def running_sum(df: DataFrame, value: str, key: str, order: str, out: str,
 
     Rows with equal ``order`` are peers and share one total (a RANGE frame); NULL
     values are ignored and an all-NULL prefix gives NULL. NULL keys form one group.
+    A NULL ``order`` is at most no value: such rows total among themselves only.
     """
+    df = df.withColumn("_no_order", F.col(order).isNull())
     cold, hot, _ = _split_hot(df, key, hot_keys)
-    w = Window.partitionBy(key).orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    w = (Window.partitionBy(key, "_no_order").orderBy(order)
+         .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     parts = [cold.withColumn(out, F.sum(value).over(w))]
     if hot is not None:
         bounds = slice_bounds(hot, order, _slices(hot, slices))
@@ -85,15 +88,16 @@ def running_sum(df: DataFrame, value: str, key: str, order: str, out: str,
         wl = (Window.partitionBy(key, _SLICE).orderBy(order)
               .rangeBetween(Window.unboundedPreceding, Window.currentRow))
         local = hs.withColumn("_local", F.sum(value).over(wl))
-        per_slice = hs.groupBy(key, _SLICE).agg(F.sum(value).alias("_s"))
-        before = Window.partitionBy(key).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+        # Slice -1 holds exactly the NULL-order rows, which carry nothing forward.
+        per_slice = hs.groupBy(key, "_no_order", _SLICE).agg(F.sum(value).alias("_s"))
+        before = Window.partitionBy(key, "_no_order").orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
         offsets = per_slice.select(key, _SLICE, F.sum("_s").over(before).alias("_off"))
         joined = _join_slices(local, offsets, key)
         total = F.coalesce(F.col("_local") + F.col("_off"), F.col("_local"), F.col("_off"))
         if result_type is None:
             result_type = parts[0].schema[out].dataType.simpleString()
         parts.append(joined.withColumn(out, total.cast(result_type)).drop("_local", "_off", _SLICE))
-    return _union(parts)
+    return _union(parts).drop("_no_order")
 
 
 def row_number_by(df: DataFrame, key: str, order: Sequence[Column], lead_col: str, out: str,

@@ -69,18 +69,21 @@ def validate_products(feed: DataFrame) -> DataFrame:
 
 
 def validate_orders(feed: DataFrame, customer_ids: DataFrame, product_ids: DataFrame,
-                    hot_customers=None, hot_products=None) -> DataFrame:
+                    hot_customers=None, hot_products=None,
+                    prior_first_lines: DataFrame | None = None) -> DataFrame:
     """Order rows checked against the accepted customer and product ids.
 
     ``customer_ids`` and ``product_ids`` are one-column frames of accepted keys. Hot
     ids (one customer may place a tenth of all orders) go through broadcast joins;
     pass them when known, else they are measured on ``feed``.
+    ``prior_first_lines`` (order_id, line_no) lists first occurrences already seen
+    in earlier parts of the same feed, for validating a feed piece by piece.
     """
     if hot_customers is None:
         hot_customers = frequent_keys(feed, "customer_id")
     if hot_products is None:
         hot_products = frequent_keys(feed, "product_id")
-    d = mark_later_copies(feed, "order_id", "line_no", "_dup")
+    d = mark_later_copies(feed, "order_id", "line_no", "_dup", prior=prior_first_lines)
     d = mark_known(d, "customer_id", customer_ids, "_known_customer", hot_customers)
     d = mark_known(d, "product_id", product_ids, "_known_product", hot_products)
     status_ok = F.coalesce(F.lower(ustrip("status")).isin(VALID_STATUSES), F.lit(False))

@@ -45,18 +45,35 @@ def _quoted(c: Column) -> Column:
         F.concat(F.lit('"'), F.replace(c.cast("string"), F.lit('"'), F.lit('""')), F.lit('"')))
 
 
-def write_export(df: DataFrame, path: str, sort_by: Sequence[str]) -> None:
-    """Write ``df`` as one CSV export file under ``path`` (a folder), rows in ``sort_by`` order."""
-    header = BOM + ",".join('"' + c.replace('"', '""') + '"' for c in df.columns)
-    spark = df.sparkSession
-    head = spark.createDataFrame([(0, header)], "_h int, line string")
-    body = df.select(F.lit(1).alias("_h"), *sort_by,
-                     F.concat_ws(",", *[_quoted(F.col(c)) for c in df.columns]).alias("line"))
-    keys = [F.col(k) for k in sort_by]
-    lines = (head.select("_h", *[F.lit(None).cast(df.schema[k].dataType).alias(k) for k in sort_by], "line")
-             .unionByName(body))
-    (lines.repartition(1).sortWithinPartitions("_h", *keys).select("line")
-     .write.mode("overwrite").option("lineSep", "\r\n").text(path))
+def write_export(df: DataFrame, path: str, sort_by: Sequence[str], columns: Sequence[str] | None = None,
+                 chunk_col: str | None = None) -> None:
+    """Write ``df`` as a CSV export under ``path`` (a folder), rows in ``sort_by`` order.
+
+    ``columns`` are the exported columns (default: all but the sort keys). Without
+    ``chunk_col`` the export is one file. With it, each chunk value becomes its own
+    file (in a ``chunk_col=<n>`` folder) that starts with the header, so large
+    exports are written in parallel.
+    """
+    columns = list(columns) if columns is not None else [c for c in df.columns if c not in sort_by]
+    header = BOM + ",".join('"' + c.replace('"', '""') + '"' for c in columns)
+    line = F.concat_ws(",", *[_quoted(F.col(c)) for c in columns]).alias("line")
+    keys = list(sort_by)
+    body = df.select(*([chunk_col] if chunk_col else []), F.lit(1).alias("_h"), *keys, line)
+    if chunk_col:
+        heads = df.select(chunk_col).distinct()
+    else:
+        heads = df.sparkSession.range(1).select()
+    heads = heads.select("*", F.lit(0).alias("_h"),
+                         *[F.lit(None).cast(df.schema[k].dataType).alias(k) for k in keys],
+                         F.lit(header).alias("line"))
+    lines = heads.unionByName(body)
+    writer_opts = {"lineSep": "\r\n"}
+    if chunk_col:
+        out = lines.repartition(chunk_col).sortWithinPartitions(chunk_col, "_h", *keys).select(chunk_col, "line")
+        out.write.mode("overwrite").options(**writer_opts).partitionBy(chunk_col).text(path)
+    else:
+        out = lines.repartition(1).sortWithinPartitions("_h", *keys).select("line")
+        out.write.mode("overwrite").options(**writer_opts).text(path)
 
 
 def read_export(spark: SparkSession, path: str, schema: str) -> DataFrame:
