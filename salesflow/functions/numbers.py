@@ -46,15 +46,21 @@ def money(c, precision: int = 10, scale: int = 2) -> Column:
     ``money_out_of_range`` flags them.
     """
     r = _rounded_cents(c)
-    limit = F.lit(10 ** (precision - scale)).cast("decimal(38,0)")
-    return F.when(F.abs(r) < limit, r.cast(f"decimal({precision},{scale})"))
+    return F.when(F.abs(r) < _limit(precision, scale), r.cast(f"decimal({precision},{scale})"))
+
+
+def _limit(precision: int, scale: int):
+    # A narrow literal type: comparing against DECIMAL(38,0) would widen past 38
+    # digits and drop the cents of the other side before comparing.
+    digits = precision - scale + 1
+    return F.lit(10 ** (precision - scale)).cast(f"decimal({digits},0)")
 
 
 def money_out_of_range(c, precision: int = 10, scale: int = 2) -> Column:
     """True when the text is a number whose rounded magnitude overflows the money type."""
     r = _rounded_cents(c)
     limit = 10 ** (precision - scale)
-    too_big_exact = F.abs(r) >= F.lit(limit).cast("decimal(38,0)")
+    too_big_exact = F.abs(r) >= _limit(precision, scale)
     # The exact parse gives NULL past 20 integer digits; the double still sees them.
     too_big_double = F.abs(number(c)) >= F.lit(float(limit))
     return F.coalesce(too_big_exact, too_big_double, F.lit(False))

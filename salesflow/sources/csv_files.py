@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from salesflow.functions.text import MISSING_TOKENS
 
-BOM = "﻿"
+BOM = "\ufeff"
 
 
 def read_text_csv(spark: SparkSession, path: str, columns: Sequence[str],
@@ -41,8 +41,9 @@ def read_text_csv(spark: SparkSession, path: str, columns: Sequence[str],
 
 
 def _quoted(c: Column) -> Column:
-    return F.when(c.isNull(), F.lit("")).otherwise(
-        F.concat(F.lit('"'), F.replace(c.cast("string"), F.lit('"'), F.lit('""')), F.lit('"')))
+    """Every field quoted, inner quotes doubled; NULL is an empty quoted field."""
+    text = F.coalesce(c.cast("string"), F.lit(""))
+    return F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
 
 
 def write_export(df: DataFrame, path: str, sort_by: Sequence[str], columns: Sequence[str] | None = None,
