@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesflow.operators.skew import lookup_join, skew_settings
-from salesflow.operators.windows import slice_bounds, slice_index
+from salesflow.operators.windows import numeric_key, slice_index
 from salesflow.session import conf_int
 
 BUCKETS_KEY = "salesflow.rank.buckets"
@@ -37,7 +37,14 @@ def rank_by(df: DataFrame, value: str, out: str, partition: Sequence[str] = (),
     counts = df.groupBy(*part, value).agg(F.count(F.lit(1)).alias("_n"))
     unit = F.lit(1) if dense else F.col("_n")
 
-    bounds = slice_bounds(counts, value, n_buckets)
+    min_rows, max_keys = skew_settings(spark)
+    # One pass over the distinct values gives both the bucket bounds and whether any
+    # value is hot; the hot values themselves are fetched only when there are some.
+    key = numeric_key(counts, value)
+    probs = [i / n_buckets for i in range(1, n_buckets)]
+    stats = counts.agg(F.percentile_approx(key, probs, 4 * n_buckets).alias("q"),
+                       F.count_if(F.col("_n") > min_rows).alias("hot")).first()
+    bounds = sorted(set(x for x in (stats["q"] or []) if x is not None)) if n_buckets > 1 else []
     # Bucket numbers grow along the ranking order; NULL values take the last bucket.
     idx = slice_index(counts, value, bounds, nulls_first=descending)
     bucket = (-idx if descending else idx)
@@ -59,9 +66,9 @@ def rank_by(df: DataFrame, value: str, out: str, partition: Sequence[str] = (),
               .select(F.struct(*part, value).alias("_rk"), "_n",
                       (F.lit(1) + F.col("_off") + F.col("_lb")).cast("int").alias(out)))
 
-    min_rows, max_keys = skew_settings(spark)
-    hot = ranked.where(F.col("_n") > min_rows).orderBy(F.desc("_n")).limit(max_keys).select("_rk")
+    hot = None
+    if stats["hot"]:
+        hot = (counts.where(F.col("_n") > min_rows).orderBy(F.desc("_n")).limit(max_keys)
+               .select(F.struct(*part, value).alias("_rk")))
     rows = df.withColumn("_rk", F.struct(*part, value))
-    if not hot.take(1):
-        hot = None
     return lookup_join(rows, ranked.drop("_n"), "_rk", "inner", hot).drop("_rk")

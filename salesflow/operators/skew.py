@@ -45,6 +45,33 @@ def frequent_keys(df: DataFrame, key: str, min_rows: int | None = None,
     return [r[0] for r in rows]
 
 
+def frequent_keys_by_column(df: DataFrame, keys: Sequence[str], min_rows: int | None = None,
+                            max_keys: int | None = None) -> dict[str, list]:
+    """``frequent_keys`` for several columns of one frame in a single scan."""
+    d_min, d_max = skew_settings(df.sparkSession)
+    min_rows = d_min if min_rows is None else min_rows
+    max_keys = d_max if max_keys is None else max_keys
+    pairs = df.select(F.explode(F.array(*[F.struct(F.lit(k).alias("c"), F.col(k).cast("string").alias("v"))
+                                          for k in keys])).alias("p")).select("p.c", "p.v")
+    rows = (pairs.where(F.col("v").isNotNull()).groupBy("c", "v").count().where(F.col("count") > min_rows)
+            .orderBy(F.desc("count")).limit(max_keys * len(keys)).collect())
+    out = {k: [] for k in keys}
+    types = {f.name: f.dataType for f in df.schema.fields}
+    for r in rows:
+        if len(out[r["c"]]) < max_keys:
+            out[r["c"]].append(_typed_value(r["v"], types[r["c"]]))
+    return out
+
+
+def _typed_value(text: str, dtype):
+    from pyspark.sql import types as T
+    if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
+        return int(text)
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        return float(text)
+    return text
+
+
 def key_in(c: Column, values: Sequence) -> Column:
     """Membership that also matches NULL when NULL is among the values; never NULL."""
     present = [v for v in values if v is not None]
@@ -54,20 +81,45 @@ def key_in(c: Column, values: Sequence) -> Column:
     return cond
 
 
-def _null_right_columns(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    extra = [F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields if f.name != key]
-    return left.select("*", *extra)
+NULL_SPREAD = 64
+
+
+def _join_key(df: DataFrame, key: str, spread_nulls: bool) -> Column:
+    """The join key as (key, salt). NULL keys get a salt in 1..NULL_SPREAD from a hash of
+    the whole row, so they spread over many partitions and, the salt of real keys being
+    0, never match. The hash is deterministic, so a recomputed task routes rows alike."""
+    k = F.col(key)
+    if spread_nulls:
+        salt = F.when(k.isNull(), F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(NULL_SPREAD)) + 1)
+        salt = salt.otherwise(F.lit(0))
+    else:
+        salt = F.lit(0)
+    return F.struct(k.alias("k"), salt.cast("long").alias("s"))
+
+
+def _plain_join(left: DataFrame, right: DataFrame, key: str, how: str, broadcast_right: bool = False) -> DataFrame:
+    if how in ("inner", "left_semi"):
+        # NULL keys match nothing: drop them before the shuffle.
+        r = F.broadcast(right) if broadcast_right else right
+        return left.where(F.col(key).isNotNull()).join(r, key, how)
+    lk = left.withColumn("_jk", _join_key(left, key, spread_nulls=True))
+    rk = right.withColumn("_jk", _join_key(right, key, spread_nulls=False)).drop(key)
+    if broadcast_right:
+        rk = F.broadcast(rk)
+    return lk.join(rk, "_jk", how).drop("_jk")
 
 
 def lookup_join(left: DataFrame, right: DataFrame, key: str, how: str = "left",
                 hot_keys: Sequence | DataFrame | None = None) -> DataFrame:
     """Join a large ``left`` to a ``right`` holding at most one row per ``key``.
 
-    ``how`` is inner, left, left_semi or left_anti. Rows with a NULL key cannot match
-    and skip the shuffle entirely. Rows whose key is in ``hot_keys`` join a broadcast
-    of the matching right rows: at most one per hot key, so its size is bounded by
-    the number of hot keys. Everything else takes the ordinary shuffle join, where
-    adaptive execution may still pick a broadcast from the measured size.
+    ``how`` is inner, left, left_semi or left_anti; output columns are those of
+    ``left`` followed by the other columns of ``right``. NULL keys cannot match: inner
+    and semi joins drop them before the shuffle, left and anti joins spread them over
+    many partitions. Rows whose key is in ``hot_keys`` join a broadcast of the
+    matching right rows: at most one per hot key, so its size is bounded by the number
+    of hot keys. Everything else takes the ordinary shuffle join, where adaptive
+    execution may still pick a broadcast from the measured size.
 
     ``hot_keys`` is a list of values, or a one-column frame of at most
     ``salesflow.skew.maxKeys`` rows (for keys, such as structs, that are awkward as
@@ -75,32 +127,26 @@ def lookup_join(left: DataFrame, right: DataFrame, key: str, how: str = "left",
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how}")
-    k = F.col(key)
-    nulls = left.where(k.isNull())
-    rest = left.where(k.isNotNull())
-    parts = []
     if isinstance(hot_keys, DataFrame):
         hot_df = F.broadcast(hot_keys.select(key).distinct())
         hot_right = right.join(hot_df, key, "left_semi")
-        parts.append(rest.join(hot_df, key, "left_semi").join(F.broadcast(hot_right), key, how))
-        rest = rest.join(hot_df, key, "left_anti")
-        hot = []
-    else:
-        hot = [v for v in (hot_keys or []) if v is not None]
-    if hot:
-        in_hot = key_in(k, hot)
-        hot_right = right.where(key_in(F.col(key), hot))
-        parts.append(rest.where(in_hot).join(F.broadcast(hot_right), key, how))
-        rest = rest.where(~in_hot)
-    parts.append(rest.join(right, key, how))
-    if how == "left":
-        parts.append(_null_right_columns(nulls, right, key))
-    elif how == "left_anti":
-        parts.append(nulls)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        hot_part = _plain_join(left.join(hot_df, key, "left_semi"), hot_right, key, how, broadcast_right=True)
+        cold_part = _plain_join(left.join(hot_df, key, "left_anti"), right, key, how)
+        return _order_like(hot_part, left, right, key, how).unionByName(_order_like(cold_part, left, right, key, how))
+    hot = [v for v in (hot_keys or []) if v is not None]
+    if not hot:
+        return _order_like(_plain_join(left, right, key, how), left, right, key, how)
+    in_hot = key_in(F.col(key), hot)
+    hot_part = _plain_join(left.where(in_hot), right.where(key_in(F.col(key), hot)), key, how, broadcast_right=True)
+    cold_part = _plain_join(left.where(~in_hot), right, key, how)
+    return _order_like(hot_part, left, right, key, how).unionByName(_order_like(cold_part, left, right, key, how))
+
+
+def _order_like(joined: DataFrame, left: DataFrame, right: DataFrame, key: str, how: str) -> DataFrame:
+    cols = list(left.columns)
+    if how in ("inner", "left"):
+        cols += [c for c in right.columns if c != key]
+    return joined.select(*cols)
 
 
 def lookup_join_auto(left: DataFrame, right: DataFrame, key: str, how: str = "left",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from salesflow.functions.dates import feed_date, month_key
 from salesflow.functions.numbers import money, money_out_of_range, number, truncated_int
 from salesflow.functions.text import is_blank, is_missing, matches_email, ustrip
-from salesflow.operators.skew import frequent_keys, lookup_join
+from salesflow.operators.skew import frequent_keys_by_column
 from salesflow.operators.validation import ACCEPTED, REASON, Rule, mark_known, mark_later_copies, tag
 from salesflow.sources.tables import read_table
 
@@ -79,10 +79,10 @@ def validate_orders(feed: DataFrame, customer_ids: DataFrame, product_ids: DataF
     ``prior_first_lines`` (order_id, line_no) lists first occurrences already seen
     in earlier parts of the same feed, for validating a feed piece by piece.
     """
-    if hot_customers is None:
-        hot_customers = frequent_keys(feed, "customer_id")
-    if hot_products is None:
-        hot_products = frequent_keys(feed, "product_id")
+    if hot_customers is None or hot_products is None:
+        hot = frequent_keys_by_column(feed, ["customer_id", "product_id"])
+        hot_customers = hot["customer_id"] if hot_customers is None else hot_customers
+        hot_products = hot["product_id"] if hot_products is None else hot_products
     d = mark_later_copies(feed, "order_id", "line_no", "_dup", prior=prior_first_lines)
     d = mark_known(d, "customer_id", customer_ids, "_known_customer", hot_customers)
     d = mark_known(d, "product_id", product_ids, "_known_product", hot_products)
@@ -96,7 +96,8 @@ def validate_orders(feed: DataFrame, customer_ids: DataFrame, product_ids: DataF
         Rule(ORDER_REASONS[5], ~F.col("_known_customer")),
         Rule(ORDER_REASONS[6], ~F.col("_known_product")),
     ]
-    return tag(d, rules).drop("_dup", "_known_customer", "_known_product")
+    # The membership flags stay (underscored) for the pre-load reference audit.
+    return tag(d, rules).drop("_dup")
 
 
 @dataclass
@@ -236,12 +237,6 @@ def _row_checks(df: DataFrame, table: str, checks: dict) -> DataFrame:
                           f"stack({len(checks)}, {stack}) as (constraint_name, violations)")
 
 
-def _missing_references(orders: DataFrame, parents: DataFrame, key: str, table: str, name: str) -> DataFrame:
-    keys = parents.select(key).where(F.col(key).isNotNull()).distinct()
-    missing = lookup_join(orders.select(key), keys, key, "left_anti", frequent_keys(orders, key))
-    return _named(missing.agg(F.count(F.lit(1)).cast("long").alias("violations")), table, name)
-
-
 def constraint_audit(feeds: ValidatedFeeds) -> DataFrame:
     """Violations of the target tables' constraints among the accepted rows.
 
@@ -262,9 +257,10 @@ def constraint_audit(feeds: ValidatedFeeds) -> DataFrame:
             **{f"{c}_length": F.coalesce(F.length(c) > n, F.lit(False)) for c, n in lengths["products"].items()},
             "price_range": money_out_of_range("price")}),
         _named(_duplicate_rows(orders, "order_id"), "orders", "primary_key"),
-        _missing_references(orders, cust, "customer_id", "orders", "customer_reference"),
-        _missing_references(orders, prod, "product_id", "orders", "product_reference"),
         _row_checks(orders, "orders", {
+            # Membership in the accepted parents was joined once during validation.
+            "customer_reference": ~F.col("_known_customer"),
+            "product_reference": ~F.col("_known_product"),
             "order_date_valid": ~is_missing("order_date") & feed_date("order_date").isNull(),
             "status_length": F.coalesce(F.length("status") > lengths["orders"]["status"], F.lit(False)),
             "total_amount_range": money_out_of_range("total_amount")}),

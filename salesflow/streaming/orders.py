@@ -49,8 +49,13 @@ def start_order_validation_stream(spark: SparkSession, source_dir: str, customer
         customers = s.read.parquet(f"{parents}/customers")
         products = s.read.parquet(f"{parents}/products")
         earlier = _read_batches(s, f"{work_dir}/first_lines", batch_id)
-        validated = validate_orders(batch, customers, products,
-                                    prior_first_lines=None if earlier is None else earlier.drop("batch"))
+        if earlier is not None:
+            # Only ids of this micro-batch matter. The micro-batch is bounded by the
+            # trigger (files_per_batch), so its ids are broadcast and the history is
+            # filtered where it lies instead of being shuffled.
+            ids = batch.select("order_id").where(F.col("order_id").isNotNull()).distinct()
+            earlier = earlier.drop("batch").join(F.broadcast(ids), "order_id", "left_semi")
+        validated = validate_orders(batch, customers, products, prior_first_lines=earlier)
         validated = validated.persist()
         path = f"batch={batch_id}"
         validated.select(*OUTCOME_COLUMNS).write.mode("overwrite").parquet(f"{work_dir}/outcomes/{path}")
