@@ -299,3 +299,8 @@ def etl_validate_load(spark, base_dir, out_dir=None):
     from salesflow.session import new_work_dir
     out_dir = out_dir or new_work_dir(spark, "validate-load")
     return counts_frame(validate_load_job(spark, base_dir, out_dir, fail_on_violation=False))
+
+
+def catalogue_quarantine(spark, base_dir):
+    """Catalogue pulls set aside (non-200 status or unusable body), with the reason."""
+    return catalogue.catalogue_quarantine(_t(spark, base_dir, "catalogue_pulls"))
