@@ -1,0 +1,101 @@
+"""Distributed generators of dirty shop feeds, for load tests and rehearsals.
+
+Each row is drawn from hashes of (seed, row id, field), so the output does not depend
+on partitioning and the same seed gives the same feed on any cluster. Rates follow the
+shop's observed defects: reused ids, missing and malformed emails, missing categories,
+negative prices, unknown customers and products, missing quantities, invalid statuses
+and negative totals.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Product categories of the shop.
+CATEGORIES = ["Electronics", "Clothing", "Home & Kitchen", "Books", "Sports"]
+# Valid order statuses, and the invalid ones seen in the feed.
+STATUSES = ["completed", "pending", "cancelled", "shipped"]
+BAD_STATUSES = ["refunded", "unknown", "???", ""]
+
+FIRST = ["Ada", "Bo", "Cy", "Di", "Ed", "Flo", "Gus", "Hal", "Ida", "Jo", "Kai", "Lu"]
+LAST = ["Moss", "Nye", "Orr", "Pike", "Quin", "Rook", "Shaw", "Tate", "Vale", "Wren"]
+STREETS = ["Oak St", "Mill Rd", "Quay Ln", "Elm Ave", "Dock Way", "Hill Ct"]
+TOWNS = ["Ashby", "Brill", "Corfe", "Dunmore", "Elstow", "Fenby"]
+WORDS = ["Smart", "Quiet", "Handy", "Vivid", "Lamp", "Kettle", "Scarf", "Novel", "Racket", "Mug"]
+
+
+def _u(seed: int, field: str) -> Column:
+    """A uniform draw in [0, 1) per row and field."""
+    h = F.xxhash64(F.lit(seed), F.col("id"), F.lit(field))
+    return F.pmod(h, F.lit(1_000_000_007)).cast("double") / F.lit(1_000_000_007.0)
+
+
+def _pick(values: list[str], seed: int, field: str) -> Column:
+    idx = (F.floor(_u(seed, field) * len(values)) + 1).cast("int")
+    return F.element_at(F.array(*[F.lit(v) for v in values]), idx)
+
+
+def _int_between(lo: int, hi: int, seed: int, field: str) -> Column:
+    return (F.floor(_u(seed, field) * (hi - lo + 1)) + lo).cast("long")
+
+
+def _cents_between(lo: float, hi: float, seed: int, field: str) -> Column:
+    return F.round(F.lit(lo) + _u(seed, field) * F.lit(hi - lo), 2).cast("decimal(10,2)")
+
+
+def generate_customers(spark: SparkSession, n: int = 350, seed: int = 42) -> DataFrame:
+    """Raw customer feed: 3% reuse an earlier id, 5% lack an email, 3% lack the '@'."""
+    base = spark.range(1, n + 1)
+    reuse = (_u(seed, "reuse") < 0.03) & (F.col("id") > 1)
+    earlier = F.pmod(F.xxhash64(F.lit(seed), F.col("id"), F.lit("earlier")), F.col("id") - 1) + 1
+    first, last = _pick(FIRST, seed, "first"), _pick(LAST, seed, "last")
+    valid_email = F.concat(F.lower(first), F.lit("."), F.lower(last), F.col("id").cast("string"), F.lit("@example.com"))
+    email_draw = _u(seed, "email")
+    email = (F.when(email_draw < 0.05, F.lit(None).cast("string"))
+             .when(email_draw < 0.08, F.replace(valid_email, F.lit("@"), F.lit("")))
+             .otherwise(valid_email))
+    address = F.concat_ws(", ", F.concat(_int_between(1, 9999, seed, "num").cast("string"), F.lit(" "),
+                                         _pick(STREETS, seed, "street")), _pick(TOWNS, seed, "town"))
+    return base.select(F.col("id").alias("line_no"),
+                       F.when(reuse, earlier).otherwise(F.col("id")).alias("customer_id"),
+                       F.concat_ws(" ", first, last).alias("name"), email.alias("email"), address.alias("address"))
+
+
+def generate_products(spark: SparkSession, n: int = 100, seed: int = 42) -> DataFrame:
+    """Raw product feed: 4% reuse a name, 5% lack a category, 5% carry a negative price."""
+    base = spark.range(1, n + 1)
+    name = F.concat_ws(" ", _pick(WORDS, seed, "w1"), _pick(WORDS, seed, "w2"))
+    reused_name = F.concat_ws(" ", _pick(WORDS, seed + 1, "w1"), _pick(WORDS, seed + 1, "w2"))
+    category = F.when(_u(seed, "cat_null") < 0.05, F.lit(None).cast("string")).otherwise(_pick(CATEGORIES, seed, "cat"))
+    price = F.when(_u(seed, "neg") < 0.05, _cents_between(-50, -1, seed, "price")) \
+        .otherwise(_cents_between(5, 500, seed, "price"))
+    return base.select(F.col("id").alias("line_no"), F.col("id").alias("product_id"),
+                       F.when(_u(seed, "reuse") < 0.04, reused_name).otherwise(name).alias("name"),
+                       category.alias("category"), price.cast("string").alias("price"))
+
+
+def generate_orders(spark: SparkSession, n: int = 500, max_customer: int = 350, max_product: int = 100,
+                    as_of: dt.date | None = None, seed: int = 42) -> DataFrame:
+    """Raw order feed: 4% unknown customers (up to 200 past the last), 4% unknown
+    products (up to 100 past), 5% missing quantity, 5% invalid status, 3% negative
+    total; dates fall in the year before ``as_of``."""
+    as_of = as_of or dt.date(2025, 12, 31)
+    base = spark.range(1, n + 1)
+    customer = F.when(_u(seed, "orphan_c") < 0.04, _int_between(max_customer + 1, max_customer + 200, seed, "c")) \
+        .otherwise(_int_between(1, max_customer, seed, "c"))
+    product = F.when(_u(seed, "orphan_p") < 0.04, _int_between(max_product + 1, max_product + 100, seed, "p")) \
+        .otherwise(_int_between(1, max_product, seed, "p"))
+    # The feed writes quantities as floats ("3.0").
+    quantity = F.when(_u(seed, "q_null") < 0.05, F.lit(None).cast("string")) \
+        .otherwise(F.concat(_int_between(1, 10, seed, "q").cast("string"), F.lit(".0")))
+    status = F.when(_u(seed, "bad_status") < 0.05, _pick(BAD_STATUSES, seed, "bs")).otherwise(_pick(STATUSES, seed, "s"))
+    total = F.when(_u(seed, "neg") < 0.03, _cents_between(-500, -1, seed, "t")) \
+        .otherwise(_cents_between(10, 2000, seed, "t"))
+    day = F.date_sub(F.lit(as_of), _int_between(0, 364, seed, "d").cast("int"))
+    return base.select(F.col("id").alias("line_no"), F.col("id").alias("order_id"), customer.alias("customer_id"),
+                       product.alias("product_id"), quantity.alias("quantity"),
+                       F.date_format(day, "yyyy-MM-dd").alias("order_date"), status.alias("status"),
+                       total.cast("string").alias("total_amount"))

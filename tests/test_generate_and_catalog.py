@@ -1,0 +1,39 @@
+from pyspark.sql import functions as F
+
+from salesflow.plans import feeds, generate
+from salesflow.plans.load import run_validate_load
+from salesflow.sinks.catalog import define_tables
+
+
+def rate(df, cond):
+    return df.where(cond).count() / df.count()
+
+
+def test_generated_defect_rates(spark):
+    c = generate.generate_customers(spark, n=20_000)
+    assert abs(rate(c, F.col("email").isNull()) - 0.05) < 0.01
+    assert abs(rate(c, F.col("customer_id") != F.col("line_no")) - 0.03) < 0.01
+    p = generate.generate_products(spark, n=20_000)
+    assert abs(rate(p, F.col("price").cast("double") < 0) - 0.05) < 0.01
+    o = generate.generate_orders(spark, n=20_000, max_customer=20_000, max_product=20_000)
+    assert abs(rate(o, F.col("quantity").isNull()) - 0.05) < 0.01
+    assert abs(rate(o, F.col("customer_id") > 20_000) - 0.04) < 0.01
+    assert abs(rate(o, ~F.col("status").isin(generate.STATUSES)) - 0.05) < 0.01
+
+
+def test_generation_ignores_partitioning(spark):
+    a = generate.generate_orders(spark, n=3000).collect()
+    b = generate.generate_orders(spark, n=3000).repartition(5).collect()
+    assert sorted(a) == sorted(b)
+
+
+def test_generated_feeds_validate_and_register(spark, scratch):
+    c, p, o = generate.generate_customers(spark), generate.generate_products(spark), generate.generate_orders(spark)
+    v = feeds.validate_feeds(c, p, o)
+    outcomes = {r.outcome for r in feeds.rejection_counts(v).collect()}
+    assert {"Malformed email", "Negative price", "Orphan customer_id", "Invalid status", "Null quantity"} <= outcomes
+    result = run_validate_load(c, p, o, out_dir=f"{scratch}/load", fail_on_violation=False)
+    assert result.loaded
+    names = define_tables(spark, "shop_test", f"{scratch}/load/tables", f"{scratch}/db")
+    assert names == ["customers", "orders", "products"]
+    assert spark.table("shop_test.orders").count() == {r.source_table: r.rows_loaded for r in result.counts.collect()}["orders"]
