@@ -12,13 +12,18 @@ MISSING_TOKENS = [
     "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 ]
 
-# Unicode whitespace as Python's str.strip() sees it: Java's Unicode \s misses the
-# information separators \x1c-\x1f, so they are added by hand.
-_WS = r"[\s\x1c-\x1f]"
-STRIP_PATTERN = r"(?U)\A" + _WS + r"+|" + _WS + r"+\z"
+# Unicode whitespace as Python's str.strip() sees it: tab to carriage return, the
+# information separators \x1c-\x1f, space, next line, no-break space, ogham space
+# mark, the en quad to hair space range, line and paragraph separators, narrow
+# no-break space, medium mathematical space and ideographic space.
+WHITESPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+              "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+              "\u2028\u2029\u202f\u205f\u3000")
+
 
 # An address, one '@', a domain holding a dot, with nothing that is '@' or
 # whitespace in any part; one trailing newline is tolerated, as Python's '$' does.
+# Java's Unicode \s misses \x1c-\x1f, so they are listed by hand.
 EMAIL_PATTERN = r"(?U)\A[^@\s\x1c-\x1f]+@[^@\s\x1c-\x1f]+\.[^@\s\x1c-\x1f]+\n?\z"
 
 
@@ -27,8 +32,11 @@ def _col(c) -> Column:
 
 
 def ustrip(c) -> Column:
-    """Remove leading and trailing Unicode whitespace (``trim`` only removes spaces)."""
-    return F.regexp_replace(_col(c), STRIP_PATTERN, "")
+    """Remove leading and trailing Unicode whitespace (``trim`` only removes spaces).
+
+    ``btrim`` with the explicit character set runs natively, without a regex.
+    """
+    return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
 def is_missing(c) -> Column:

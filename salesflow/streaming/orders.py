@@ -55,7 +55,10 @@ def start_order_validation_stream(spark: SparkSession, source_dir: str, customer
             # filtered where it lies instead of being shuffled.
             ids = batch.select("order_id").where(F.col("order_id").isNotNull()).distinct()
             earlier = earlier.drop("batch").join(F.broadcast(ids), "order_id", "left_semi")
-        validated = validate_orders(batch, customers, products, prior_first_lines=earlier)
+        # A micro-batch is bounded by the trigger, so no key in it can outgrow a task:
+        # skip the hot-key scan (adaptive skew handling still applies).
+        validated = validate_orders(batch, customers, products, hot_customers=[], hot_products=[],
+                                    prior_first_lines=earlier)
         validated = validated.persist()
         path = f"batch={batch_id}"
         validated.select(*OUTCOME_COLUMNS).write.mode("overwrite").parquet(f"{work_dir}/outcomes/{path}")
