@@ -83,9 +83,17 @@ def validate_orders(feed: DataFrame, customer_ids: DataFrame, product_ids: DataF
         hot = frequent_keys_by_column(feed, ["customer_id", "product_id"])
         hot_customers = hot["customer_id"] if hot_customers is None else hot_customers
         hot_products = hot["product_id"] if hot_products is None else hot_products
-    d = mark_later_copies(feed, "order_id", "line_no", "_dup", prior=prior_first_lines)
-    d = mark_known(d, "customer_id", customer_ids, "_known_customer", hot_customers)
-    d = mark_known(d, "product_id", product_ids, "_known_product", hot_products)
+    # Each flag is computed on a narrow (line_no, key) projection and joined back on
+    # the unique line number: the wide feed rows cross the network once, and the
+    # joins by customer and by product move two columns each.
+    narrow = feed.select("line_no", "order_id", "customer_id", "product_id")
+    dup = mark_later_copies(narrow.select("line_no", "order_id"), "order_id", "line_no", "_dup",
+                            prior=prior_first_lines).select("line_no", "_dup")
+    known_c = mark_known(narrow.select("line_no", "customer_id"), "customer_id", customer_ids,
+                         "_known_customer", hot_customers).select("line_no", "_known_customer")
+    known_p = mark_known(narrow.select("line_no", "product_id"), "product_id", product_ids,
+                         "_known_product", hot_products).select("line_no", "_known_product")
+    d = feed.join(dup, "line_no").join(known_c, "line_no").join(known_p, "line_no")
     status_ok = F.coalesce(F.lower(ustrip("status")).isin(VALID_STATUSES), F.lit(False))
     rules = [
         Rule(ORDER_REASONS[0], F.col("order_id").isNull()),
