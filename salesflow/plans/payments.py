@@ -270,7 +270,8 @@ def payments_without_profile(payments: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def customer_profile_spend(payments: DataFrame, ledger: DataFrame, docs: DataFrame) -> DataFrame:
-    """One row per current profile: email, city, ledger orders and distinct payments.
+    """One row per current profile: email, city, ledger orders and distinct payments,
+    with the total and the latest date of the Completed ones.
 
     Orders and payments are reduced per customer before joining the profiles.
     """
@@ -280,7 +281,7 @@ def customer_profile_spend(payments: DataFrame, ledger: DataFrame, docs: DataFra
     pays = distinct_pay.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("payments"),
         _sum_money_when(F.col("status") == COMPLETED, "amount").alias("total_paid"),
-        F.max("payment_date").alias("last_payment_date"))
+        F.max(F.when(F.col("status") == COMPLETED, F.col("payment_date"))).alias("last_payment_date"))
     out = prof.join(orders, "customer_id", "left").join(pays, "customer_id", "left")
     return out.select("customer_id", "email", "city",
                       F.coalesce("orders", F.lit(0)).cast("long").alias("orders"),

@@ -6,5 +6,5 @@ SELECT c.customer_id, c.email, c.city,
   (SELECT count(*) FROM order_ledger o WHERE o.customer_id = c.customer_id) AS orders,
   (SELECT count(*) FROM d WHERE d.customer_id = c.customer_id) AS payments,
   (SELECT CAST(sum(amount) AS DECIMAL(20,2)) FROM d WHERE d.customer_id = c.customer_id AND d.status = 'Completed') AS total_paid,
-  (SELECT max(payment_date) FROM d WHERE d.customer_id = c.customer_id) AS last_payment_date
+  (SELECT max(payment_date) FROM d WHERE d.customer_id = c.customer_id AND d.status = 'Completed') AS last_payment_date
 FROM cur c
