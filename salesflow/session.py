@@ -7,8 +7,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
+    # Adaptive execution: coalesce small shuffle partitions, split skewed ones, and
+    # switch joins to broadcast when a side measures small at run time.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -16,12 +19,21 @@ DEFAULT_CONF = {
 
 
 def build_session(app_name: str = "salesflow", master: str | None = None,
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """Create or reuse a session with adaptive execution and UTC time."""
+                  conf: dict[str, str] | None = None, input_bytes: int | None = None) -> SparkSession:
+    """Create or reuse a session with adaptive execution and UTC time.
+
+    With ``input_bytes`` (the size of the largest table a job reads), the initial
+    shuffle partition count is set to about one per 128 MB of it, so the first
+    shuffle of a large feed does not produce partitions too big for a task; adaptive
+    execution then merges the small ones.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+    settings = dict(DEFAULT_CONF)
+    if input_bytes:
+        settings["spark.sql.shuffle.partitions"] = str(max(200, input_bytes // (128 * 1024 * 1024)))
+    for key, value in {**settings, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
