@@ -8,7 +8,8 @@ from salesflow import jobs
 from salesflow.plans.oracle_sql import statements, tolerance_statements
 from tests.oracle import diff, duckdb_rows
 
-STATEMENTS = statements()
+# Stream queries land their input first; they are compared in the stream tests.
+STATEMENTS = {name: sql for name, sql in statements().items() if hasattr(jobs, name)}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
