@@ -25,14 +25,15 @@ def catalogue_quarantine(pulls: DataFrame) -> DataFrame:
     return parse_pulls(pulls)[1]
 
 
-def _ingest_rows(records: DataFrame) -> DataFrame:
+def ingest_rows(records: DataFrame) -> DataFrame:
+    """Parsed records as ingested: titles stripped, with fetch time and position kept."""
     return records.select("pull_id", "position", "fetched_at", "product_id",
                           ustrip("title").alias("title"), "price", "category")
 
 
 def catalogue_ingest(pulls: DataFrame) -> DataFrame:
     """Every fetched record as (product_id, title stripped, price, category), no deduplication."""
-    return _ingest_rows(catalogue_parse(pulls)).drop("fetched_at")
+    return ingest_rows(catalogue_parse(pulls)).drop("fetched_at")
 
 
 def append_imported_products(pulls: DataFrame, path: str) -> None:
@@ -46,7 +47,7 @@ def append_imported_products(pulls: DataFrame, path: str) -> None:
 
 def latest_records(records: DataFrame) -> DataFrame:
     """One row per product id: the newest record by fetch time, pull and position."""
-    rows = _ingest_rows(records).where(F.col("product_id").isNotNull())
+    rows = ingest_rows(records).where(F.col("product_id").isNotNull())
     newest = F.max_by(F.struct("title", "price", "category", F.col("fetched_at").alias("updated_at")),
                       F.struct(*RECENCY))
     return rows.groupBy("product_id").agg(newest.alias("r")).select("product_id", "r.*")
@@ -67,7 +68,7 @@ def upsert_current_catalogue(spark: SparkSession, pulls: DataFrame, path: str) -
 
 def catalogue_price_changes(pulls: DataFrame) -> DataFrame:
     """Records whose price differs from the product's previous record (NULL vs number differs)."""
-    rows = (_ingest_rows(catalogue_parse(pulls)).where(F.col("product_id").isNotNull())
+    rows = (ingest_rows(catalogue_parse(pulls)).where(F.col("product_id").isNotNull())
             .select("product_id", "fetched_at", "pull_id", "position", "price")
             .withColumn("_p", F.struct(F.col("price").alias("v"))))
     order = [F.col(c).asc() for c in RECENCY]

@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from salesflow.plans.catalogue import CURRENT_COLUMNS, RECENCY, _ingest_rows
+from salesflow.plans.catalogue import CURRENT_COLUMNS, RECENCY, ingest_rows
 from salesflow.sinks.versioned import VersionedTable
 from salesflow.sources.catalogue import parse_pulls
 from salesflow.sources.tables import SCHEMAS
 
 
 def _newest_per_product(records: DataFrame) -> DataFrame:
-    rows = _ingest_rows(records).where(F.col("product_id").isNotNull())
+    rows = ingest_rows(records).where(F.col("product_id").isNotNull())
     newest = F.max_by(F.struct("title", "price", "category", F.col("fetched_at").alias("updated_at"),
                                "pull_id", "position"), F.struct(*RECENCY))
     return rows.groupBy("product_id").agg(newest.alias("r")).select("product_id", "r.*")

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from salesflow.operators.validation import ACCEPTED, REASON
-from salesflow.plans.feeds import accepted_ids, typed_orders, validate_customers, validate_orders, validate_products
+from salesflow.plans.feeds import typed_orders, validate_customers, validate_orders, validate_products
 from salesflow.sources.tables import SCHEMAS
 
 OUTCOME_COLUMNS = ["line_no", "order_id", ACCEPTED, REASON]
@@ -46,6 +46,8 @@ def start_order_validation_stream(spark: SparkSession, source_dir: str, customer
 
     def process(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
+        # Read the micro-batch's files once for the flags, the outputs and the first lines.
+        batch = batch.persist()
         customers = s.read.parquet(f"{parents}/customers")
         products = s.read.parquet(f"{parents}/products")
         earlier = _read_batches(s, f"{work_dir}/first_lines", batch_id)
@@ -68,6 +70,7 @@ def start_order_validation_stream(spark: SparkSession, source_dir: str, customer
         (batch.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.min("line_no").alias("line_no"))
          .write.mode("overwrite").parquet(f"{work_dir}/first_lines/{path}"))
         validated.unpersist()
+        batch.unpersist()
 
     stream = (spark.readStream.schema(SCHEMAS["order_feed"])
               .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
