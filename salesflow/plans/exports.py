@@ -63,10 +63,16 @@ def write_cart_export(pages: DataFrame, path: str, files: int = 1) -> None:
                  columns=CART_ITEM_COLUMNS, chunk_col=chunk)
 
 
-def write_profile_export(docs: DataFrame, path: str) -> None:
+def write_profile_export(docs: DataFrame, path: str, files: int = 1) -> None:
+    """Export flattened profiles as CSV under ``path``, by id, in ``files`` files."""
     flat = flatten_profiles(docs)
-    write_export(flat.withColumn("_k", F.col("id")).withColumn("_v", F.col("__v")), path, ["_k", "_v"],
-                 columns=flat.columns)
+    rows = flat.withColumn("_k", F.col("id")).withColumn("_v", F.col("__v"))
+    chunk = None
+    if files > 1:
+        bounds = slice_bounds(rows, "_k", files)
+        rows = rows.withColumn("_file", slice_index(rows, "_k", bounds, nulls_first=True))
+        chunk = "_file"
+    write_export(rows, path, ["_k", "_v"], columns=flat.columns, chunk_col=chunk)
 
 
 def _typed(df: DataFrame, types: dict) -> DataFrame:

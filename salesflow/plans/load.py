@@ -38,13 +38,20 @@ def run_validate_load(customer_feed: DataFrame, product_feed: DataFrame, order_f
                       out_dir: str, fail_on_violation: bool = True) -> LoadResult:
     """Validate, dead-letter, audit and load into ``out_dir``.
 
-    Layout: ``out_dir/dead_letter`` (headed CSV, replaced on every run, also when
-    empty) and ``out_dir/tables/{customers,products,orders}`` (Parquet, replaced).
+    Layout: ``out_dir/validated/`` (the tagged feeds, written once and read back by
+    every later step, so their lineage ends there and a lost executor costs no
+    recomputation), ``out_dir/dead_letter`` (headed CSV, replaced on every run, also
+    when empty) and ``out_dir/tables/{customers,products,orders}`` (Parquet, replaced).
     A rerun recomputes everything from the feeds and overwrites, so a stop or a
     failure at any point is repaired by running again. With violations, no table
     is written and ``LoadBlocked`` is raised (or ``loaded`` is False).
     """
-    feeds = validate_feeds(customer_feed, product_feed, order_feed).persist()
+    tagged = validate_feeds(customer_feed, product_feed, order_feed)
+    spark = customer_feed.sparkSession
+    for name, df in (("customers", tagged.customers), ("products", tagged.products), ("orders", tagged.orders)):
+        df.write.mode("overwrite").parquet(f"{out_dir}/validated/{name}")
+    feeds = ValidatedFeeds(*[spark.read.parquet(f"{out_dir}/validated/{name}")
+                             for name in ("customers", "products", "orders")])
     write_csv(dead_letter_sorted(feeds), f"{out_dir}/dead_letter")
     audit = [(r.table_name, r.constraint_name, int(r.violations))
              for r in constraint_audit(feeds).collect()]

@@ -24,6 +24,18 @@ def _sum_money(c: str) -> F.Column:
     return F.sum(c).cast("decimal(20,2)")
 
 
+def distinct_records(payments: DataFrame, columns: list[str]) -> DataFrame:
+    """Each logged record once, projected to ``columns`` (which include payment_id).
+
+    The log promises that rows equal in payment_id are copies of one record, so
+    removing duplicates over the projection equals projecting the distinct rows, and
+    the shuffle carries only the columns the job needs.
+    """
+    if "payment_id" not in columns:
+        raise ValueError("the projection must keep payment_id")
+    return payments.select(*columns).distinct()
+
+
 # Spending through orders.
 
 def customer_spending(payments: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -105,8 +117,8 @@ def largest_payments_per_customer(payments: DataFrame) -> DataFrame:
 
 def customer_payment_gaps(payments: DataFrame) -> DataFrame:
     """Days since the customer's previous distinct payment, by date then payment id."""
-    rows = (payments.distinct().where(F.col("customer_id").isNotNull())
-            .select("customer_id", "payment_id", "payment_date"))
+    rows = distinct_records(payments, ["customer_id", "payment_id", "payment_date"]) \
+        .where(F.col("customer_id").isNotNull())
     order = [F.col("payment_date").asc_nulls_first(), F.col("payment_id").asc()]
     prev = shift_by(rows, "payment_date", "customer_id", order, "payment_date", "_prev_date", -1)
     return prev.select("customer_id", "payment_id", "payment_date",
@@ -177,7 +189,7 @@ def approx_amount_quantiles_by_method(payments: DataFrame, accuracy: int = 10000
 def late_payment_arrivals(payments: DataFrame) -> DataFrame:
     """Per payment month over distinct records: rows, rows logged over a day late, worst delay."""
     delay = F.date_diff(F.to_date("recorded_at"), F.col("payment_date"))
-    return (payments.distinct().groupBy(month_key("payment_date").alias("month"))
+    return (distinct_records(payments, ["payment_id", "payment_date", "recorded_at"]).groupBy(month_key("payment_date").alias("month"))
             .agg(F.count(F.lit(1)).alias("records"), F.count_if(delay > 1).alias("late_records"),
                  F.max(delay).cast("int").alias("max_delay_days")))
 
@@ -277,7 +289,7 @@ def customer_profile_spend(payments: DataFrame, ledger: DataFrame, docs: DataFra
     """
     prof = profile_current(docs).select(F.col("id").alias("customer_id"), "email", "city")
     orders = ledger.groupBy("customer_id").agg(F.count(F.lit(1)).alias("orders"))
-    distinct_pay = payments.distinct()
+    distinct_pay = distinct_records(payments, ["payment_id", "customer_id", "amount", "payment_date", "status"])
     pays = distinct_pay.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("payments"),
         _sum_money_when(F.col("status") == COMPLETED, "amount").alias("total_paid"),

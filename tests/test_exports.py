@@ -33,7 +33,7 @@ def test_export_bytes(spark, scratch):
 def test_profile_export_round_trip(spark, scratch):
     docs = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"), "profile_docs")
     path = f"{scratch}/customers"
-    exports.write_profile_export(docs, path)
+    exports.write_profile_export(docs, path, files=3)
     back = exports.import_profile_export(spark, path)
     flat = profiles.flatten_profiles(docs)
     # Empty strings come back as NULL: compare with blanks folded to NULL.
