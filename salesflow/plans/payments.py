@@ -195,12 +195,17 @@ def late_payment_arrivals(payments: DataFrame) -> DataFrame:
 
 
 def repeated_payment_records(payments: DataFrame) -> DataFrame:
-    """Payment ids logged more than once, and whether all copies are identical."""
-    whole = F.struct(*[F.col(c) for c in payments.columns])
-    return (payments.groupBy("payment_id")
-            .agg(F.count(F.lit(1)).alias("copies"), F.min(whole).alias("_lo"), F.max(whole).alias("_hi"))
-            .where(F.col("copies") > 1)
-            .select("payment_id", "copies", F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical")))
+    """Payment ids logged more than once, and whether all copies are identical.
+
+    Rows are first grouped by every column (identical copies merge map-side), then
+    per payment id the copies are summed and the distinct variants counted: the
+    copies are identical exactly when there is one variant. Both steps are hash
+    aggregations, with no sort of whole rows.
+    """
+    variants = payments.groupBy(*payments.columns).agg(F.count(F.lit(1)).alias("_n"))
+    per_id = variants.groupBy("payment_id").agg(F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("_variants"))
+    return per_id.where(F.col("copies") > 1).select(
+        "payment_id", F.col("copies").cast("long").alias("copies"), (F.col("_variants") == 1).alias("identical"))
 
 
 def payments_without_order(payments: DataFrame, ledger: DataFrame) -> DataFrame:
