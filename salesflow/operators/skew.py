@@ -149,6 +149,26 @@ def _order_like(joined: DataFrame, left: DataFrame, right: DataFrame, key: str,
     return joined.select(*cols)
 
 
+BROADCAST_ROWS_KEY = "salesflow.broadcast.maxKeys"
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def lookup_join_checked(left: DataFrame, right: DataFrame, key: str, how: str = "left",
+                        hot_source: DataFrame | None = None) -> DataFrame:
+    """``lookup_join`` that first counts ``right``.
+
+    A ``right`` of at most ``salesflow.broadcast.maxKeys`` rows (one per key) is a
+    proven-small hash table: it is broadcast and ``left`` is not shuffled at all, so
+    neither hot nor NULL keys matter. A larger ``right`` takes the shuffle path with
+    hot keys measured on ``hot_source`` (default ``left``).
+    """
+    limit = conf_int(left.sparkSession, BROADCAST_ROWS_KEY, DEFAULT_BROADCAST_ROWS)
+    if right.limit(limit + 1).count() <= limit:
+        joined = left.join(F.broadcast(right), key, how)
+        return _order_like(joined, left, right, key, how)
+    return lookup_join_auto(left, right, key, how, hot_source)
+
+
 def lookup_join_auto(left: DataFrame, right: DataFrame, key: str, how: str = "left",
                      hot_source: DataFrame | None = None) -> DataFrame:
     """``lookup_join`` with hot keys measured on ``hot_source`` (default: ``left``).

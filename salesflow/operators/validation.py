@@ -60,11 +60,16 @@ def mark_later_copies(df: DataFrame, key: str, order: str, out: str = "_later_co
 
 
 def mark_known(df: DataFrame, key: str, known_keys: DataFrame, out: str,
-               hot_keys: Sequence | None = None) -> DataFrame:
+               hot_keys: Sequence | None = None, broadcast: bool = False) -> DataFrame:
     """Flag rows whose ``key`` is among ``known_keys`` (a one-column frame of that name).
 
-    A NULL key is never known. Hot keys go through a broadcast of their own rows.
+    A NULL key is never known. With ``broadcast`` (for key sets whose size the caller
+    has checked) the keys are a broadcast hash table and ``df`` is not shuffled;
+    otherwise hot keys go through a broadcast of their own rows.
     """
     keys = known_keys.select(key).where(F.col(key).isNotNull()).distinct().withColumn(out, F.lit(True))
+    if broadcast:
+        joined = df.join(F.broadcast(keys), key, "left").select(*df.columns, out)
+        return joined.withColumn(out, F.coalesce(F.col(out), F.lit(False)))
     joined = lookup_join(df, keys, key, "left", hot_keys)
     return joined.withColumn(out, F.coalesce(F.col(out), F.lit(False)))

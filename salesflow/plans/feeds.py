@@ -16,6 +16,7 @@ from salesflow.functions.numbers import money, money_out_of_range, number, trunc
 from salesflow.functions.text import is_blank, is_missing, matches_email, ustrip
 from salesflow.operators.skew import frequent_keys_by_column
 from salesflow.operators.validation import ACCEPTED, REASON, Rule, mark_known, mark_later_copies, tag
+from salesflow.session import conf_int
 from salesflow.sources.tables import read_table
 
 # Order statuses accepted by the order rules (compared lower-cased and stripped).
@@ -79,21 +80,30 @@ def validate_orders(feed: DataFrame, customer_ids: DataFrame, product_ids: DataF
     ``prior_first_lines`` (order_id, line_no) lists first occurrences already seen
     in earlier parts of the same feed, for validating a feed piece by piece.
     """
-    if hot_customers is None or hot_products is None:
+    small_parents = _keys_fit_broadcast(customer_ids, product_ids)
+    if (hot_customers is None or hot_products is None) and not small_parents:
         hot = frequent_keys_by_column(feed, ["customer_id", "product_id"])
         hot_customers = hot["customer_id"] if hot_customers is None else hot_customers
         hot_products = hot["product_id"] if hot_products is None else hot_products
-    # Each flag is computed on a narrow (line_no, key) projection and joined back on
-    # the unique line number: the wide feed rows cross the network once, and the
-    # joins by customer and by product move two columns each.
-    narrow = feed.select("line_no", "order_id", "customer_id", "product_id")
-    dup = mark_later_copies(narrow.select("line_no", "order_id"), "order_id", "line_no", "_dup",
-                            prior=prior_first_lines).select("line_no", "_dup")
-    known_c = mark_known(narrow.select("line_no", "customer_id"), "customer_id", customer_ids,
-                         "_known_customer", hot_customers).select("line_no", "_known_customer")
-    known_p = mark_known(narrow.select("line_no", "product_id"), "product_id", product_ids,
-                         "_known_product", hot_products).select("line_no", "_known_product")
-    d = feed.join(dup, "line_no").join(known_c, "line_no").join(known_p, "line_no")
+    if small_parents:
+        # Both parent key sets are below the proven bound: join them as broadcast hash
+        # tables where the feed lies. No shuffle of the feed, and a hot customer costs
+        # nothing, since every task probes its own rows.
+        d = mark_later_copies(feed, "order_id", "line_no", "_dup", prior=prior_first_lines)
+        d = mark_known(d, "customer_id", customer_ids, "_known_customer", broadcast=True)
+        d = mark_known(d, "product_id", product_ids, "_known_product", broadcast=True)
+    else:
+        # Each flag is computed on a narrow (line_no, key) projection and joined back on
+        # the unique line number: the wide feed rows cross the network once, and the
+        # joins by customer and by product move two columns each.
+        narrow = feed.select("line_no", "order_id", "customer_id", "product_id")
+        dup = mark_later_copies(narrow.select("line_no", "order_id"), "order_id", "line_no", "_dup",
+                                prior=prior_first_lines).select("line_no", "_dup")
+        known_c = mark_known(narrow.select("line_no", "customer_id"), "customer_id", customer_ids,
+                             "_known_customer", hot_customers).select("line_no", "_known_customer")
+        known_p = mark_known(narrow.select("line_no", "product_id"), "product_id", product_ids,
+                             "_known_product", hot_products).select("line_no", "_known_product")
+        d = feed.join(dup, "line_no").join(known_c, "line_no").join(known_p, "line_no")
     status_ok = F.coalesce(F.lower(ustrip("status")).isin(VALID_STATUSES), F.lit(False))
     rules = [
         Rule(ORDER_REASONS[0], F.col("order_id").isNull()),
@@ -108,6 +118,25 @@ def validate_orders(feed: DataFrame, customer_ids: DataFrame, product_ids: DataF
     return tag(d, rules).drop("_dup")
 
 
+BROADCAST_KEYS_KEY = "salesflow.broadcast.maxKeys"
+DEFAULT_BROADCAST_KEYS = 2_000_000
+
+
+def _keys_fit_broadcast(*key_sets: DataFrame) -> bool:
+    """True when every one-column key set has at most ``salesflow.broadcast.maxKeys`` rows.
+
+    One small job counts all sets together.
+    """
+    spark = key_sets[0].sparkSession
+    limit = conf_int(spark, BROADCAST_KEYS_KEY, DEFAULT_BROADCAST_KEYS)
+    tagged = None
+    for i, k in enumerate(key_sets):
+        part = k.select(F.lit(i).alias("_set"))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    counts = {r["_set"]: r["count"] for r in tagged.groupBy("_set").count().collect()}
+    return all(counts.get(i, 0) <= limit for i in range(len(key_sets)))
+
+
 @dataclass
 class ValidatedFeeds:
     """The three tagged feeds. Orders are checked against accepted parents."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesflow.functions.dates import month_key
-from salesflow.operators.skew import frequent_keys, lookup_join
+from salesflow.operators.skew import lookup_join_checked
 from salesflow.operators.windows import row_number_by
 from salesflow.plans.profiles import profile_names
 
@@ -29,7 +29,7 @@ def customer_orders(ledger: DataFrame, docs: DataFrame) -> DataFrame:
     """Ledger orders of customers that have a profile, with the profile name."""
     names = profile_names(docs)
     orders = ledger.select("customer_id", "order_id", "order_date")
-    joined = lookup_join(orders, names, "customer_id", "inner", frequent_keys(ledger, "customer_id"))
+    joined = lookup_join_checked(orders, names, "customer_id", "inner", hot_source=ledger)
     return joined.select("customer_id", "firstname", "lastname", "order_id", "order_date")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from salesflow.functions.dates import month_key
 from salesflow.functions.numbers import percent_change
 from salesflow.operators.ranking import rank_by
-from salesflow.operators.skew import frequent_keys, lookup_join
+from salesflow.operators.skew import lookup_join, lookup_join_checked
 from salesflow.operators.windows import row_number_by, running_sum, shift_by
 from salesflow.plans.profiles import profile_current, profile_names
 
@@ -211,15 +211,15 @@ def repeated_payment_records(payments: DataFrame) -> DataFrame:
 def payments_without_order(payments: DataFrame, ledger: DataFrame) -> DataFrame:
     """Payments whose order id is NULL or names no ledger order."""
     rows = payments.select("payment_id", "order_id", "customer_id", "amount")
-    missing = lookup_join(rows, ledger.select("order_id").distinct(), "order_id", "left_anti")
+    missing = lookup_join_checked(rows, ledger.select("order_id").distinct(), "order_id", "left_anti",
+                                  hot_source=payments)
     return missing.select("payment_id", "order_id", "customer_id", "amount")
 
 
 # Payments with customer profiles.
 
 def _payments_with_names(payments: DataFrame, docs: DataFrame, how: str) -> DataFrame:
-    names = profile_names(docs)
-    return lookup_join(payments, names, "customer_id", how, frequent_keys(payments, "customer_id"))
+    return lookup_join_checked(payments, profile_names(docs), "customer_id", how)
 
 
 def payment_customer_names(payments: DataFrame, docs: DataFrame) -> DataFrame:
@@ -234,7 +234,7 @@ def payments_right_customers(payments: DataFrame, docs: DataFrame) -> DataFrame:
     rows = payments.select("customer_id", "payment_id", "amount", "method")
     # The output id comes from the profile side: NULL when no profile matched.
     names = profile_names(docs).withColumn("_profile_id", F.col("customer_id"))
-    joined = lookup_join(rows, names, "customer_id", "left", frequent_keys(payments, "customer_id"))
+    joined = lookup_join_checked(rows, names, "customer_id", "left", hot_source=payments)
     return joined.select(F.col("_profile_id").alias("customer_id"), "firstname", "lastname",
                          "payment_id", "amount", "method")
 
@@ -283,7 +283,8 @@ def payments_without_profile(payments: DataFrame, docs: DataFrame) -> DataFrame:
     per = payments.groupBy("customer_id").agg(F.count(F.lit(1)).alias("payments"),
                                               _sum_money("amount").alias("total_amount"))
     ids = docs.select(F.col("id").alias("customer_id")).distinct()
-    return lookup_join(per, ids, "customer_id", "left_anti")
+    # One row per customer id on the left: no key can be hot here.
+    return lookup_join(per, ids, "customer_id", "left_anti", hot_keys=[])
 
 
 def customer_profile_spend(payments: DataFrame, ledger: DataFrame, docs: DataFrame) -> DataFrame:

@@ -83,3 +83,18 @@ def test_lookup_join_hot_and_null_keys(spark, hot_everything, how):
     exp = df.join(names, "k", how)
     cols = exp.columns
     assert as_set(got.select(*cols), cols) == as_set(exp, cols)
+
+
+@pytest.mark.parametrize("limit", ["0", "1000000"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_checked_lookup_join_paths(spark, how, limit):
+    from salesflow.operators.skew import lookup_join_checked
+    df = payments(spark)
+    names = spark.createDataFrame([(7, "big"), (1, "one"), (2, "two")], "k bigint, name string")
+    spark.conf.set("salesflow.broadcast.maxKeys", limit)
+    try:
+        got = lookup_join_checked(df, names, "k", how)
+    finally:
+        spark.conf.unset("salesflow.broadcast.maxKeys")
+    exp = df.join(names, "k", how)
+    assert as_set(got.select(*exp.columns), exp.columns) == as_set(exp, exp.columns)

@@ -85,3 +85,16 @@ def test_read_equals_accepted_plus_rejected_and_accepted_revalidate(spark):
     accepted = v.customers.where(F.col("accepted")).drop("accepted", "rejection_reason")
     again = feeds.validate_customers(accepted)
     assert again.where(~F.col("accepted")).count() == 0
+
+
+def test_both_membership_paths_agree(spark):
+    import os
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    c, p, o = feeds.read_feeds(spark, base)
+    broadcast = feeds.order_validation(feeds.validate_feeds(c, p, o)).collect()
+    spark.conf.set(feeds.BROADCAST_KEYS_KEY, "0")
+    try:
+        shuffled = feeds.order_validation(feeds.validate_feeds(c, p, o)).collect()
+    finally:
+        spark.conf.unset(feeds.BROADCAST_KEYS_KEY)
+    assert sorted(broadcast) == sorted(shuffled)
