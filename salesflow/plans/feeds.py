@@ -114,7 +114,7 @@ def validate_orders(feed: DataFrame, customer_ids: DataFrame, product_ids: DataF
         Rule(ORDER_REASONS[5], ~F.col("_known_customer")),
         Rule(ORDER_REASONS[6], ~F.col("_known_product")),
     ]
-    # The membership flags stay (underscored) for the pre-load reference audit.
+    # The membership flags stay (underscored) for the pre-load foreign-key audit.
     return tag(d, rules).drop("_dup")
 
 

@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from salesflow.plans.load import LoadBlocked, run_validate_load
 
+# Feed rows in these tests are made up for them, malformed values included.
 CUST = "line_no bigint, customer_id bigint, name string, email string, address string"
 PROD = "line_no bigint, product_id bigint, name string, category string, price string"
 ORD = ("line_no bigint, order_id bigint, customer_id bigint, product_id bigint, quantity string, "

@@ -4,6 +4,7 @@ import datetime as dt
 
 from salesflow.plans import reports
 
+# Feed rows in these tests are made up for them, malformed values included.
 ORDERS = "order_id bigint, customer_id bigint, product_id bigint, quantity int, order_date date, status string, total_amount decimal(10,2)"
 
 
