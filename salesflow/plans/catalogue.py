@@ -17,6 +17,8 @@ RECENCY = ["fetched_at", "pull_id", "position"]
 
 
 def catalogue_parse(pulls: DataFrame) -> DataFrame:
+    """One typed row per product record of every usable response (status 200, a JSON
+    array of objects); records are read with a fixed schema, never inferred."""
     return parse_pulls(pulls)[0]
 
 
@@ -54,6 +56,7 @@ def latest_records(records: DataFrame) -> DataFrame:
 
 
 def catalogue_current(pulls: DataFrame) -> DataFrame:
+    """The current catalogue: the newest record of every product."""
     return latest_records(catalogue_parse(pulls))
 
 
@@ -86,4 +89,5 @@ def catalogue_price_rank(pulls: DataFrame) -> DataFrame:
 
 
 def avg_price_by_category(pulls: DataFrame) -> DataFrame:
+    """Mean current price per exact category text; NULL prices are ignored."""
     return catalogue_current(pulls).groupBy("category").agg(F.avg("price").alias("avg_price"))

@@ -195,14 +195,17 @@ def typed_orders(orders_validated: DataFrame) -> DataFrame:
 # Per-row outcome queries.
 
 def customer_validation(customer_feed: DataFrame) -> DataFrame:
+    """Every raw customer row: accepted, or the reason of the first rule it fails."""
     return validate_customers(customer_feed).select("line_no", "customer_id", ACCEPTED, REASON)
 
 
 def product_validation(product_feed: DataFrame) -> DataFrame:
+    """Every raw product row: accepted, or the reason of the first rule it fails."""
     return validate_products(product_feed).select("line_no", "product_id", ACCEPTED, REASON)
 
 
 def order_validation(feeds: ValidatedFeeds) -> DataFrame:
+    """Every raw order row, checked against the accepted customers and products."""
     return feeds.orders.select("line_no", "order_id", ACCEPTED, REASON)
 
 
@@ -323,6 +326,8 @@ def rejections_by_month(feeds: ValidatedFeeds) -> DataFrame:
 
 
 def orphan_orders_by_customer(feeds: ValidatedFeeds, customer_feed: DataFrame) -> DataFrame:
+    """Customer ids of orders rejected as orphans, their order counts, and whether the
+    id occurs in the customer feed at all (then it was rejected there)."""
     orphans = (feeds.orders.where((F.col(REASON) == "Orphan customer_id") & F.col("customer_id").isNotNull())
                .groupBy("customer_id").agg(F.count(F.lit(1)).alias("orphan_orders")))
     in_feed = customer_feed.select("customer_id").where(F.col("customer_id").isNotNull()).distinct() \

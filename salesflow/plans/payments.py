@@ -140,6 +140,7 @@ def rank_in_method(payments: DataFrame) -> DataFrame:
 
 
 def total_by_method(payments: DataFrame) -> DataFrame:
+    """Total amount per exact method text, every status included."""
     return payments.groupBy("method").agg(_sum_money("amount").alias("total_amount"))
 
 
