@@ -4,6 +4,7 @@ Layout under ``path``: ``v=<n>/`` holds snapshot n as Parquet, and ``_commits/``
 lists the committed snapshot numbers. A snapshot becomes visible only after its
 commit row is written, so a crash mid-write leaves the previous snapshot current.
 Writing snapshot n again (a replayed micro-batch) overwrites it with equal content.
+One job writes a given table at a time (a stream's micro-batches run one after another).
 """
 
 from __future__ import annotations
