@@ -39,3 +39,21 @@ def test_profile_export_round_trip(spark, scratch):
     # Empty strings come back as NULL: compare with blanks folded to NULL.
     folded = flat.select(*[F.when(F.col(c).cast("string") != "", F.col(c)).alias(c) for c in flat.columns])
     assert back.exceptAll(folded).count() == 0 and folded.exceptAll(back).count() == 0
+
+
+def test_cart_import_across_many_splits_of_one_file(spark, scratch):
+    pages = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), "cart_pages")
+    path = f"{scratch}/one_file"
+    exports.write_cart_export(pages, path)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        from salesflow.sources.csv_files import read_text_csv
+        raw = read_text_csv(spark, path, exports.CART_ITEM_COLUMNS, missing_as_null=False)
+        splits = raw.select("_row.block").distinct().count()
+        back = exports.import_cart_export(spark, path)
+        flat = carts.flatten_cart_items(pages.distinct()).drop("item_pos")
+        assert splits > 4
+        assert back.exceptAll(flat).count() == 0 and flat.exceptAll(back).count() == 0
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
