@@ -93,3 +93,37 @@ def write_csv(df: DataFrame, path: str) -> None:
     (df.write.mode("overwrite").option("header", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("emptyValue", '""').csv(path))
+
+
+# Columns of the raw CSV feeds, in file order, and which of them are keys.
+FEED_COLUMNS = {
+    "customer_feed": ["customer_id", "name", "email", "address"],
+    "product_feed": ["product_id", "name", "category", "price"],
+    "order_feed": ["order_id", "customer_id", "product_id", "quantity", "order_date", "status", "total_amount"],
+}
+FEED_KEYS = {
+    "customer_feed": ["customer_id"],
+    "product_feed": ["product_id"],
+    "order_feed": ["order_id", "customer_id", "product_id"],
+}
+
+
+def read_feed_csv(spark: SparkSession, path: str, feed: str) -> DataFrame:
+    """A raw feed from headed CSV files, shaped for the validators.
+
+    ``line_no`` is the position struct of ``read_text_csv`` (file, split, row), which
+    orders rows as received. Missing-value tokens become NULL, as the feed loader reads
+    them. Keys written as numbers ('206' or '206.0') become BIGINT, truncated toward
+    zero; keys that are no number are NULL.
+    """
+    from salesflow.functions.numbers import NUMBER_PATTERN
+    from salesflow.functions.text import ustrip
+    raw = read_text_csv(spark, path, FEED_COLUMNS[feed], missing_as_null=True)
+    cols = [F.col("_row").alias("line_no")]
+    for c in FEED_COLUMNS[feed]:
+        if c in FEED_KEYS[feed]:
+            s = ustrip(F.col(c))
+            cols.append(F.when(s.rlike(NUMBER_PATTERN), s.try_cast("decimal(38,6)")).try_cast("bigint").alias(c))
+        else:
+            cols.append(F.col(c))
+    return raw.select(*cols)
