@@ -38,3 +38,9 @@ def test_csv_feeds_validate_in_file_order(spark, scratch):
     typed = {r.order_id: r for r in feeds.typed_orders(v.orders).collect()}
     assert typed[103].quantity == 2 and str(typed[103].total_amount) == "100.00"
     assert typed[103].status == " Completed "
+    from salesflow.plans.load import run_validate_load
+    result = run_validate_load(c, p, o, out_dir=f"{scratch}/load")
+    assert result.loaded
+    counts = {r.source_table: (r.rows_read, r.rows_loaded) for r in result.counts.collect()}
+    assert counts == {"customers": (5, 1), "products": (2, 1), "orders": (4, 2), "total": (11, 4)}
+    assert spark.read.option("header", True).csv(f"{scratch}/load/dead_letter").count() == 7
