@@ -209,17 +209,23 @@ def order_validation(feeds: ValidatedFeeds) -> DataFrame:
     return feeds.orders.select("line_no", "order_id", ACCEPTED, REASON)
 
 
+def dead_letter_shape(validated: DataFrame, table: str) -> DataFrame:
+    """Rejected rows of one validated feed in the dead-letter columns, values as text."""
+    cols = [F.lit(table).alias("source_table"), F.col(REASON)]
+    for c in DEAD_LETTER_COLUMNS[2:]:
+        cols.append(F.col(c).cast("string").alias(c) if c in validated.columns
+                    else F.lit(None).cast("string").alias(c))
+    return validated.where(~F.col(ACCEPTED)).select(*cols, "line_no")
+
+
 def _dead_letter_rows(feeds: ValidatedFeeds) -> DataFrame:
     """Rejected rows in the dead-letter shape, plus table, rule and line numbers."""
     sources = [(feeds.customers, "customers", CUSTOMER_REASONS), (feeds.products, "products", PRODUCT_REASONS),
                (feeds.orders, "orders", ORDER_REASONS)]
     out = None
     for t_no, (df, table, reasons) in enumerate(sources, start=1):
-        cols = [F.lit(table).alias("source_table"), F.col(REASON)]
-        for c in DEAD_LETTER_COLUMNS[2:]:
-            cols.append(F.col(c).cast("string").alias(c) if c in df.columns else F.lit(None).cast("string").alias(c))
         rule_no = F.array_position(F.array(*[F.lit(r) for r in reasons]), F.col(REASON))
-        part = df.where(~F.col(ACCEPTED)).select(*cols, F.lit(t_no).alias("_t"), rule_no.alias("_r"), "line_no")
+        part = dead_letter_shape(df, table).select("*", F.lit(t_no).alias("_t"), rule_no.alias("_r"))
         out = part if out is None else out.unionByName(part)
     return out
 

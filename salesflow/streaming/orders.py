@@ -14,7 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from salesflow.operators.validation import ACCEPTED, REASON
-from salesflow.plans.feeds import typed_orders, validate_customers, validate_orders, validate_products
+from salesflow.plans.feeds import (dead_letter_shape, typed_orders, validate_customers, validate_orders,
+                                   validate_products)
 from salesflow.sources.tables import SCHEMAS
 
 OUTCOME_COLUMNS = ["line_no", "order_id", ACCEPTED, REASON]
@@ -65,7 +66,7 @@ def start_order_validation_stream(spark: SparkSession, source_dir: str, customer
         path = f"batch={batch_id}"
         validated.select(*OUTCOME_COLUMNS).write.mode("overwrite").parquet(f"{work_dir}/outcomes/{path}")
         typed_orders(validated).write.mode("overwrite").parquet(f"{work_dir}/orders/{path}")
-        validated.where(~F.col(ACCEPTED)).drop(ACCEPTED) \
+        dead_letter_shape(validated, "orders").drop("line_no") \
             .write.mode("overwrite").parquet(f"{work_dir}/dead_letter/{path}")
         (batch.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.min("line_no").alias("line_no"))
          .write.mode("overwrite").parquet(f"{work_dir}/first_lines/{path}"))

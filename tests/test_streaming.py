@@ -40,6 +40,10 @@ def test_order_stream_restart_matches_batch(spark, scratch):
     exp = feeds.order_validation(feeds.validated_feeds(spark, base()))
     assert got.count() == orders.count()
     assert same(got, exp)
+    dead = spark.read.parquet(f"{work}/dead_letter")
+    assert dead.columns[:2] == ["source_table", "rejection_reason"]
+    assert same(dead.drop("batch"), feeds.dead_letter(feeds.validated_feeds(spark, base()))
+                .where(F.col("source_table") == "orders"))
 
 
 def test_payment_totals_stream_restart_matches_batch(spark, scratch):
