@@ -22,8 +22,8 @@ def components(edges: DataFrame, source: str, target: str) -> DataFrame:
     (the latter connect nothing). Nodes may have any type that sorts. Each round links every
     node's larger neighbours to the least one, then its smaller neighbours, which shortens
     paths fast and never adds edges; rounds end when nothing changes."""
-    now = (edges.select(F.greatest(source, target).alias("node"), F.least(source, target).alias("other"))
-           .where(F.col(source).isNotNull() & F.col(target).isNotNull() & (F.col(source) != F.col(target))).distinct())
+    now = (edges.where(F.col(source) != F.col(target))  # not true of NULLs either
+           .select(F.greatest(source, target).alias("node"), F.least(source, target).alias("other")).distinct())
     now, before = kept(now, "edges"), None
     while True:
         after = now.agg(F.count("*"), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first()
