@@ -22,10 +22,12 @@ from pyspark.sql import functions as F
 
 from salesflow.llm import textscan
 from salesflow.llm.components import components
-from salesflow.llm.tables import kept
+from salesflow.llm.tables import broadcast_if_small, kept
 
 #: Shingles counted by one group of rows.
 _BUCKET = 2_000_000
+#: Members whose shared shingles are summed by one group of rows.
+_PART = 50_000
 #: Members on either side of a tile.
 _TILE = 512
 
@@ -118,27 +120,46 @@ def _pack(length: int, buckets: int):
     return pack
 
 
-def _count(table: pa.Table) -> pa.Table:
-    """How many shingles of each set in a bucket belong to another set as well."""
-    values, owners, credits = [np.zeros(0, np.uint32)], [np.zeros(0, np.uint64)], []
-    for shingles, owner, counts in zip(*(table.column(c) for c in ("shingles", "owners", "counts"))):
-        owner, counts = np.frombuffer(owner.as_py(), np.uint64), np.frombuffer(counts.as_py(), np.uint32)
-        if shingles.is_valid:
-            values.append(np.frombuffer(shingles.as_py(), np.uint32))
-            owners.append(np.repeat(owner, counts))
-        else:
-            credits.append((owner, counts))
-    values, owners = np.concatenate(values), np.concatenate(owners)
-    if len(values):
-        order = np.argsort(values)
-        values, owners = values[order], owners[order]
-        at = np.flatnonzero(np.concatenate(([True], values[1:] != values[:-1])))
-        least, most = np.minimum.reduceat(owners, at), np.maximum.reduceat(owners, at)
-        shared = np.repeat((least != most) | (least == 0), np.diff(np.append(at, len(values))))
-        owner, counts = np.unique(owners[shared & (owners != 0)], return_counts=True)
-        credits.append((owner, counts))
-    return pa.table({"a": np.concatenate([o for o, _ in credits]).view(np.int64),
-                     "shared": np.concatenate([c for _, c in credits]).astype(np.int64)})
+def _count(parts: int):
+    """How many shingles of each set in a bucket belong to another set as well, packed by parts
+    of the sets."""
+    def count(table: pa.Table) -> pa.Table:
+        values, owners, credits = [np.zeros(0, np.uint32)], [np.zeros(0, np.uint64)], []
+        for shingles, owner, counts in zip(*(table.column(c) for c in ("shingles", "owners", "counts"))):
+            owner, counts = np.frombuffer(owner.as_py(), np.uint64), np.frombuffer(counts.as_py(), np.uint32)
+            if shingles.is_valid:
+                values.append(np.frombuffer(shingles.as_py(), np.uint32))
+                owners.append(np.repeat(owner, counts))
+            else:
+                credits.append((owner, counts))
+        values, owners = np.concatenate(values), np.concatenate(owners)
+        if len(values):
+            order = np.argsort(values)
+            values, owners = values[order], owners[order]
+            at = np.flatnonzero(np.concatenate(([True], values[1:] != values[:-1])))
+            least, most = np.minimum.reduceat(owners, at), np.maximum.reduceat(owners, at)
+            shared = np.repeat((least != most) | (least == 0), np.diff(np.append(at, len(values))))
+            credits.append(np.unique(owners[shared & (owners != 0)], return_counts=True))
+        owner, counts = _summed(credits)
+        bounds = np.searchsorted((owner >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32), np.arange(parts + 1))
+        rows = [(k, owner[i:j].tobytes(), counts[i:j].tobytes()) for k, (i, j) in enumerate(zip(bounds, bounds[1:])) if i < j]
+        return pa.table([pa.array(c, t) for c, t in zip(zip(*rows) if rows else ((), (), ()),
+                                                        (pa.int32(), pa.binary(), pa.binary()))], ["part", "owners", "counts"])
+    return count
+
+
+def _summed(credits: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The sum of the counts of each owner, sorted by owner."""
+    owner = np.concatenate([o for o, _ in credits] or [np.zeros(0, np.uint64)])
+    counts = np.concatenate([c for _, c in credits] or [np.zeros(0, np.uint32)])
+    owner, which = np.unique(owner, return_inverse=True)
+    return owner, np.bincount(which, counts, len(owner)).astype(np.uint32)
+
+
+def _total(table: pa.Table) -> pa.Table:
+    owner, counts = _summed([(np.frombuffer(o.as_py(), np.uint64), np.frombuffer(c.as_py(), np.uint32))
+                             for o, c in zip(table.column("owners"), table.column("counts"))])
+    return pa.table({"a": owner.view(np.int64), "shared": counts.astype(np.int64)})
 
 
 def _sets(length: int):
@@ -240,14 +261,15 @@ def link_similar(docs: DataFrame, similarity: Fraction = Fraction(4, 5), length:
     signed = kept(docs.select("_key", F.xxhash64("_text").alias("_version"), _signatures(length)("_text").alias("s"))
                   .select("_key", "_version", "s.*"), "signatures")
     total = signed.agg(F.sum("n")).first()[0] or 0
-    buckets = int(total // _BUCKET) + 1
+    buckets, parts = int(total // _BUCKET) + 1, signed.count() // _PART + 1
     members = signed.where("n > 0").groupBy("a", "b", "n").agg(F.min(F.struct("_key", "_version")).alias("m"))
     members = members.select("a", "b", "n", "m.*").where("_key is not null")
     shared = (docs.select("_text").mapInArrow(_pack(length, buckets), _PACKED).groupBy("bucket")
-              .applyInArrow(_count, "a bigint, shared bigint").groupBy("a").agg(F.sum("shared").alias("shared")))
+              .applyInArrow(_count(parts), "part int, owners binary, counts binary").groupBy("part")
+              .applyInArrow(_total, "a bigint, shared bigint"))
     some = kept(members.join(shared, "a").where(F.col("shared") * down >= F.col("n") * up)
                 .select("_key", "_version", "n"), "members")
-    texts = docs.withColumn("_version", F.xxhash64("_text")).join(some, ["_key", "_version"]).dropDuplicates(["_key"])
+    texts = docs.withColumn("_version", F.xxhash64("_text")).join(broadcast_if_small(some), ["_key", "_version"]).dropDuplicates(["_key"])
     sets = kept(texts.select(F.col("_key").alias("member"), "n", _sets(length)("_text").alias("shingles")), "shingles")
     links = _links(sets, similarity)
     found = kept(components(links, "one", "other"), "components")

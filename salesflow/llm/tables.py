@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesflow.session import new_work_dir
 
@@ -17,3 +18,9 @@ def kept(frame: DataFrame, label: str) -> DataFrame:
     path = new_work_dir(frame.sparkSession, label)
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def broadcast_if_small(written: DataFrame, rows: int = 500_000) -> DataFrame:
+    """Marks a written table of a few numbers in each row for broadcast if it has at most `rows`
+    rows, some 50 MB in memory; a larger one is left to a join by key."""
+    return F.broadcast(written) if written.count() <= rows else written
