@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesflow.llm.tables import kept
+from salesflow.llm.tables import broadcast_if_small, kept
 
 
 def _windows(text: Column, length: int) -> Column:
@@ -34,9 +34,6 @@ def _without(texts: pa.Array, covered: pa.Array) -> pa.Array:
     """Each text without the lines from `first` to `last` of its spans."""
     out = []
     for text, spans in zip(texts, covered):
-        if not spans.is_valid:
-            out.append(text.as_py())
-            continue
         lines = text.as_py().split("\n")
         gone = bytearray(len(lines))
         for span in spans.as_py():
@@ -62,8 +59,13 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     covered = (spots.join(repeated, ["a", "b"]).where("spot != earliest")
                .groupBy("spot._key", "spot._version").agg(F.collect_set(F.struct("spot.first", "spot.last")).alias("_spans")))
     covered = kept(covered, "covered-lines")
-    same = docs[key].eqNullSafe(covered["_key"]) & (docs["_version"] == covered["_version"])
-    out = docs.join(covered, same, "left").drop("_key", covered["_version"])
+    # Only texts that lose lines are brought together with their spans.
+    docs = docs.withColumn("_key", F.col(key))
+    hit = broadcast_if_small(covered.select("_key", "_version"))
+    same = docs["_key"].eqNullSafe(hit["_key"]) & (docs["_version"] == hit["_version"])
+    whole = docs.join(hit, same, "left_anti").withColumn("n_removed", F.lit(0))
+    spans = covered.withColumnsRenamed({"_key": "_k", "_version": "_v"}).hint("merge")
+    cut = docs.join(hit, same, "left_semi").join(spans, F.expr("_key <=> _k and _version = _v"))
     n_removed = F.size(F.array_distinct(F.flatten(F.transform("_spans", lambda s: F.sequence(s["first"], s["last"])))))
-    return (out.withColumn("n_removed", F.when(F.col("_spans").isNull(), 0).otherwise(n_removed))
-            .withColumn(text, F.arrow_udf(_without, "string")(F.col(text), F.col("_spans"))).drop("_spans", "_version"))
+    cut = cut.withColumn("n_removed", n_removed).withColumn(text, F.arrow_udf(_without, "string")(F.col(text), F.col("_spans")))
+    return whole.drop("_key", "_version").unionByName(cut.drop("_spans", "_key", "_version", "_k", "_v"))
