@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.llm import bpe, decontamination, line_dedup, quality, similar
-from salesflow.llm.tables import kept, read
+from salesflow.llm.tables import broadcast_if_small, kept, read
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -28,14 +28,14 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, base_dir: str) ->
     """The first document of each group that is linked by a similarity of 0.8 or more."""
     linked = similar.link_similar(docs, Fraction(4, 5), 5)
     others = kept(linked.where("component_id != doc_id").select("doc_id"), "similar")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(broadcast_if_small(others), "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that share no ten words in a row with a benchmark item."""
     found = decontamination.find_passages(docs, read(spark, base_dir, "benchmark"))
     hit = kept(found.where("n_hit > 0").select("doc_id"), "contaminated-ids")
-    return docs.join(hit, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(broadcast_if_small(hit), "doc_id", "left_anti").select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
