@@ -41,6 +41,9 @@ def _byte_signs() -> dict[str, int]:
 class Vocabulary:
     """The tokens and merges of a byte-level tokenizer file in JSON."""
 
+    #: Pairs remembered at once, some 50 MB.
+    MOST_PAIRS = 500_000
+
     def __init__(self, content: str) -> None:
         parsed = json.loads(content)
         model, signs = parsed["model"], _byte_signs()
@@ -78,7 +81,7 @@ class Vocabulary:
         for spelling, token in self._tokens.items():
             self._shorter[token] = next((self._tokens[spelling[:k]] for k in range(len(spelling) - 1, 0, -1)
                                          if spelling[:k] in self._tokens), -1)
-        self._fits: dict[tuple[int, int], bool] = {}
+        self._fits: dict[int, bool] = {}
         lengths = np.array([len(s) for s in self.spelling], np.int64)
         self._length, self._offset = lengths, np.cumsum(lengths) - lengths
         self._bytes = np.frombuffer(b"".join(self.spelling), np.uint8)
@@ -105,11 +108,12 @@ class Vocabulary:
 
     def fits(self, left: int, right: int) -> bool:
         """The table of pairs that may stand side by side, filled as pairs occur."""
-        known = self._fits.get((left, right))
+        pair = left << 32 | right
+        known = self._fits.get(pair)
         if known is None:
-            if len(self._fits) > 2_000_000:
+            if len(self._fits) >= self.MOST_PAIRS:
                 self._fits.clear()
-            known = self._fits[left, right] = self._apart(left, right, float("inf"))
+            known = self._fits[pair] = self._apart(left, right, float("inf"))
         return known
 
     def encode_piece(self, piece: bytes) -> list[int]:
