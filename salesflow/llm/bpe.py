@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 
 from salesflow.llm import textscan
 from salesflow.llm.pretokens import Splitter
+from salesflow.llm.tables import limit_batches
 
 #: Characters of text encoded at once; a longer text is encoded by itself.
-_PIECE_CHARS = 1 << 19
+_PIECE_CHARS = 1 << 17
 _BASE = 6364136223846793005
 
 
@@ -41,8 +42,8 @@ def _byte_signs() -> dict[str, int]:
 class Vocabulary:
     """The tokens and merges of a byte-level tokenizer file in JSON."""
 
-    #: Pairs remembered at once, some 50 MB.
-    MOST_PAIRS = 500_000
+    #: Pairs remembered at once, some 25 MB.
+    MOST_PAIRS = 250_000
 
     def __init__(self, content: str) -> None:
         parsed = json.loads(content)
@@ -162,8 +163,8 @@ class Encoded:
 class ColumnEncoder:
     """Encodes columns of text; `encode_pieces` turns a list of pieces into their tokens."""
 
-    SLOTS = 1 << 21
-    MOST_IDS = 1 << 24
+    SLOTS = 1 << 20
+    MOST_IDS = 6 << 20
 
     def __init__(self, special: dict[bytes, int], encode_pieces) -> None:
         self._special = {text.decode(): token for text, token in special.items()}
@@ -256,6 +257,7 @@ class ColumnEncoder:
                 texts, size = [], 0
         if texts:
             yield self.encode(texts)
+        pa.default_memory_pool().release_unused()
 
 
 def exact_encoder(vocabulary: Vocabulary) -> ColumnEncoder:
@@ -295,6 +297,7 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", into: str = "tok
     `tokenizer` is the content of a tokenizer file in JSON. Special tokens in a text are
     recognised, none are added. A NULL or empty text has no tokens. A column named `into` is
     replaced, all others pass through; each row is encoded by itself."""
+    limit_batches(docs.sparkSession)
     content = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     @F.arrow_udf("binary")

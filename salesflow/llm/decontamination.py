@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesflow.llm import textscan
-from salesflow.llm.tables import kept
+from salesflow.llm.tables import kept, limit_batches
 
 
 def _words(piece: textscan.Piece) -> tuple[textscan.Words, np.ndarray]:
@@ -105,6 +105,7 @@ def find_passages(docs: DataFrame, items: DataFrame, span: int = 10, key: str =
     NULL and empty texts have no words and no hits, and items without words occur nowhere.
     Repeated documents each get their row; those that repeat only the key are told apart by
     their text. Items without an id are left out. Other columns are not returned."""
+    limit_batches(docs.sparkSession)
     @F.arrow_udf(_STRETCHES)
     def of_item(column: pa.Array) -> pa.Array:
         return _all_stretches(column, list(range(1, span + 1)), whole=True)

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesflow.llm.tables import broadcast_if_small, kept
+from salesflow.llm.tables import broadcast_if_small, kept, limit_batches
 
 
 def _windows(text: Column, length: int) -> Column:
@@ -49,6 +49,7 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     and text count as one document. Texts without a repeated passage, also NULL, empty and those of
     fewer than `length` lines, stay as they are; a text may end up empty. A column named
     `n_removed` is replaced, all others pass through."""
+    limit_batches(docs.sparkSession)
     docs = docs.drop("n_removed").withColumn("_version", F.xxhash64(text))
     spots = docs.select(F.col(key).alias("_key"), "_version", F.explode(_windows(F.col(text), length)).alias("w"))
     spots = spots.select("w.a", "w.b", F.struct("_key", "_version", "w.first", "w.last").alias("spot"))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesflow.llm import textscan
+from salesflow.llm.tables import limit_batches
 
 _SYMBOLS = np.zeros(256, bool)
 _SYMBOLS[list(b"#*$%&|<>")] = True
@@ -121,6 +122,7 @@ def assess(docs: DataFrame, limits: Limits = Limits(), text: str = "text", into:
     many in repeated runs of five) and `kept` (passes every limit). A column of that name is
     replaced; all others pass through. NULL and empty texts have no words and are not kept.
     Every row is judged on its own, so repeated rows get equal results."""
+    limit_batches(docs.sparkSession)
     lengths = sorted(limits.run_chars)
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "dup_line_chars", "n_repeat_words",
               *(f"run_chars_{k}" for k in lengths)]

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from salesflow.llm import textscan
 from salesflow.llm.components import components
-from salesflow.llm.tables import broadcast_if_small, kept
+from salesflow.llm.tables import broadcast_if_small, kept, limit_batches
 
 #: Shingles counted by one group of rows.
 _BUCKET = 2_000_000
@@ -256,6 +256,7 @@ def link_similar(docs: DataFrame, similarity: Fraction = Fraction(4, 5), length:
     `length` words is one shingle. NULL and empty texts have no shingles and no links. Keys are
     integers; a repeated key gives a row each time, and a document without a key has the
     component of its links or NULL. Other columns are not returned."""
+    limit_batches(docs.sparkSession)
     up, down = similarity.numerator, similarity.denominator
     docs = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"))
     signed = kept(docs.select("_key", F.xxhash64("_text").alias("_version"), _signatures(length)("_text").alias("s"))

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text scanned at once; a longer text is a piece of its own.
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18
 #: Bytes hashed at once, whatever the length of the text.
 _BLOCK = 1 << 18
 
@@ -83,6 +83,7 @@ def pieces(column: pa.Array, size: int = PIECE_BYTES) -> Iterator[Piece]:
         last = max(first + 1, int(np.searchsorted(at, at[first] + size, "right")) - 1)
         yield Piece(first, data[at[first] : at[last]], at[first : last + 1] - at[first])
         first = last
+    pa.default_memory_pool().release_unused()  # workers wait for their next task beside the others
 
 
 @dataclass

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from salesflow.llm.bpe import ColumnEncoder
-from salesflow.llm.tables import kept
+from salesflow.llm.tables import kept, limit_batches
 
 FORMAT = {
     "parquet.writer.version": "PARQUET_2_0",
@@ -65,6 +65,7 @@ def write(docs: DataFrame, path: str, tokenizer: str, end: int = 0, key: str = "
     `tokenizer` is the content of a tokenizer file in JSON. NULL and empty texts have the end id
     alone. NULL keys come first; rows with equal keys are ordered by a hash of their text.
     Other columns are not written."""
+    limit_batches(docs.sparkSession)
     content = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     order = [F.col("key"), F.xxhash64("text")]
