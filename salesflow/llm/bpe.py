@@ -257,7 +257,7 @@ class ColumnEncoder:
                 texts, size = [], 0
         if texts:
             yield self.encode(texts)
-        pa.default_memory_pool().release_unused()
+        textscan.release()
 
 
 def exact_encoder(vocabulary: Vocabulary) -> ColumnEncoder:

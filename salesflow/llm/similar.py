@@ -141,6 +141,7 @@ def _count(parts: int):
             shared = np.repeat((least != most) | (least == 0), np.diff(np.append(at, len(values))))
             credits.append(np.unique(owners[shared & (owners != 0)], return_counts=True))
         owner, counts = _summed(credits)
+        textscan.release()
         bounds = np.searchsorted((owner >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32), np.arange(parts + 1))
         rows = [(k, owner[i:j].tobytes(), counts[i:j].tobytes()) for k, (i, j) in enumerate(zip(bounds, bounds[1:])) if i < j]
         return pa.table([pa.array(c, t) for c, t in zip(zip(*rows) if rows else ((), (), ()),
@@ -243,6 +244,8 @@ def _compare(similarity: Fraction):
         i, j = np.nonzero(linked)
         links = np.stack((rows[i], columns[j]), axis=1)
         links = links[_forest(links, len(member))]
+        if len(member) > _TILE // 2:
+            textscan.release()
         return pa.table({"one": member[links[:, 0]], "other": member[links[:, 1]]})
     return compare
 

@@ -28,7 +28,7 @@ def broadcast_if_small(written: DataFrame, rows: int = 500_000) -> DataFrame:
     return F.broadcast(written) if written.count() <= rows else written
 
 
-def limit_batches(spark: SparkSession, most: int = 16 << 20) -> None:
+def limit_batches(spark: SparkSession, most: int = 8 << 20) -> None:
     """Lowers the session's bound on the bytes that go to a Python worker at once. Texts are long,
     and an executor holds each batch several times."""
     setting = "spark.sql.execution.arrow.maxBytesPerBatch"

@@ -7,6 +7,7 @@ can therefore be split into words without decoding them."""
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -57,6 +58,15 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
+def release() -> None:
+    """Gives freed memory back to the system. Python workers live on between tasks, next to the
+    executor and to other workers."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+    if trim:
+        trim(0)
+
+
 @dataclass
 class Piece:
     """Some consecutive texts of a column: text i is data[at[i]:at[i + 1]]; NULL is empty."""
@@ -83,7 +93,7 @@ def pieces(column: pa.Array, size: int = PIECE_BYTES) -> Iterator[Piece]:
         last = max(first + 1, int(np.searchsorted(at, at[first] + size, "right")) - 1)
         yield Piece(first, data[at[first] : at[last]], at[first : last + 1] - at[first])
         first = last
-    pa.default_memory_pool().release_unused()  # workers wait for their next task beside the others
+    release()
 
 
 @dataclass
