@@ -50,14 +50,14 @@ def append_imported_products(pulls: DataFrame, path: str) -> None:
 def latest_records(records: DataFrame) -> DataFrame:
     """One row per product id: the newest record by fetch time, pull and position."""
     rows = ingest_rows(records).where(F.col("product_id").isNotNull())
-    newest = F.max_by(F.struct("title", "price", "category", F.col("fetched_at").alias("updated_at")),
-                      F.struct(*RECENCY))
+    newest = F.max_by(F.struct("title", "price", "category", F.col("fetched_at").alias("updated_at"),
+                               "pull_id", "position"), F.struct(*RECENCY))
     return rows.groupBy("product_id").agg(newest.alias("r")).select("product_id", "r.*")
 
 
 def catalogue_current(pulls: DataFrame) -> DataFrame:
     """The current catalogue: the newest record of every product."""
-    return latest_records(catalogue_parse(pulls))
+    return latest_records(catalogue_parse(pulls)).select(*CURRENT_COLUMNS)
 
 
 def upsert_current_catalogue(spark: SparkSession, pulls: DataFrame, path: str) -> int:
@@ -66,7 +66,7 @@ def upsert_current_catalogue(spark: SparkSession, pulls: DataFrame, path: str) -
     Re-running on the same pulls commits a snapshot equal to the previous one.
     """
     table = VersionedTable(spark, path)
-    return table.upsert_latest(catalogue_current(pulls), "product_id", ["updated_at"])
+    return table.upsert_latest(latest_records(catalogue_parse(pulls)), "product_id", ["updated_at", "pull_id", "position"])
 
 
 def catalogue_price_changes(pulls: DataFrame) -> DataFrame:

@@ -22,8 +22,9 @@ def _decimal_number(c):
 
 def with_records(pulls: DataFrame) -> DataFrame:
     """Add ``records`` (the parsed array, NULL when unusable) and ``problem`` (why)."""
-    parsed = F.from_json(F.col("body"), RECORD_SCHEMA)
-    is_array = F.ltrim(F.col("body")).startswith("[")
+    parsed = F.from_json(F.col("body"), RECORD_SCHEMA, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    text = F.btrim(F.col("body"), F.lit(" \t\r\n"))  # what JSON counts as white space
+    is_array = text.startswith("[") & text.endswith("]") & ~F.exists(parsed, lambda r: r.isNull())
     problem = (F.when(F.col("http_status") != 200, F.concat(F.lit("HTTP status "), F.col("http_status").cast("string")))
                .when(~F.coalesce(is_array, F.lit(False)) | parsed.isNull(), F.lit("Body is not a JSON array of objects")))
     return pulls.withColumn("records", F.when(problem.isNull(), parsed)).withColumn("problem", problem)

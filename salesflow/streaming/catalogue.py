@@ -9,22 +9,14 @@ position) wins: a late response never overwrites a newer one.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from salesflow.plans.catalogue import CURRENT_COLUMNS, RECENCY, ingest_rows
+from salesflow.plans.catalogue import CURRENT_COLUMNS, latest_records
 from salesflow.sinks.versioned import VersionedTable
 from salesflow.sources.catalogue import parse_pulls
 from salesflow.sources.tables import SCHEMAS
 
 
-def _newest_per_product(records: DataFrame) -> DataFrame:
-    rows = ingest_rows(records).where(F.col("product_id").isNotNull())
-    newest = F.max_by(F.struct("title", "price", "category", F.col("fetched_at").alias("updated_at"),
-                               "pull_id", "position"), F.struct(*RECENCY))
-    return rows.groupBy("product_id").agg(newest.alias("r")).select("product_id", "r.*")
-
-
 def start_catalogue_stream(spark: SparkSession, source_dir: str, work_dir: str,
                            files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
     """Maintain ``work_dir/current`` from catalogue pull files in ``source_dir``."""
@@ -36,7 +28,7 @@ def start_catalogue_stream(spark: SparkSession, source_dir: str, work_dir: str,
         records, quarantine = parse_pulls(pulls)
         quarantine.write.mode("overwrite").parquet(f"{work_dir}/quarantine/batch={batch_id}")
         VersionedTable(s, table_path).upsert_latest(
-            _newest_per_product(records), "product_id", ["updated_at", "pull_id", "position"], batch_id)
+            latest_records(records), "product_id", ["updated_at", "pull_id", "position"], batch_id)
         pulls.unpersist()
 
     stream = (spark.readStream.schema(SCHEMAS["catalogue_pulls"])

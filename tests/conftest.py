@@ -19,7 +19,7 @@ def spark():
                .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="salesflow-warehouse-")))
     session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="salesflow-ckpt-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="salesflow-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

@@ -48,3 +48,23 @@ def test_current_price_changes_and_rank(spark, scratch):
     a = spark.read.parquet(f"{scratch}/current/v={v1}").collect()
     b = spark.read.parquet(f"{scratch}/current/v={v2}").collect()
     assert sorted(a) == sorted(b) and v2 == v1 + 1
+
+
+def test_strict_bodies(spark):
+    good = '[{"id": 1, "title": "A"}]'
+    # Made-up bodies: white space around an array is fine, all else is not JSON or no array of objects.
+    bodies = ["\n\t" + good + "\r\n", "[{'id': 1}]", good + " more", "[null]", '[{"id": 1, "price": NaN}]']
+    rows = [(i, dt.datetime(2025, 1, 1), "/products", 200, b) for i, b in enumerate(bodies)]
+    p = spark.createDataFrame(rows, PULLS)
+    assert [r.pull_id for r in catalogue.catalogue_parse(p).collect()] == [0]
+    assert {r.pull_id for r in catalogue.catalogue_quarantine(p).collect()} == {1, 2, 3, 4}
+
+
+def test_upsert_breaks_ties_by_pull(spark, scratch):
+    # Made-up responses of one fetch time.
+    old, new = (spark.createDataFrame([(i, dt.datetime(2025, 1, 1), "/products", 200, '[{"id": 1, "title": "%d"}]' % i)], PULLS)
+                for i in (3, 9))
+    for n, order in enumerate(((old, new), (new, old))):
+        for p in order:
+            v = catalogue.upsert_current_catalogue(spark, p, f"{scratch}/{n}")
+        assert [r.title for r in spark.read.parquet(f"{scratch}/{n}/v={v}").collect()] == ["9"]

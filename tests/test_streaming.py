@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from salesflow.operators.windows import slice_bounds, slice_index
 from salesflow.plans import catalogue, feeds
-from salesflow.sources.tables import read_table
+from salesflow.sources.tables import SCHEMAS, read_table
 from salesflow.streaming.catalogue import current_catalogue, start_catalogue_stream
 from salesflow.streaming.orders import start_order_validation_stream, stream_outcomes
 from salesflow.streaming.payments import current_totals, start_daily_totals_stream
@@ -70,3 +70,19 @@ def test_catalogue_stream_out_of_order_matches_batch(spark, scratch):
     land(desc, "_neg", 4, landing, 3, 6)
     start_catalogue_stream(spark, f"{landing}/*", work).awaitTermination()
     assert same(current_catalogue(spark, work), catalogue.catalogue_current(pulls))
+
+
+def test_future_payment_does_not_hide_later_ones(spark, scratch):
+    import datetime as dt
+    from decimal import Decimal
+    # Made-up payments: the first is dated years ahead, the others arrive after it and a restart.
+    def put(name, day, amount):
+        row = (1, 1, 1, Decimal(amount), day, "Cash", "Completed", dt.datetime(2025, 3, 1))
+        spark.createDataFrame([row], SCHEMAS["payment_log"]).write.parquet(f"{scratch}/landing/{name}")
+    put("a", dt.date(2031, 1, 1), "5.00")
+    start_daily_totals_stream(spark, f"{scratch}/landing/*", f"{scratch}/job").awaitTermination()
+    put("b", dt.date(2025, 3, 1), "2.00")
+    put("c", dt.date(2025, 3, 1), "3.00")
+    start_daily_totals_stream(spark, f"{scratch}/landing/*", f"{scratch}/job").awaitTermination()
+    got = {r.payment_date.year: (r.payments, r.completed_amount) for r in current_totals(spark, f"{scratch}/job").collect()}
+    assert got == {2031: (1, Decimal("5.00")), 2025: (2, Decimal("5.00"))}
