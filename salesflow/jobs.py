@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesflow.plans import carts, catalogue, feeds, ledger, payments, profiles, reports
 from salesflow.plans.load import loaded_tables
+from salesflow.session import new_work_dir
 from salesflow.sources.tables import read_table
 
 
@@ -44,7 +45,8 @@ def rejection_counts(spark, base_dir):
 
 
 def constraint_audit(spark, base_dir):
-    return feeds.constraint_audit(feeds.validated_feeds(spark, base_dir))
+    return feeds.constraint_audit(feeds.written_feeds(*feeds.read_feeds(spark, base_dir),
+                                                      new_work_dir(spark, "constraint-audit")))
 
 
 def typed_orders(spark, base_dir):
@@ -91,8 +93,9 @@ def month_over_month_revenue(spark, base_dir):
 
 
 def sales_report(spark, base_dir):
-    orders, products, customers = _loaded(spark, base_dir)
-    return reports.sales_report(orders, products, customers)
+    """Each feed is validated once; all sections read the written result."""
+    tagged = feeds.written_feeds(*feeds.read_feeds(spark, base_dir), new_work_dir(spark, "sales-report"))
+    return reports.sales_report(*loaded_tables(tagged))
 
 
 # Order ledger.
@@ -296,7 +299,6 @@ def etl_validate_load(spark, base_dir, out_dir=None):
     returned (the blocked state is in the job's ``LoadResult``).
     """
     from salesflow.plans.load import counts_frame, validate_load_job
-    from salesflow.session import new_work_dir
     out_dir = out_dir or new_work_dir(spark, "validate-load")
     return counts_frame(validate_load_job(spark, base_dir, out_dir, fail_on_violation=False))
 

@@ -1,9 +1,10 @@
 """Fill blank fields from the nearest earlier row in file order.
 
-Flattened exports write a parent's fields only on its first row. Filling them down
-is a running "last non-blank value" in file order. Each file split is filled on its
-own; a one-row-per-split summary then carries the last value of earlier splits into
-rows at the head of a split that have no value yet.
+Flattened exports write a parent's fields only on its first row. A row on which any field of
+a parent is filled starts a new parent, and all fields of that row are carried together, so a
+field that is blank there stays blank. Each file split is filled on its own; a
+one-row-per-split summary then carries the last parent of earlier splits into rows at the
+head of a split that have none yet.
 """
 
 from __future__ import annotations
@@ -14,27 +15,29 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def fill_down(df: DataFrame, columns: Sequence[str], row: str = "_row") -> DataFrame:
-    """Replace NULL or empty values of ``columns`` by the last earlier non-blank value.
+def fill_down(df: DataFrame, parents: Sequence[Sequence[str]], row: str = "_row") -> DataFrame:
+    """Give every row the fields of its parents; blank fields become NULL.
 
-    ``row`` is the position struct (file, block, pos) added by ``read_text_csv``.
+    ``parents`` lists the columns of each parent. ``row`` is the position struct
+    (file, block, pos) added by ``read_text_csv``.
     """
-    split = F.struct(F.col(f"{row}.file"), F.col(f"{row}.block"))
+    filled = [c for columns in parents for c in columns]
+    names = [f"_p{i}" for i in range(len(parents))]
+    starts = []
+    for name, columns in zip(names, parents):
+        fields = [F.when(F.col(c) != "", F.col(c)).alias(c) for c in columns]
+        starts.append(F.when(F.coalesce(*fields).isNotNull(), F.struct(*fields)).alias(name))
     pos = F.col(f"{row}.pos")
-    blanked = df.select(*[c for c in df.columns if c not in columns],
-                        *[F.when(F.col(c) != "", F.col(c)).alias(c) for c in columns])
-    blanked = blanked.withColumn("_split", split)
+    split = F.struct(F.col(f"{row}.file"), F.col(f"{row}.block")).alias("_split")
+    marked = df.select(*[c for c in df.columns if c not in filled], split, *starts)
     w = Window.partitionBy("_split").orderBy(pos).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = blanked.select("*", *[F.last(c, ignorenulls=True).over(w).alias(f"_f_{c}") for c in columns])
-    # The last non-blank value of every column in every split.
-    summary = blanked.groupBy("_split").agg(
-        *[F.max(F.when(F.col(c).isNotNull(), F.struct(pos.alias("p"), F.col(c).alias("v")))).alias(f"_s_{c}")
-          for c in columns])
+    local = marked.withColumns({name: F.last(name, ignorenulls=True).over(w) for name in names})
+    last = marked.groupBy("_split").agg(
+        *[F.max_by(name, F.when(F.col(name).isNotNull(), pos)).alias(name) for name in names])
     # One row per file split: ordering them is a small window.
     ws = Window.orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select("_split", *[F.last(F.col(f"_s_{c}.v"), ignorenulls=True).over(ws).alias(f"_c_{c}")
-                                       for c in columns])
-    joined = local.join(carry, "_split", "left")
-    return joined.select(*[c for c in df.columns if c not in columns],
-                         *[F.coalesce(F.col(f"_f_{c}"), F.col(f"_c_{c}")).alias(c) for c in columns]) \
-        .select(*df.columns)
+    carry = last.select("_split", *[F.last(name, ignorenulls=True).over(ws).alias(f"_c{name}") for name in names])
+    joined = local.join(carry, "_split", "left").withColumns(
+        {name: F.coalesce(name, f"_c{name}") for name in names})
+    source = {c: F.col(f"{name}.{c}") for name, columns in zip(names, parents) for c in columns}
+    return joined.select(*[source.get(c, F.col(c)).alias(c) for c in df.columns])

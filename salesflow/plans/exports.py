@@ -40,7 +40,9 @@ PROFILE_TYPES = {
 
 def sparse_cart_rows(pages: DataFrame) -> DataFrame:
     """Item rows of each distinct page with parent fields only on first rows, plus sort keys."""
-    carts = pages.distinct().select(F.posexplode("carts").alias("_cart_pos", "c"), "total", "skip", "limit")
+    # Two different pages may start at the same position: a hash of the page keeps its rows together.
+    carts = pages.distinct().select(F.posexplode("carts").alias("_cart_pos", "c"), "total", "skip", "limit",
+                                    F.xxhash64("carts", "total", "limit").alias("_page_hash"))
     items = carts.select("*", F.posexplode_outer("c.products").alias("_item_pos", "p"))
     first_item = F.coalesce(F.col("_item_pos") == 0, F.lit(True))
     first_of_page = first_item & (F.col("_cart_pos") == 0)
@@ -48,7 +50,7 @@ def sparse_cart_rows(pages: DataFrame) -> DataFrame:
     cols += [F.col(f"p.{f}").alias(f"carts__products__{f}") for f in ITEM_FIELDS]
     cols += [F.when(first_item, F.col(f"c.{f}")).alias(f"carts__{f}") for f in CART_FIELDS if f != "id"]
     cols += [F.when(first_of_page, F.col(c)).alias(c) for c in PAGE_COLUMNS]
-    return items.select(*cols, F.col("skip").alias("_page"), "_cart_pos", "_item_pos")
+    return items.select(*cols, F.col("skip").alias("_page"), "_page_hash", "_cart_pos", "_item_pos")
 
 
 def write_cart_export(pages: DataFrame, path: str, files: int = 1) -> None:
@@ -59,7 +61,7 @@ def write_cart_export(pages: DataFrame, path: str, files: int = 1) -> None:
         bounds = slice_bounds(rows, "_page", files)
         rows = rows.withColumn("_file", slice_index(rows, "_page", bounds, nulls_first=True))
         chunk = "_file"
-    write_export(rows, path, ["_page", "_cart_pos", "_item_pos"],
+    write_export(rows, path, ["_page", "_page_hash", "_cart_pos", "_item_pos"],
                  columns=CART_ITEM_COLUMNS, chunk_col=chunk)
 
 
@@ -75,19 +77,23 @@ def write_profile_export(docs: DataFrame, path: str, files: int = 1) -> None:
     write_export(rows, path, ["_k", "_v"], columns=flat.columns, chunk_col=chunk)
 
 
+def _blanks_as_null(df: DataFrame) -> DataFrame:
+    return df.withColumns({f.name: F.when(F.col(f.name) != "", F.col(f.name))
+                           for f in df.schema.fields if f.dataType.typeName() == "string"})
+
+
 def _typed(df: DataFrame, types: dict) -> DataFrame:
     return df.select(*[F.col(c).try_cast(t).alias(c) if t != "string" else F.col(c) for c, t in types.items()])
 
 
 def import_cart_export(spark: SparkSession, path: str) -> DataFrame:
-    """Typed cart item rows from a cart export; blank parent fields are filled down."""
+    """Typed cart item rows from a cart export; each item gets the fields of its cart and page.
+    Empty fields are NULL."""
     raw = read_text_csv(spark, path, CART_ITEM_COLUMNS, missing_as_null=False)
-    filled = fill_down(raw, CART_PARENT_COLUMNS + PAGE_COLUMNS)
-    return _typed(filled, CART_ITEM_TYPES)
+    return _typed(_blanks_as_null(fill_down(raw, [CART_PARENT_COLUMNS, PAGE_COLUMNS])), CART_ITEM_TYPES)
 
 
 def import_profile_export(spark: SparkSession, path: str) -> DataFrame:
     """Typed flat profile rows from a profile export; empty fields are NULL."""
     raw = read_text_csv(spark, path, list(PROFILE_TYPES), missing_as_null=False)
-    blanked = raw.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in PROFILE_TYPES])
-    return _typed(blanked, PROFILE_TYPES)
+    return _typed(_blanks_as_null(raw.drop("_row")), PROFILE_TYPES)

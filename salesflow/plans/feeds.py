@@ -6,6 +6,7 @@ reason strings are part of the output and must not change.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,7 +17,7 @@ from salesflow.functions.numbers import money, money_out_of_range, number, trunc
 from salesflow.functions.text import is_blank, is_missing, matches_email, ustrip
 from salesflow.operators.skew import frequent_keys_by_column
 from salesflow.operators.validation import ACCEPTED, REASON, Rule, mark_known, mark_later_copies, tag
-from salesflow.session import conf_int
+from salesflow.session import conf_int, written
 from salesflow.sources.tables import read_table
 
 # Order statuses accepted by the order rules (compared lower-cased and stripped).
@@ -157,6 +158,17 @@ def validate_feeds(customer_feed: DataFrame, product_feed: DataFrame, order_feed
     return ValidatedFeeds(customers, products, orders)
 
 
+def written_feeds(customer_feed: DataFrame, product_feed: DataFrame, order_feed: DataFrame,
+                  path: str) -> ValidatedFeeds:
+    """``validate_feeds`` with each tagged feed written once under ``path`` and read back, for
+    jobs that use them several times. Parents come first, so orders are checked against the
+    written ones."""
+    customers = written(validate_customers(customer_feed), f"{path}/customers")
+    products = written(validate_products(product_feed), f"{path}/products")
+    orders = validate_orders(order_feed, accepted_ids(customers, "customer_id"), accepted_ids(products, "product_id"))
+    return ValidatedFeeds(customers, products, written(orders, f"{path}/orders"))
+
+
 def accepted_ids(validated: DataFrame, key: str) -> DataFrame:
     return validated.where(F.col(ACCEPTED)).select(key)
 
@@ -266,50 +278,48 @@ def load_counts(feeds: ValidatedFeeds) -> DataFrame:
 
 # Pre-load audit.
 
-def _duplicate_rows(df: DataFrame, key: str) -> DataFrame:
-    """Rows whose non-NULL ``key`` is shared with another row, as one number."""
-    return (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-            .where(F.col("n") > 1).agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("violations")))
-
-
-def _named(df: DataFrame, table: str, constraint: str) -> DataFrame:
-    return df.select(F.lit(table).alias("table_name"), F.lit(constraint).alias("constraint_name"), "violations")
+def _duplicate_rows(df: DataFrame, table: str, constraint: str, key: str, by: Sequence[str]) -> DataFrame:
+    """Number of rows whose non-NULL ``key`` is shared with another row."""
+    shared = (df.where(F.col(key).isNotNull()).groupBy(*by, key).agg(F.count(F.lit(1)).alias("n"))
+              .where(F.col("n") > 1).groupBy(*by).agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("violations")))
+    return shared.select(*by, F.lit(table).alias("table_name"), F.lit(constraint).alias("constraint_name"), "violations")
 
 
-def _row_checks(df: DataFrame, table: str, checks: dict) -> DataFrame:
-    agg = df.agg(*[F.count_if(cond).cast("long").alias(name) for name, cond in checks.items()])
+def _row_checks(df: DataFrame, table: str, checks: dict, by: Sequence[str]) -> DataFrame:
+    agg = df.groupBy(*by).agg(*[F.count_if(cond).cast("long").alias(name) for name, cond in checks.items()])
     stack = ", ".join(f"'{name}', `{name}`" for name in checks)
-    return agg.selectExpr(f"'{table}' as table_name",
+    return agg.selectExpr(*by, f"'{table}' as table_name",
                           f"stack({len(checks)}, {stack}) as (constraint_name, violations)")
 
 
-def constraint_audit(feeds: ValidatedFeeds) -> DataFrame:
+def constraint_audit(feeds: ValidatedFeeds, by: Sequence[str] = ()) -> DataFrame:
     """Violations of the target tables' constraints among the accepted rows.
 
     One row per (table_name, constraint_name), 0 when clean. The load runs only when
-    every count is 0.
+    every count is 0. With columns ``by``, each of their values is audited alone; those
+    without rows to check may lack a row.
     """
     cust = feeds.customers.where(F.col(ACCEPTED))
     prod = feeds.products.where(F.col(ACCEPTED))
     orders = feeds.orders.where(F.col(ACCEPTED))
     lengths = MAX_LENGTHS
     parts = [
-        _named(_duplicate_rows(cust, "customer_id"), "customers", "primary_key"),
-        _named(_duplicate_rows(cust, "email"), "customers", "unique_email"),
+        _duplicate_rows(cust, "customers", "primary_key", "customer_id", by),
+        _duplicate_rows(cust, "customers", "unique_email", "email", by),
         _row_checks(cust, "customers", {
-            f"{c}_length": F.coalesce(F.length(c) > n, F.lit(False)) for c, n in lengths["customers"].items()}),
-        _named(_duplicate_rows(prod, "product_id"), "products", "primary_key"),
+            f"{c}_length": F.coalesce(F.length(c) > n, F.lit(False)) for c, n in lengths["customers"].items()}, by),
+        _duplicate_rows(prod, "products", "primary_key", "product_id", by),
         _row_checks(prod, "products", {
             **{f"{c}_length": F.coalesce(F.length(c) > n, F.lit(False)) for c, n in lengths["products"].items()},
-            "price_range": money_out_of_range("price")}),
-        _named(_duplicate_rows(orders, "order_id"), "orders", "primary_key"),
+            "price_range": money_out_of_range("price")}, by),
+        _duplicate_rows(orders, "orders", "primary_key", "order_id", by),
         _row_checks(orders, "orders", {
             # Membership in the accepted parents was joined once during validation.
             "customer_reference": ~F.col("_known_customer"),
             "product_reference": ~F.col("_known_product"),
             "order_date_valid": ~is_missing("order_date") & feed_date("order_date").isNull(),
             "status_length": F.coalesce(F.length("status") > lengths["orders"]["status"], F.lit(False)),
-            "total_amount_range": money_out_of_range("total_amount")}),
+            "total_amount_range": money_out_of_range("total_amount")}, by),
     ]
     out = parts[0]
     for p in parts[1:]:

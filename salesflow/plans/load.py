@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from salesflow.plans.feeds import (ValidatedFeeds, constraint_audit, dead_letter_sorted, load_counts,
                                    read_feeds, typed_customers, typed_orders, typed_products,
-                                   validate_feeds)
+                                   written_feeds)
 from salesflow.sources.csv_files import write_csv
 
 TABLES = ("customers", "products", "orders")
@@ -46,12 +46,7 @@ def run_validate_load(customer_feed: DataFrame, product_feed: DataFrame, order_f
     failure at any point is repaired by running again. With violations, no table
     is written and ``LoadBlocked`` is raised (or ``loaded`` is False).
     """
-    tagged = validate_feeds(customer_feed, product_feed, order_feed)
-    spark = customer_feed.sparkSession
-    for name, df in (("customers", tagged.customers), ("products", tagged.products), ("orders", tagged.orders)):
-        df.write.mode("overwrite").parquet(f"{out_dir}/validated/{name}")
-    feeds = ValidatedFeeds(*[spark.read.parquet(f"{out_dir}/validated/{name}")
-                             for name in ("customers", "products", "orders")])
+    feeds = written_feeds(customer_feed, product_feed, order_feed, f"{out_dir}/validated")
     write_csv(dead_letter_sorted(feeds), f"{out_dir}/dead_letter")
     audit = [(r.table_name, r.constraint_name, int(r.violations))
              for r in constraint_audit(feeds).collect()]

@@ -1,13 +1,15 @@
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from salesflow.plans import carts, exports, profiles
 from salesflow.sources.tables import read_table
 
 
-def test_cart_export_round_trip(spark, scratch):
-    pages = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), "cart_pages")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_cart_export_round_trip(spark, scratch, folder):
+    pages = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], folder), "cart_pages")
     path = f"{scratch}/orders_new"
     exports.write_cart_export(pages, path, files=3)
     files = [os.path.join(d, f) for d, _, fs in os.walk(path) for f in fs if f.startswith("part-")]
@@ -15,7 +17,6 @@ def test_cart_export_round_trip(spark, scratch):
     assert all(open(f, "rb").read(3) == b"\xef\xbb\xbf" for f in files)  # each file has its header
     back = exports.import_cart_export(spark, path)
     flat = carts.flatten_cart_items(pages.distinct()).drop("item_pos")
-    # Parent fields that are NULL on a cart's first row cannot be told from blanks.
     assert back.count() == flat.count()
     assert back.exceptAll(flat).count() == 0 and flat.exceptAll(back).count() == 0
 
