@@ -6,11 +6,13 @@ schemas of ``salesflow.sources.tables`` and returns the result as a DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from salesflow.plans import carts, catalogue, feeds, ledger, payments, profiles, reports
+from salesflow.plans import accounts, carts, catalogue, exports, feed_runs, feeds, ledger, payments, profiles, reports
 from salesflow.plans.load import loaded_tables
-from salesflow.session import new_work_dir
+from salesflow.session import new_work_dir, written
 from salesflow.sources.tables import read_table
 
 
@@ -98,6 +100,11 @@ def sales_report(spark, base_dir):
     return reports.sales_report(*loaded_tables(tagged))
 
 
+def customer_segments(spark, base_dir):
+    orders, _, _ = _loaded(spark, base_dir)
+    return reports.customer_segments(written(reports.completed_by_customer(orders), new_work_dir(spark, "customer-spend")))
+
+
 # Order ledger.
 
 def order_stage(spark, base_dir):
@@ -116,6 +123,10 @@ def approx_distinct_customers_by_month(spark, base_dir):
     return ledger.approx_distinct_customers_by_month(_t(spark, base_dir, "order_ledger"))
 
 
+def customer_retention(spark, base_dir):
+    return ledger.customer_retention(_t(spark, base_dir, "order_ledger"))
+
+
 # Payments.
 
 def _pay(spark, base_dir):
@@ -206,6 +217,10 @@ def payments_without_order(spark, base_dir):
     return payments.payments_without_order(_pay(spark, base_dir), _t(spark, base_dir, "order_ledger"))
 
 
+def order_payment_reconciliation(spark, base_dir):
+    return payments.order_payment_reconciliation(_pay(spark, base_dir), _t(spark, base_dir, "order_ledger"))
+
+
 def payment_customer_names(spark, base_dir):
     return payments.payment_customer_names(_pay(spark, base_dir), _t(spark, base_dir, "profile_docs"))
 
@@ -249,6 +264,10 @@ def profile_current(spark, base_dir):
     return profiles.profile_current(_t(spark, base_dir, "profile_docs"))
 
 
+def duplicate_accounts(spark, base_dir):
+    return accounts.duplicate_accounts(_t(spark, base_dir, "customer_feed"), _t(spark, base_dir, "profile_docs"))
+
+
 def flatten_cart_items(spark, base_dir):
     return carts.flatten_cart_items(_t(spark, base_dir, "cart_pages"))
 
@@ -303,6 +322,30 @@ def etl_validate_load(spark, base_dir, out_dir=None):
     return counts_frame(validate_load_job(spark, base_dir, out_dir, fail_on_violation=False))
 
 
+def csv_feed_load(spark, base_dir, out_dir=None):
+    """Load the CSV feeds of every run; returns what each run that passed the audit loaded."""
+    return feed_runs.load_runs(_t(spark, base_dir, "csv_exports"), out_dir or new_work_dir(spark, "csv-load"), "sales")
+
+
+def load_history(spark, base_dir, out_dir=None):
+    """Rows read, accepted and rejected per run and table, blocked runs included."""
+    return feed_runs.validate_runs(_t(spark, base_dir, "csv_exports"), out_dir or new_work_dir(spark, "csv-history")).history
+
+
+def profile_csv_import(spark, base_dir, out_dir=None):
+    """The typed new_customers table, from the exported profile files."""
+    return exports.import_profile_files(_t(spark, base_dir, "csv_exports"), out_dir or new_work_dir(spark, "new-customers"))
+
+
+def catalogue_append(spark, base_dir, out_dir=None):
+    """Append each month's catalogue records to the imported products table; returns the table."""
+    pulls = _t(spark, base_dir, "catalogue_pulls")
+    out_dir, table = out_dir or new_work_dir(spark, "imported-products"), None
+    for month in catalogue.fetch_months(pulls):
+        table = catalogue.append_imported_products(pulls, out_dir, month)
+    return table if table is not None else catalogue.append_imported_products(pulls, out_dir, dt.date(1970, 1, 1))
+
+
 def catalogue_quarantine(spark, base_dir):
     """Catalogue pulls set aside (non-200 status or unusable body), with the reason."""
     return catalogue.catalogue_quarantine(_t(spark, base_dir, "catalogue_pulls"))

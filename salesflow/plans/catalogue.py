@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.functions.text import ustrip
 from salesflow.operators.ranking import rank_by
 from salesflow.operators.windows import shift_by
+from salesflow.sinks.appended import AppendedTable
 from salesflow.sinks.versioned import VersionedTable
 from salesflow.sources.catalogue import parse_pulls
 
@@ -38,13 +41,25 @@ def catalogue_ingest(pulls: DataFrame) -> DataFrame:
     return ingest_rows(catalogue_parse(pulls)).drop("fetched_at")
 
 
-def append_imported_products(pulls: DataFrame, path: str) -> None:
-    """Append the ingested records to the imported products table at ``path``.
+def append_imported_products(pulls: DataFrame, path: str, month: dt.date) -> DataFrame:
+    """Append the records fetched in the calendar month (UTC) of ``month`` to the imported
+    products table at ``path``; returns the whole table.
 
-    One write job: Spark's job commit makes the rows appear all together or not at all.
+    The month's rows appear all together or not at all, and running a month again replaces them.
     """
-    (catalogue_ingest(pulls).select("product_id", "title", "price", "category")
-     .write.mode("append").parquet(path))
+    first = dt.datetime(month.year, month.month, 1, tzinfo=dt.timezone.utc)
+    following = (first + dt.timedelta(days=31)).replace(day=1)
+    landed = pulls.where((F.col("fetched_at") >= F.lit(first)) & (F.col("fetched_at") < F.lit(following)))
+    name = f"{first:%Y-%m}"
+    table = AppendedTable(pulls.sparkSession, path)
+    table.append(catalogue_ingest(landed).select(F.lit(name).alias("load_month"), "product_id", "title", "price", "category"), name)
+    return table.read()
+
+
+def fetch_months(pulls: DataFrame) -> list[dt.date]:
+    """The calendar months (UTC) in which responses were fetched, in order."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("fetched_at") / 86400).cast("int"))
+    return [r[0] for r in pulls.select(F.trunc(day, "month").alias("month")).distinct().orderBy("month").collect()]
 
 
 def latest_records(records: DataFrame) -> DataFrame:

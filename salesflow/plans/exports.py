@@ -14,7 +14,8 @@ from salesflow.operators.filldown import fill_down
 from salesflow.operators.windows import slice_bounds, slice_index
 from salesflow.plans.carts import CART_FIELDS, ITEM_FIELDS
 from salesflow.plans.profiles import flatten_profiles
-from salesflow.sources.csv_files import read_text_csv, write_export
+from salesflow.session import written
+from salesflow.sources.csv_files import csv_records, read_text_csv, write_export
 
 CART_ITEM_COLUMNS = (["carts__id"] + [f"carts__products__{f}" for f in ITEM_FIELDS]
                      + [f"carts__{f}" for f in CART_FIELDS if f != "id"] + ["total", "skip", "limit"])
@@ -97,3 +98,10 @@ def import_profile_export(spark: SparkSession, path: str) -> DataFrame:
     """Typed flat profile rows from a profile export; empty fields are NULL."""
     raw = read_text_csv(spark, path, list(PROFILE_TYPES), missing_as_null=False)
     return _typed(_blanks_as_null(raw.drop("_row")), PROFILE_TYPES)
+
+
+def import_profile_files(exports: DataFrame, path: str) -> DataFrame:
+    """Write the typed ``new_customers`` table to ``path`` from the profile files among
+    ``exports`` (one file a row), every record a row, and read it back."""
+    files = exports.where(F.col("dataset") == "profiles").select("content")
+    return written(_typed(csv_records(files, list(PROFILE_TYPES)), PROFILE_TYPES), path)

@@ -184,20 +184,21 @@ def validated_feeds(spark: SparkSession, base_dir: str) -> ValidatedFeeds:
 
 # Typed tables, as the load writes them.
 
-def typed_customers(customers_validated: DataFrame) -> DataFrame:
-    return customers_validated.where(F.col(ACCEPTED)).select("customer_id", "name", "email", "address")
+def typed_customers(customers_validated: DataFrame, *also: str) -> DataFrame:
+    """Accepted customers. This and the next two also keep the columns ``also``."""
+    return customers_validated.where(F.col(ACCEPTED)).select(*also, "customer_id", "name", "email", "address")
 
 
-def typed_products(products_validated: DataFrame) -> DataFrame:
+def typed_products(products_validated: DataFrame, *also: str) -> DataFrame:
     """Accepted products; price rounded half away from zero to cents, NULL when no number."""
     return products_validated.where(F.col(ACCEPTED)).select(
-        "product_id", "name", "category", money("price").alias("price"))
+        *also, "product_id", "name", "category", money("price").alias("price"))
 
 
-def typed_orders(orders_validated: DataFrame) -> DataFrame:
+def typed_orders(orders_validated: DataFrame, *also: str) -> DataFrame:
     """Accepted orders: quantity truncated toward zero, strict dates, status as sent."""
     return orders_validated.where(F.col(ACCEPTED)).select(
-        "order_id", "customer_id", "product_id",
+        *also, "order_id", "customer_id", "product_id",
         truncated_int("quantity").alias("quantity"),
         feed_date("order_date").alias("order_date"),
         "status",
@@ -221,13 +222,13 @@ def order_validation(feeds: ValidatedFeeds) -> DataFrame:
     return feeds.orders.select("line_no", "order_id", ACCEPTED, REASON)
 
 
-def dead_letter_shape(validated: DataFrame, table: str) -> DataFrame:
-    """Rejected rows of one validated feed in the dead-letter columns, values as text."""
+def dead_letter_shape(validated: DataFrame, table: str, *also: str) -> DataFrame:
+    """Rejected rows of one validated feed in the dead-letter columns, values as text, then ``also``."""
     cols = [F.lit(table).alias("source_table"), F.col(REASON)]
     for c in DEAD_LETTER_COLUMNS[2:]:
         cols.append(F.col(c).cast("string").alias(c) if c in validated.columns
                     else F.lit(None).cast("string").alias(c))
-    return validated.where(~F.col(ACCEPTED)).select(*cols, "line_no")
+    return validated.where(~F.col(ACCEPTED)).select(*cols, *also)
 
 
 def _dead_letter_rows(feeds: ValidatedFeeds) -> DataFrame:
@@ -237,7 +238,7 @@ def _dead_letter_rows(feeds: ValidatedFeeds) -> DataFrame:
     out = None
     for t_no, (df, table, reasons) in enumerate(sources, start=1):
         rule_no = F.array_position(F.array(*[F.lit(r) for r in reasons]), F.col(REASON))
-        part = dead_letter_shape(df, table).select("*", F.lit(t_no).alias("_t"), rule_no.alias("_r"))
+        part = dead_letter_shape(df, table, "line_no").select("*", F.lit(t_no).alias("_t"), rule_no.alias("_r"))
         out = part if out is None else out.unionByName(part)
     return out
 

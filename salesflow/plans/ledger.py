@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesflow.functions.dates import month_key
@@ -37,3 +37,16 @@ def approx_distinct_customers_by_month(ledger: DataFrame, rsd: float = 0.01) ->
     """Estimated distinct ordering customers per order month (HyperLogLog++, ``rsd`` error)."""
     return (ledger.groupBy(month_key("order_date").alias("month"))
             .agg(F.approx_count_distinct("customer_id", rsd).cast("long").alias("customers")))
+
+
+def customer_retention(ledger: DataFrame) -> DataFrame:
+    """Per month of first orders and months since: how many of those customers ordered, and their share."""
+    orders = (ledger.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+              .select("customer_id", (F.year("order_date") * 12 + F.month("order_date") - 1).alias("_m")).distinct())
+    # At most one row per customer and month, so no customer is large here.
+    first = F.min("_m").over(Window.partitionBy("customer_id"))
+    active = (orders.withColumn("_first", first).groupBy("_first", (F.col("_m") - F.col("_first")).alias("months_since"))
+              .agg(F.count("*").alias("customers")))
+    cohort = F.max(F.when(F.col("months_since") == 0, F.col("customers"))).over(Window.partitionBy("_first"))
+    month = F.format_string("%04d-%02d", F.floor(F.col("_first") / 12), F.col("_first") % 12 + 1)
+    return active.select(month.alias("cohort_month"), "months_since", "customers", (F.col("customers") / cohort).alias("share"))

@@ -310,3 +310,21 @@ def customer_profile_spend(payments: DataFrame, ledger: DataFrame, docs: DataFra
 
 def _sum_money_when(cond, c: str) -> F.Column:
     return F.sum(F.when(cond, F.col(c))).cast("decimal(20,2)")
+
+
+def order_payment_reconciliation(payments: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Every ledger order with its distinct payments and the first finding that applies:
+    cancelled but paid, shipped but unpaid, paid by another customer, or ok."""
+    records = distinct_records(payments, ["payment_id", "order_id", "customer_id", "amount", "status"])
+    done = F.col("status") == COMPLETED
+    per_payer = (records.where(F.col("order_id").isNotNull()).groupBy("order_id", F.col("customer_id").alias("_payer"))
+                 .agg(F.count("*").alias("_n"), F.count_if(done).alias("_done"), F.sum(F.when(done, F.col("amount"))).alias("_paid")))
+    other = F.col("_payer").isNotNull() & ~F.col("_payer").eqNullSafe(F.col("customer_id"))
+    orders = (ledger.select("order_id", "customer_id", "status").join(per_payer, "order_id", "left")
+              .groupBy("order_id", "customer_id", "status")
+              .agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("payments"), _sum_money("_paid").alias("paid_amount"),
+                   F.count_if(other).alias("other_payers"), F.coalesce(F.sum("_done"), F.lit(0)).alias("_done")))
+    finding = (F.when((F.col("status") == "cancelled") & (F.col("_done") > 0), "cancelled but paid")
+               .when(F.col("status").isin("shipped", "delivered") & (F.col("_done") == 0), "shipped but unpaid")
+               .when(F.col("other_payers") > 0, "other payer").otherwise("ok"))
+    return orders.withColumn("finding", finding).drop("_done")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from salesflow.functions.dates import month_key
 from salesflow.functions.numbers import percent_change
+from salesflow.operators.ranking import rank_by
 
 COMPLETED = "completed"
 
@@ -69,6 +70,30 @@ def month_over_month_revenue(orders: DataFrame) -> DataFrame:
             .orderBy(F.col("month").asc_nulls_last()))
 
 
+def completed_by_customer(orders: DataFrame) -> DataFrame:
+    """Last date, number and total of each customer's dated completed orders."""
+    return (_completed(orders).where(F.col("order_date").isNotNull()).groupBy("customer_id")
+            .agg(F.max("order_date").alias("last_date"), F.count("*").alias("frequency"),
+                 F.coalesce(F.sum("total_amount"), F.lit(0)).cast("decimal(20,2)").alias("monetary")))
+
+
+def customer_segments(spend: DataFrame) -> DataFrame:
+    """Scores from 1 (worst) to 5 for recency, frequency and value, from ``completed_by_customer``.
+
+    A score is the fifth of all customers that lies below the customer; equal values share it.
+    ``spend`` is read several times, so pass a written table.
+    """
+    customers, latest = spend.agg(F.count("*"), F.max("last_date")).first()
+    out = spend.withColumn("recency_days", F.date_diff(F.lit(latest), "last_date"))
+    for measure, value, descending in (("recency", "recency_days", True), ("frequency", "frequency", False),
+                                       ("monetary", "monetary", False)):
+        worse = F.col("_rank").cast("bigint") - 1
+        out = rank_by(out, value, "_rank", descending=descending).withColumn(
+            f"{measure}_score", (F.floor(worse * 5 / F.lit(max(customers, 1))) + 1).cast("int")).drop("_rank")
+    return out.select("customer_id", "recency_days", "frequency", "monetary",
+                      "recency_score", "frequency_score", "monetary_score")
+
+
 def csv_field(c: Column) -> Column:
     """A value as a CSV field: NULL is empty; text with a comma, quote, CR or LF is quoted."""
     s = c.cast("string")

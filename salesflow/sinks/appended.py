@@ -1,0 +1,40 @@
+"""A table that grows by named runs, each of which adds all its rows or none.
+
+Layout under ``path``: ``rows/<folder>/`` holds what one attempt wrote, and ``_runs/`` lists
+the published attempts. Rows count only after their run is published, which is one small
+file. Running a run again publishes a new folder in place of the old one.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+
+class AppendedTable:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _published(self) -> list:
+        """The current folder of every run."""
+        try:
+            runs = self.spark.read.schema("run string, no long, folder string").parquet(f"{self.path}/_runs")
+        except AnalysisException:
+            return []
+        return runs.groupBy("run").agg(F.max("no").alias("no"), F.max_by("folder", "no").alias("folder")).collect()
+
+    def append(self, rows: DataFrame, run: str) -> None:
+        folder = uuid.uuid4().hex
+        rows.write.parquet(f"{self.path}/rows/{folder}")
+        no = max((r.no for r in self._published()), default=0) + 1
+        (self.spark.createDataFrame([(run, no, folder)], "run string, no long, folder string").coalesce(1)
+         .write.mode("append").parquet(f"{self.path}/_runs"))
+
+    def read(self) -> DataFrame | None:
+        """The rows of all published runs; None before the first."""
+        folders = [f"{self.path}/rows/{r.folder}" for r in self._published()]
+        return self.spark.read.parquet(*folders) if folders else None

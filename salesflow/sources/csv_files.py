@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesflow.functions.text import MISSING_TOKENS
+from salesflow.functions.numbers import NUMBER_PATTERN
+from salesflow.functions.text import MISSING_TOKENS, ustrip
 
 BOM = "\ufeff"
 
@@ -116,14 +117,36 @@ def read_feed_csv(spark: SparkSession, path: str, feed: str) -> DataFrame:
     them. Keys written as numbers ('206' or '206.0') become BIGINT, truncated toward
     zero; keys that are no number are NULL.
     """
-    from salesflow.functions.numbers import NUMBER_PATTERN
-    from salesflow.functions.text import ustrip
     raw = read_text_csv(spark, path, FEED_COLUMNS[feed], missing_as_null=True)
-    cols = [F.col("_row").alias("line_no")]
+    return raw.select(F.col("_row").alias("line_no"), *feed_columns(feed))
+
+
+def feed_columns(feed: str) -> list[Column]:
+    """The columns of a raw feed from their text: missing-value tokens are NULL, keys BIGINT."""
+    cols = []
     for c in FEED_COLUMNS[feed]:
+        text = F.when(~F.col(c).isin(MISSING_TOKENS), F.col(c))
         if c in FEED_KEYS[feed]:
-            s = ustrip(F.col(c))
-            cols.append(F.when(s.rlike(NUMBER_PATTERN), s.try_cast("decimal(38,6)")).try_cast("bigint").alias(c))
-        else:
-            cols.append(F.col(c))
-    return raw.select(*cols)
+            s = ustrip(text)
+            text = F.when(s.rlike(NUMBER_PATTERN), s.try_cast("decimal(38,6)")).try_cast("bigint")
+        cols.append(text.alias(c))
+    return cols
+
+
+# One CSV record: quoted fields, which may hold line breaks and doubled quotes, and other text.
+CSV_RECORD = r'(?:"[^"]*+"|[^"\r\n]++)++'
+
+
+def csv_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The records of headed CSV files whose text is the column ``content``, one file a row.
+
+    Returns the other columns of ``files``, ``record_no`` (from 1 in each file) and
+    ``columns`` as text, exactly as written; an empty field is NULL.
+    """
+    schema = ", ".join(f"`{c}` string" for c in columns)
+    others = [c for c in files.columns if c != "content"]
+    records = files.select(*others, F.posexplode(F.regexp_extract_all("content", F.lit(CSV_RECORD), F.lit(0)))
+                           .alias("record_no", "_record")).where(F.col("record_no") > 0)
+    fields = F.from_csv("_record", schema, {"escape": '"', "multiLine": "true"})
+    return (records.withColumn("_fields", fields)
+            .select(*others, "record_no", *[F.nullif(F.col(f"_fields.{c}"), F.lit("")).alias(c) for c in columns]))

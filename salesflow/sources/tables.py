@@ -33,6 +33,8 @@ SCHEMAS = {
     "profile_docs": PROFILE_SCHEMA,
     "cart_pages": CART_PAGE_SCHEMA,
     "catalogue_pulls": "pull_id bigint, fetched_at timestamp, endpoint string, http_status int, body string",
+    # CSV files as exported, one row per file.
+    "csv_exports": "file_id bigint, run_id bigint, dataset string, exported_at timestamp, content string",
 }
 
 

@@ -66,7 +66,7 @@ def start_order_validation_stream(spark: SparkSession, source_dir: str, customer
         path = f"batch={batch_id}"
         validated.select(*OUTCOME_COLUMNS).write.mode("overwrite").parquet(f"{work_dir}/outcomes/{path}")
         typed_orders(validated).write.mode("overwrite").parquet(f"{work_dir}/orders/{path}")
-        dead_letter_shape(validated, "orders").drop("line_no") \
+        dead_letter_shape(validated, "orders") \
             .write.mode("overwrite").parquet(f"{work_dir}/dead_letter/{path}")
         (batch.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.min("line_no").alias("line_no"))
          .write.mode("overwrite").parquet(f"{work_dir}/first_lines/{path}"))

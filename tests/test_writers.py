@@ -3,23 +3,29 @@
 import datetime as dt
 
 from salesflow.plans import catalogue, profiles
+from salesflow.sinks.appended import AppendedTable
 from salesflow.sinks.versioned import VersionedTable
 
 PULLS = "pull_id bigint, fetched_at timestamp, endpoint string, http_status int, body string"
 
 
-def test_append_imported_products_adds_every_fetch(spark, scratch):
+def test_append_imported_products_adds_every_fetch_of_a_month_once(spark, scratch):
     # Made-up catalogue responses.
     pulls = spark.createDataFrame([
         (1, dt.datetime(2025, 1, 1), "/products", 200, '[{"id": 1, "title": " A ", "price": 2.5, "category": "x"}]'),
-        (2, dt.datetime(2025, 1, 2), "/products", 200, '[{"id": 1, "title": "A", "price": 3.0, "category": "x"}]'),
+        (2, dt.datetime(2025, 1, 31), "/products", 200, '[{"id": 1, "title": "A", "price": 2.5, "category": "x"}]'),
+        (3, dt.datetime(2025, 2, 1), "/products", 200, '[{"id": 1, "title": "A", "price": 3.0, "category": "x"}]'),
     ], PULLS)
     path = f"{scratch}/new_products"
-    catalogue.append_imported_products(pulls, path)
-    catalogue.append_imported_products(pulls, path)
-    rows = spark.read.parquet(path)
-    assert rows.columns == ["product_id", "title", "price", "category"]
-    assert rows.count() == 4 and {r.title for r in rows.collect()} == {"A"}
+    assert catalogue.fetch_months(pulls) == [dt.date(2025, 1, 1), dt.date(2025, 2, 1)]
+    for month in (1, 2, 1):
+        rows = catalogue.append_imported_products(pulls, path, dt.date(2025, month, 1))
+    assert rows.columns == ["load_month", "product_id", "title", "price", "category"]
+    assert sorted((r.load_month, r.title, r.price) for r in rows.collect()) == [
+        ("2025-01", "A", 2.5), ("2025-01", "A", 2.5), ("2025-02", "A", 3.0)]
+    # An attempt that stops before it is published leaves no rows behind.
+    rows.write.parquet(f"{path}/rows/stopped")
+    assert AppendedTable(spark, path).read().count() == 3
 
 
 def test_profile_upsert_keeps_the_higher_revision(spark, scratch):
