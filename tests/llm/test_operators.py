@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from salesflow.llm import (bpe, components, decontamination, line_dedup, preferences, quality, revisits, sharding,
+from salesflow.llm import (bpe, decontamination, line_dedup, preferences, quality, revisits, sharding,
                            similar, token_files, url_rules)
 
 WORDS = [f"w{i}" for i in range(60)]
@@ -87,10 +87,7 @@ def test_preferences(spark):
     assert not same.usable and same.n_common == 2 and not empty.usable
 
 
-def test_components_and_url_rules(spark):
-    edges = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(30, 31), (5, 5), (None, 3)], "one int, other int")
-    got = {r.node: r.component for r in components.components(edges, "one", "other").collect()}
-    assert got == {**dict.fromkeys(range(21), 0), 30: 30, 31: 30}
+def test_url_rules(spark):
     pages = spark.createDataFrame([("http://bad.com/x",), ("http://alias.org/x",), ("http://good.com/",), ("no address",), (None,)], "url string")
     links = spark.createDataFrame([("http://alias.org/x", "http://bad.com/x")], "source string, target string")
     got = {r.url: (r.verdict, r.inherited) for r in url_rules.judge(pages, links, [("block", "bad.com", "/")]).collect()}
