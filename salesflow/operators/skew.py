@@ -18,7 +18,8 @@ from salesflow.session import conf_int
 MIN_ROWS_KEY = "salesflow.skew.minRows"
 MAX_KEYS_KEY = "salesflow.skew.maxKeys"
 DEFAULT_MIN_ROWS = 1_000_000
-DEFAULT_MAX_KEYS = 64
+# A key that is not among the 10,000 largest holds less than a 10,000th of the rows, which one task can take.
+DEFAULT_MAX_KEYS = 10_000
 
 
 def skew_settings(spark: SparkSession) -> tuple[int, int]:
@@ -163,7 +164,7 @@ def lookup_join_checked(left: DataFrame, right: DataFrame, key: str, how: str =
     hot keys measured on ``hot_source`` (default ``left``).
     """
     limit = conf_int(left.sparkSession, BROADCAST_ROWS_KEY, DEFAULT_BROADCAST_ROWS)
-    if right.limit(limit + 1).count() <= limit:
+    if right.count() <= limit:
         joined = left.join(F.broadcast(right), key, how)
         return _order_like(joined, left, right, key, how)
     return lookup_join_auto(left, right, key, how, hot_source)
