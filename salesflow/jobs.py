@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from salesflow.plans import accounts, carts, catalogue, exports, feed_runs, feeds, ledger, payments, profiles, reports
-from salesflow.plans.load import loaded_tables
+from salesflow.plans.load import LoadBlocked, counts_frame, loaded_tables, validate_load_job
 from salesflow.session import new_work_dir, written
 from salesflow.sources.tables import read_table
 
@@ -315,11 +315,13 @@ def etl_validate_load(spark, base_dir, out_dir=None):
     """Run the validate-and-load job; returns its row counts.
 
     When the audit blocks the load, no table is written and the counts are still
-    returned (the blocked state is in the job's ``LoadResult``).
+    returned.
     """
-    from salesflow.plans.load import counts_frame, validate_load_job
-    out_dir = out_dir or new_work_dir(spark, "validate-load")
-    return counts_frame(validate_load_job(spark, base_dir, out_dir, fail_on_violation=False))
+    try:
+        result = validate_load_job(spark, base_dir, out_dir or new_work_dir(spark, "validate-load"))
+    except LoadBlocked as blocked:
+        result = blocked
+    return counts_frame(result)
 
 
 def csv_feed_load(spark, base_dir, out_dir=None):

@@ -64,7 +64,7 @@ def run_validate_load(customer_feed: DataFrame, product_feed: DataFrame, order_f
 
 
 def validate_load_job(spark: SparkSession, base_dir: str, out_dir: str,
-                      fail_on_violation: bool = False) -> LoadResult:
+                      fail_on_violation: bool = True) -> LoadResult:
     return run_validate_load(*read_feeds(spark, base_dir), out_dir=out_dir,
                              fail_on_violation=fail_on_violation)
 
@@ -74,6 +74,6 @@ def loaded_tables(feeds: ValidatedFeeds) -> tuple[DataFrame, DataFrame, DataFram
     return typed_orders(feeds.orders), typed_products(feeds.products), typed_customers(feeds.customers)
 
 
-def counts_frame(result: LoadResult) -> DataFrame:
+def counts_frame(result: LoadResult | LoadBlocked) -> DataFrame:
     return result.counts.select("source_table", F.col("rows_read").cast("long"),
                                 F.col("rows_loaded").cast("long"), F.col("rows_rejected").cast("long"))
