@@ -88,8 +88,8 @@ def validate_orders(feed: DataFrame, customer_ids: DataFrame, product_ids: DataF
         hot_products = hot["product_id"] if hot_products is None else hot_products
     if small_parents:
         # Both parent key sets are below the proven bound: join them as broadcast hash
-        # tables where the feed lies. No shuffle of the feed, and a hot customer costs
-        # nothing, since every task probes its own rows.
+        # tables where the feed lies, so a hot customer costs nothing. A large feed is
+        # shuffled once, by line number, to find repeated order ids.
         d = mark_later_copies(feed, "order_id", "line_no", "_dup", prior=prior_first_lines)
         d = mark_known(d, "customer_id", customer_ids, "_known_customer", broadcast=True)
         d = mark_known(d, "product_id", product_ids, "_known_product", broadcast=True)
