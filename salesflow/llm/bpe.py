@@ -13,6 +13,7 @@ from __future__ import annotations
 import functools
 import json
 import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -168,6 +169,8 @@ class ColumnEncoder:
 
     def __init__(self, special: dict[bytes, int], encode_pieces) -> None:
         self._special = {text.decode(): token for text, token in special.items()}
+        longest_first = map(re.escape, sorted(self._special, key=len, reverse=True))
+        self._any_special = re.compile(f"({'|'.join(longest_first)})") if self._special else None
         self._encode_pieces = encode_pieces
         self._splitter = Splitter()
         self._up = self._down = np.zeros(0, np.uint64)
@@ -214,11 +217,9 @@ class ColumnEncoder:
 
     def _at_specials(self, text: str) -> list[tuple[str, int]]:
         """The text cut at special tokens, each part with its token or -1."""
-        found = [(text.find(s), -len(s), s) for s in self._special if s in text]
-        if not found:
+        if self._any_special is None:
             return [(text, -1)]
-        at, _, special = min(found)
-        return [(text[:at], -1), (special, self._special[special]), *self._at_specials(text[at + len(special):])]
+        return [(part, self._special[part] if k % 2 else -1) for k, part in enumerate(self._any_special.split(text))]
 
     def _look_up(self, joined: str, points: np.ndarray, start: np.ndarray, end: np.ndarray):
         """Where the kept ids of each piece begin, and how many they are."""

@@ -70,19 +70,21 @@ _STRETCH = pa.struct([("first", pa.int32()), ("length", pa.int32()), ("hash", pa
 _STRETCHES = "array<struct<first: int, length: int, hash: bigint, fingerprint: bigint>>"
 
 
-def _all_stretches(column: pa.Array, spans: list[int], whole: bool) -> pa.Array:
-    """Every stretch of each text. With `whole`, a text shorter than the longest span has one
-    stretch, itself, and other texts have those of the longest span."""
+def _all_stretches(column: pa.Array, spans: list[int], wanted: pa.Array | None = None) -> pa.Array:
+    """The stretches of each text that have a wanted fingerprint, given lists of these for each
+    text; a few more come along. Without such lists, a text shorter than the longest span has
+    one stretch, itself, and other texts have those of the longest span."""
     parts = []
     for piece in textscan.pieces(column):
         words, hashes = _words(piece)
         counts, text = words.counts(), words.text()
         values, owner = [], []
+        marks = None if wanted is None else wanted.slice(piece.first, len(piece)).flatten().to_numpy()
         for span in spans:
             starts, least = _stretches(words, hashes, span)
             keys = textscan.mixed(textscan.run_hashes(hashes, span)[starts] + np.uint64(span))
             own = text[starts]
-            some = np.minimum(counts[own], spans[-1]) == span if whole else np.ones(len(starts), bool)
+            some = np.minimum(counts[own], spans[-1]) == span if marks is None else np.isin(least.view(np.int64), marks)
             fields = [(starts - words.at[own])[some], np.full(some.sum(), span), keys[some].view(np.int64),
                       least[some].view(np.int64)]
             values.append(pa.StructArray.from_arrays(
@@ -104,14 +106,15 @@ def find_passages(docs: DataFrame, items: DataFrame, span: int = 10, key: str =
 
     NULL and empty texts have no words and no hits, and items without words occur nowhere.
     Repeated documents each get their row; those that repeat only the key are told apart by
-    their text. Items without an id are left out. Other columns are not returned."""
+    their text. Passages of items without an id count as hits, but give no id. Other columns
+    are not returned."""
     limit_batches(docs.sparkSession)
+
     @F.arrow_udf(_STRETCHES)
     def of_item(column: pa.Array) -> pa.Array:
-        return _all_stretches(column, list(range(1, span + 1)), whole=True)
+        return _all_stretches(column, list(range(1, span + 1)))
 
-    sought = kept(items.where(F.col(item).isNotNull())
-                  .select(F.col(item).cast("string").alias("item"), F.explode(of_item(F.col(text))).alias("s"))
+    sought = kept(items.select(F.col(item).cast("string").alias("item"), F.explode(of_item(F.col(text))).alias("s"))
                   .select("item", "s.length", "s.hash", "s.fingerprint").distinct(), "passages")
     # At most `span` numbers: the lengths of stretches that items have.
     spans = sorted(r["length"] for r in sought.select("length").distinct().collect()) or [span]
@@ -121,8 +124,8 @@ def find_passages(docs: DataFrame, items: DataFrame, span: int = 10, key: str =
         return _fingerprints(column, spans)
 
     @F.arrow_udf(_STRETCHES)
-    def stretches(column: pa.Array) -> pa.Array:
-        return _all_stretches(column, spans, whole=False)
+    def stretches(column: pa.Array, hits: pa.Array) -> pa.Array:
+        return _all_stretches(column, spans, hits)
 
     docs = docs.select(F.col(key).alias("_key"), F.xxhash64(text).alias("_version"), F.col(text).alias("_text"))
     marks = kept(sought.select("fingerprint").distinct(), "fingerprints")
@@ -132,9 +135,7 @@ def find_passages(docs: DataFrame, items: DataFrame, span: int = 10, key: str =
     hit = kept(hit, "hits")
     same = [F.col("d._key").eqNullSafe(F.col("h._key")), F.col("d._version") == F.col("h._version")]
     again = docs.alias("d").join(hit.alias("h"), same)
-    around = (again.select("d._key", "d._version", "_hits", stretches("_text").alias("s"))
-              .select("_key", "_version", F.explode(
-                  F.filter("s", lambda s: F.array_contains("_hits", s["fingerprint"]))).alias("s"))
+    around = (again.select("d._key", "d._version", F.explode(stretches("_text", "_hits")).alias("s"))
               .select("_key", "_version", "s.first", "s.length", "s.hash").distinct())
     found = around.join(sought.select("item", "length", "hash").distinct(), ["length", "hash"])
     passages = found.groupBy("_key", "_version").agg(

@@ -11,14 +11,17 @@ from pyspark.sql import functions as F
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
 
-def _said(turn: Column) -> Column:
-    """A turn's text. Markers within it are broken up, so that no text can begin or end a turn."""
-    text = F.coalesce(turn["text"], F.lit(""))
+def _plain(text: Column) -> Column:
+    """Breaks up markers within a text, so that it can't begin or end a turn."""
     return F.regexp_replace(text, r"<\|(im_start|im_end)\|>", "<| $1 |>")
 
 
+def _said(turn: Column) -> Column:
+    return _plain(F.coalesce(turn["text"], F.lit("")))
+
+
 def _header(turn: Column) -> Column:
-    return F.concat(F.lit(TURN_START), F.coalesce(turn["role"], F.lit("unknown")), F.lit("\n"))
+    return F.concat(F.lit(TURN_START), _plain(F.coalesce(turn["role"], F.lit("unknown"))), F.lit("\n"))
 
 
 def _rendered(turns: Column) -> Column:

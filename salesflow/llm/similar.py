@@ -257,8 +257,8 @@ def link_similar(docs: DataFrame, similarity: Fraction = Fraction(4, 5), length:
 
     Words are what stands between ASCII white space, with A-Z as a-z. A text of fewer than
     `length` words is one shingle. NULL and empty texts have no shingles and no links. Keys are
-    integers; a repeated key gives a row each time, and a document without a key has the
-    component of its links or NULL. Other columns are not returned."""
+    integers; a repeated key gives a row each time, with the links of all its texts, and a document
+    without a key has the component of documents with an equal set, or NULL. Other columns are not returned."""
     limit_batches(docs.sparkSession)
     up, down = similarity.numerator, similarity.denominator
     docs = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"))
@@ -266,15 +266,16 @@ def link_similar(docs: DataFrame, similarity: Fraction = Fraction(4, 5), length:
                   .select("_key", "_version", "s.*"), "signatures")
     total = signed.agg(F.sum("n")).first()[0] or 0
     buckets, parts = int(total // _BUCKET) + 1, signed.count() // _PART + 1
-    members = signed.where("n > 0").groupBy("a", "b", "n").agg(F.min(F.struct("_key", "_version")).alias("m"))
-    members = members.select("a", "b", "n", "m.*").where("_key is not null")
+    members = signed.where("n > 0").groupBy("a", "b", "n").agg(
+        F.min(F.when(F.col("_key").isNotNull(), F.struct("_key", "_version"))).alias("m"))
+    members = members.where("m is not null").select("a", "b", "n", "m.*")
     shared = (docs.select("_text").mapInArrow(_pack(length, buckets), _PACKED).groupBy("bucket")
               .applyInArrow(_count(parts), "part int, owners binary, counts binary").groupBy("part")
               .applyInArrow(_total, "a bigint, shared bigint"))
     some = kept(members.join(shared, "a").where(F.col("shared") * down >= F.col("n") * up)
                 .select("_key", "_version", "n"), "members")
-    texts = docs.withColumn("_version", F.xxhash64("_text")).join(broadcast_if_small(some), ["_key", "_version"]).dropDuplicates(["_key"])
-    sets = kept(texts.select(F.col("_key").alias("member"), "n", _sets(length)("_text").alias("shingles")), "shingles")
+    texts = docs.withColumn("_version", F.xxhash64("_text")).join(broadcast_if_small(some), ["_key", "_version"]).dropDuplicates(["_key", "_version"])
+    sets = kept(texts.select(F.col("_key").alias("member"), F.col("_version").alias("version"), "n", _sets(length)("_text").alias("shingles")), "shingles")
     links = _links(sets, similarity)
     found = kept(components(links, "one", "other"), "components")
     least = members.join(found, members["_key"] == found["node"], "left").select(
@@ -284,26 +285,26 @@ def link_similar(docs: DataFrame, similarity: Fraction = Fraction(4, 5), length:
 
 
 def _links(sets: DataFrame, similarity: Fraction) -> DataFrame:
-    each = sets.select("member", "n", F.explode("shingles").alias("shingle"))
+    each = sets.select("member", "version", "n", F.explode("shingles").alias("shingle"))
     common = each.groupBy("shingle").agg(F.count("*").alias("df")).where("df > 1")
     up, down = similarity.numerator, similarity.denominator
     # A similar set may lack n - ceil(n * similarity) of the shingles, so it has one of these.
     length = F.col("n") - F.floor((F.col("n") * up + (down - 1)) / down) + 1
-    ranked = (each.join(common, "shingle", "left").groupBy("member", "n")
+    ranked = (each.join(common, "shingle", "left").groupBy("member", "version", "n")
               .agg(F.sort_array(F.collect_list(F.struct(F.coalesce("df", F.lit(1)).alias("df"), "shingle"))).alias("s")))
-    prefixes = (ranked.select("member", "n", F.filter(F.slice("s", F.lit(1), length.cast("int")), lambda x: x["df"] > 1)["shingle"].alias("prefix"))
+    prefixes = (ranked.select("member", "version", "n", F.filter(F.slice("s", F.lit(1), length.cast("int")), lambda x: x["df"] > 1)["shingle"].alias("prefix"))
                 .where(F.size("prefix") > 0))
     prefixes = kept(prefixes.withColumn("group", F.xxhash64("n", "prefix")), "prefixes")
     meet = prefixes.groupBy("group").agg(F.first("prefix").alias("prefix")).select("group", F.explode("prefix").alias("shingle"))
     least = meet.groupBy("shingle").agg(F.min("group").alias("least"))
     clusters = components(meet.join(least, "shingle").select("group", "least"), "group", "least")
     placed = prefixes.join(clusters, prefixes["group"] == clusters["node"], "left").select(
-        "member", "n", "group", "prefix", F.coalesce("component", "group").alias("cluster"))
+        "member", "version", "n", "group", "prefix", F.coalesce("component", "group").alias("cluster"))
     sizes = placed.groupBy("cluster").agg(F.count("*").alias("size")).where("size > 1")
     placed = placed.join(sizes, "cluster").withColumn("blocks", F.ceil(F.col("size") / _TILE).cast("int"))
     placed = placed.withColumn("block", F.pmod(F.xxhash64("member"), "blocks").cast("int"))
-    tiles = (placed.join(sets.select("member", "shingles"), "member")
+    tiles = (placed.join(sets.select("member", "version", "shingles"), ["member", "version"])
              .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .withColumns({"low": F.least("block", "with"), "high": F.greatest("block", "with")})
-             .drop("with", "blocks", "size"))
+             .drop("version", "with", "blocks", "size"))
     return tiles.groupBy("cluster", "low", "high").applyInArrow(_compare(similarity), "one bigint, other bigint")

@@ -31,7 +31,7 @@ def path(url: Column) -> Column:
 def canonical(url: Column) -> Column:
     """The address that a site's redirects lead to: https, no `www.` or `m.`, no fragment or
     tracking parameters, no `.html` or slash at the end. NULL without a host."""
-    query = F.regexp_extract(url, r"\?([^#]*)", 1)
+    query = F.regexp_extract(url, r"^[^?#]*\?([^#]*)", 1)
     query = F.array_join(F.array_sort(F.filter(F.split(query, "&"), lambda p: (p != "") & ~p.rlike(f"^{TRACKING}$"))), "&")
     return F.when(host(url) != "", F.concat(
         F.lit("https://"), F.regexp_replace(host(url), r"^(?:www|m)\.", ""), F.regexp_replace(path(url), r"(?:\.html|/)$", ""),

@@ -38,9 +38,9 @@ def test_similar(docs):
 
 
 def test_passages(spark, docs):
-    items = spark.createDataFrame([(1, " ".join(WORDS[5:17]).upper()), (2, "Two words!"), (3, None), (None, LONG)], "item_id int, text string")
+    items = spark.createDataFrame([(1, " ".join(WORDS[5:17]).upper()), (2, "Two words!"), (3, None), (None, " ".join(WORDS[30:41]))], "item_id int, text string")
     got = {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in decontamination.find_passages(docs, items).collect()}
-    assert got[1] == (60, 12, ["1"]) and got[6] == got[7] == (2, 2, ["2"]) and got[8] == (60, 0, []) and got[4] == (0, 0, [])
+    assert got[1] == (60, 12 + 11, ["1"]) and got[6] == got[7] == (2, 2, ["2"]) and got[8] == (60, 0, []) and got[4] == (0, 0, [])
     assert decontamination.find_passages(docs, items.limit(0)).where("n_hit > 0").count() == 0
 
 
