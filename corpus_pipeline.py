@@ -25,10 +25,17 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The first document of each group that is linked by a similarity of 0.8 or more."""
-    linked = similar.link_similar(docs, Fraction(4, 5), 5)
-    others = kept(linked.where("component_id != doc_id").select("doc_id"), "similar")
-    return docs.join(broadcast_if_small(others), "doc_id", "left_anti").select(*docs.columns)
+    """The first document of each group that is linked by a similarity of 0.8 or more. Of rows equal
+    in key and text one stays; rows without a key all stay, as nothing tells them apart."""
+    linked = kept(similar.link_similar(docs, Fraction(4, 5), 5), "linked")
+    others = kept(linked.where("component_id != doc_id").select("doc_id").distinct(), "similar")
+    docs = docs.join(broadcast_if_small(others), "doc_id", "left_anti").select(*docs.columns)
+    repeated = kept(linked.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
+    if repeated.isEmpty():
+        return docs
+    repeated = broadcast_if_small(repeated)
+    once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(repeated, "doc_id", "left_anti").unionByName(once).select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
