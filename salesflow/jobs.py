@@ -284,6 +284,10 @@ def top_cart_products(spark, base_dir):
     return carts.top_cart_products(_t(spark, base_dir, "cart_pages"))
 
 
+def product_recommendations(spark, base_dir):
+    return carts.product_recommendations(_t(spark, base_dir, "cart_pages"))
+
+
 def catalogue_parse(spark, base_dir):
     return catalogue.catalogue_parse(_t(spark, base_dir, "catalogue_pulls"))
 

@@ -1,10 +1,9 @@
 """Ordered window functions that stay parallel when one partition key is hot.
 
 Spark evaluates a window partition in a single task. For keys with few rows that is
-the best plan and is used as is. Rows of hot keys are cut into slices by ranges of
-the leading ordering column (range bounds from one approximate-quantile pass). Each
-(key, slice) is windowed on its own, and per-slice summaries, at most
-``max_keys * slices`` rows, carry totals and neighbours across slice borders.
+the best plan and is used as is. Rows of hot keys are sorted by key and the whole order
+and cut into slices of like size. Each (key, slice) is windowed on its own, and
+per-slice summaries carry totals and neighbours across slice borders.
 """
 
 from __future__ import annotations
@@ -15,10 +14,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesflow.operators.skew import frequent_keys, key_in
-from salesflow.session import conf_int
+from salesflow.operators.skew import frequent_keys, key_in, skew_settings
+from salesflow.session import conf_int, new_work_dir, written
 
 SLICES_KEY = "salesflow.window.slices"
+#: Slices at least.
 DEFAULT_SLICES = 64
 
 _SLICE = "_slice"
@@ -64,10 +64,6 @@ def _split_hot(df: DataFrame, key: str, hot_keys: Sequence | None):
     return df.where(~cond), df.where(cond), hot
 
 
-def _slices(df: DataFrame, slices: int | None) -> int:
-    return conf_int(df.sparkSession, SLICES_KEY, DEFAULT_SLICES) if slices is None else slices
-
-
 def running_sum(df: DataFrame, value: str, key: str, order: str, out: str,
                 result_type: str | None = None, hot_keys: Sequence | None = None,
                 slices: int | None = None) -> DataFrame:
@@ -83,51 +79,44 @@ def running_sum(df: DataFrame, value: str, key: str, order: str, out: str,
          .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     parts = [cold.withColumn(out, F.sum(value).over(w))]
     if hot is not None:
-        bounds = slice_bounds(hot, order, _slices(hot, slices))
-        hs = hot.withColumn(_SLICE, slice_index(hot, order, bounds, nulls_first=True))
-        wl = (Window.partitionBy(key, _SLICE).orderBy(order)
-              .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-        local = hs.withColumn("_local", F.sum(value).over(wl))
-        # Slice -1 holds exactly the NULL-order rows, which carry nothing forward.
-        per_slice = hs.groupBy(key, "_no_order", _SLICE).agg(F.sum(value).alias("_s"))
-        before = Window.partitionBy(key, "_no_order").orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-        offsets = per_slice.select(key, _SLICE, F.sum("_s").over(before).alias("_off"))
-        joined = _join_slices(local, offsets, key)
+        # Peers are summed first, so any number of them is one row in a slice.
+        peers = hot.groupBy(key, "_no_order", order).agg(F.sum(value).alias("_s"))
+        peers = _ordered_slices(peers, key, [F.col(order).asc_nulls_first()], slices)
+        group = [key, "_no_order"]
+        so_far = Window.partitionBy(*group, _SLICE).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        before = Window.partitionBy(*group).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+        offsets = peers.groupBy(*group, _SLICE).agg(F.sum("_s").alias("_s")).select(
+            *group, _SLICE, F.sum("_s").over(before).alias("_off"))
+        local = _join_slices(peers.withColumn("_local", F.sum("_s").over(so_far)), offsets, group)
         total = F.coalesce(F.col("_local") + F.col("_off"), F.col("_local"), F.col("_off"))
         if result_type is None:
             result_type = parts[0].schema[out].dataType.simpleString()
-        parts.append(joined.withColumn(out, total.cast(result_type)).drop("_local", "_off", _SLICE))
+        totals = local.select(F.struct(key, order).alias("_ko"), total.cast(result_type).alias(out))
+        parts.append(hot.withColumn("_ko", F.struct(key, order)).join(totals, "_ko").drop("_ko"))
     return _union(parts).drop("_no_order")
 
 
-def row_number_by(df: DataFrame, key: str, order: Sequence[Column], lead_col: str, out: str,
-                  descending: bool = False, nulls_first: bool = True,
+def row_number_by(df: DataFrame, key: str, order: Sequence[Column], out: str,
                   hot_keys: Sequence | None = None, slices: int | None = None) -> DataFrame:
-    """1, 2, ... within each ``key`` in ``order``, with no gaps.
-
-    ``lead_col`` must be the first column of ``order``, sorted as ``descending`` and
-    ``nulls_first`` say, so that slices follow the order.
-    """
+    """1, 2, ... within each ``key`` in ``order``, with no gaps."""
     cold, hot, _ = _split_hot(df, key, hot_keys)
     parts = [cold.withColumn(out, F.row_number().over(Window.partitionBy(key).orderBy(*order)))]
     if hot is not None:
-        hs = _ordered_slices(hot, lead_col, descending, nulls_first, slices)
+        hs = _ordered_slices(hot, key, order, slices)
         local = hs.withColumn("_rn", F.row_number().over(Window.partitionBy(key, _SLICE).orderBy(*order)))
         counts = hs.groupBy(key, _SLICE).agg(F.count(F.lit(1)).alias("_n"))
         before = Window.partitionBy(key).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
         offsets = counts.select(key, _SLICE, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-        joined = _join_slices(local, offsets, key)
+        joined = _join_slices(local, offsets, [key])
         parts.append(joined.withColumn(out, (F.col("_rn") + F.col("_off")).cast("int"))
                      .drop("_rn", "_off", _SLICE))
     return _union(parts)
 
 
-def shift_by(df: DataFrame, value: str, key: str, order: Sequence[Column], lead_col: str,
-             out: str, step: int, descending: bool = False, nulls_first: bool = True,
+def shift_by(df: DataFrame, value: str, key: str, order: Sequence[Column], out: str, step: int,
              hot_keys: Sequence | None = None, slices: int | None = None) -> DataFrame:
-    """``value`` of the next (``step`` = 1) or previous (``step`` = -1) row of the same key.
-
-    NULL past either end of the group. ``lead_col`` leads ``order`` as in ``row_number_by``.
+    """``value`` of the next (``step`` = 1) or previous (``step`` = -1) row of the same key in
+    ``order``. NULL past either end of the group.
     """
     if step not in (1, -1):
         raise ValueError("step must be 1 or -1")
@@ -135,7 +124,7 @@ def shift_by(df: DataFrame, value: str, key: str, order: Sequence[Column], lead_
     cold, hot, _ = _split_hot(df, key, hot_keys)
     parts = [cold.withColumn(out, fn(value, 1).over(Window.partitionBy(key).orderBy(*order)))]
     if hot is not None:
-        hs = _ordered_slices(hot, lead_col, descending, nulls_first, slices)
+        hs = _ordered_slices(hot, key, order, slices)
         wl = Window.partitionBy(key, _SLICE).orderBy(*order)
         local = (hs.withColumn("_v", fn(value, 1).over(wl))
                  .withColumn("_rn", F.row_number().over(wl))
@@ -146,30 +135,34 @@ def shift_by(df: DataFrame, value: str, key: str, order: Sequence[Column], lead_
         edges = edge_rows.select(key, _SLICE, F.col(value).alias("_edge"))
         ws = Window.partitionBy(key).orderBy(_SLICE)
         carried = edges.select(key, _SLICE, fn("_edge", 1).over(ws).alias("_carry"))
-        joined = _join_slices(local, carried, key)
+        joined = _join_slices(local, carried, [key])
         at_edge = F.col("_rn") == (F.col("_n") if step == 1 else F.lit(1))
         parts.append(joined.withColumn(out, F.when(at_edge, F.col("_carry")).otherwise(F.col("_v")))
                      .drop("_v", "_rn", "_n", "_carry", _SLICE))
     return _union(parts)
 
 
-def _ordered_slices(hot: DataFrame, lead_col: str, descending: bool, nulls_first: bool,
-                    slices: int | None) -> DataFrame:
-    bounds = slice_bounds(hot, lead_col, _slices(hot, slices))
-    # Slice numbers must increase along the requested order.
-    idx = slice_index(hot, lead_col, bounds, nulls_first=(nulls_first != descending))
-    return hot.withColumn(_SLICE, -idx if descending else idx)
+def _ordered_slices(hot: DataFrame, key: str, order: Sequence[Column], slices: int | None) -> DataFrame:
+    """Cuts rows, sorted by key and the whole order, into numbered ranges of like size. There are
+    more of them the more rows there are. They are written, as sampled bounds may differ
+    from one run of a plan to the next."""
+    spark = hot.sparkSession
+    if slices is None:
+        rows_each, _ = skew_settings(spark)
+        slices = max(conf_int(spark, SLICES_KEY, DEFAULT_SLICES), hot.count() // max(rows_each, 1))
+    ranges = hot.repartitionByRange(slices, F.col(key), *order).withColumn(_SLICE, F.spark_partition_id())
+    return written(ranges, new_work_dir(spark, "window-slices"))
 
 
-def _join_slices(rows: DataFrame, per_slice: DataFrame, key: str) -> DataFrame:
-    """Left join per-slice values on (key, slice); a struct key lets NULL keys match.
+def _join_slices(rows: DataFrame, per_slice: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Left join per-slice values on (group, slice); a struct key lets NULL keys match.
 
-    ``per_slice`` holds at most one row per hot key and slice, so it is broadcast.
+    Slices are ranges over all hot keys, so ``per_slice`` has at most as many rows as there
+    are slices and hot keys together, and is broadcast.
     """
-    small = per_slice.select(F.struct(key, _SLICE).alias("_ks"),
-                             *[c for c in per_slice.columns if c not in (key, _SLICE)])
-    return (rows.withColumn("_ks", F.struct(key, _SLICE))
-            .join(F.broadcast(small), "_ks", "left").drop("_ks"))
+    by = [*group, _SLICE]
+    small = per_slice.select(F.struct(*by).alias("_ks"), *[c for c in per_slice.columns if c not in by])
+    return rows.withColumn("_ks", F.struct(*by)).join(F.broadcast(small), "_ks", "left").drop("_ks")
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:

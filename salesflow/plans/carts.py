@@ -69,3 +69,30 @@ def top_cart_products(pages: DataFrame, k: int = 20) -> DataFrame:
     # At most k rows reach this window.
     w = Window.orderBy(F.desc_nulls_last("units"), F.asc("product_id"))
     return top.withColumn("rank", F.row_number().over(w).cast("int"))
+
+
+def product_recommendations(pages: DataFrame, k: int = 10) -> DataFrame:
+    """For each customer, the ``k`` products most similar to one in their carts that they lack.
+
+    Two products are similar by the carts that hold both over those that hold either. Carts
+    hold few products, so pairs are formed within each cart and counted map-side. Ties go to
+    the smaller product id; products without a common cart are left out.
+    """
+    items = pages.select(F.explode("carts").alias("c")).select(
+        F.col("c.id").alias("cart_id"), F.col("c.userId").alias("customer_id"), F.explode("c.products.id").alias("product_id"))
+    items = items.where("product_id is not null")
+    baskets = (items.where("cart_id is not null").groupBy("cart_id")
+               .agg(F.collect_set("product_id").alias("held")))
+    carts_with = baskets.select(F.explode("held").alias("product_id")).groupBy("product_id").agg(F.count("*").alias("n"))
+    pairs = (baskets.select("held", F.explode("held").alias("product_id"))
+             .select("product_id", F.explode("held").alias("other")).where("product_id != other")
+             .groupBy("product_id", "other").agg(F.count("*").alias("both")))
+    similar = (pairs.join(carts_with, "product_id")
+               .join(carts_with.select(F.col("product_id").alias("other"), F.col("n").alias("m")), "other")
+               .select("product_id", "other", (F.col("both") / (F.col("n") + F.col("m") - F.col("both"))).alias("score")))
+    owned = items.where("customer_id is not null").select("customer_id", "product_id").distinct()
+    scored = owned.join(similar, "product_id").groupBy("customer_id", "other").agg(F.max("score").alias("score"))
+    new = scored.withColumnRenamed("other", "product_id").join(owned, ["customer_id", "product_id"], "left_anti")
+    best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
+    return (new.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select("customer_id", "rank", "product_id", "score"))

@@ -90,7 +90,7 @@ def catalogue_price_changes(pulls: DataFrame) -> DataFrame:
             .select("product_id", "fetched_at", "pull_id", "position", "price")
             .withColumn("_p", F.struct(F.col("price").alias("v"))))
     order = [F.col(c).asc() for c in RECENCY]
-    prev = shift_by(rows, "_p", "product_id", order, "fetched_at", "_prev", -1)
+    prev = shift_by(rows, "_p", "product_id", order, "_prev", -1)
     changed = F.col("_prev").isNotNull() & ~F.col("price").eqNullSafe(F.col("_prev.v"))
     return prev.where(changed).select("product_id", F.col("fetched_at").alias("changed_at"), "pull_id",
                                       "position", F.col("_prev.v").alias("old_price"),

@@ -22,7 +22,7 @@ def customer_order_sequence(ledger: DataFrame) -> DataFrame:
     """Each customer's orders numbered 1, 2, ... by date then order id."""
     order = [F.col("order_date").asc_nulls_first(), F.col("order_id").asc()]
     return row_number_by(ledger.select("customer_id", "order_id", "order_date"), "customer_id", order,
-                         "order_date", "row_num")
+                         "row_num")
 
 
 def customer_orders(ledger: DataFrame, docs: DataFrame) -> DataFrame:

@@ -82,14 +82,14 @@ def _by_date() -> list:
 def next_payment_date(payments: DataFrame) -> DataFrame:
     """Date of the next payment on the same order (by date, amount, payment id)."""
     rows = payments.select("order_id", "payment_id", "payment_date", "amount")
-    out = shift_by(rows, "payment_date", "order_id", _by_date(), "payment_date", "next_payment", 1)
+    out = shift_by(rows, "payment_date", "order_id", _by_date(), "next_payment", 1)
     return out.select("order_id", "payment_id", "payment_date", "next_payment")
 
 
 def previous_payment_by_order(payments: DataFrame) -> DataFrame:
     """Amount of the previous payment on the same order (by date, amount, payment id)."""
     rows = payments.select("order_id", "payment_id", "payment_date", "amount")
-    return shift_by(rows, "amount", "order_id", _by_date(), "payment_date", "prev_amount", -1)
+    return shift_by(rows, "amount", "order_id", _by_date(), "prev_amount", -1)
 
 
 def _by_id() -> list:
@@ -99,20 +99,20 @@ def _by_id() -> list:
 def next_payment_amount(payments: DataFrame) -> DataFrame:
     """Amount of the same customer's next payment by payment id."""
     rows = payments.select("customer_id", "payment_id", "amount")
-    return shift_by(rows, "amount", "customer_id", _by_id(), "payment_id", "next_payment", 1)
+    return shift_by(rows, "amount", "customer_id", _by_id(), "next_payment", 1)
 
 
 def previous_payment_amount(payments: DataFrame) -> DataFrame:
     """Amount of the same customer's previous payment by payment id."""
     rows = payments.select("customer_id", "payment_id", "amount")
-    return shift_by(rows, "amount", "customer_id", _by_id(), "payment_id", "previous_payment", -1)
+    return shift_by(rows, "amount", "customer_id", _by_id(), "previous_payment", -1)
 
 
 def largest_payments_per_customer(payments: DataFrame) -> DataFrame:
     """Each customer's payments numbered from the largest amount; NULL amounts last."""
     rows = payments.select("customer_id", "payment_id", "amount")
     order = [F.col("amount").desc_nulls_last(), F.col("payment_id").asc()]
-    return row_number_by(rows, "customer_id", order, "amount", "row_num", descending=True, nulls_first=False)
+    return row_number_by(rows, "customer_id", order, "row_num")
 
 
 def customer_payment_gaps(payments: DataFrame) -> DataFrame:
@@ -120,7 +120,7 @@ def customer_payment_gaps(payments: DataFrame) -> DataFrame:
     rows = distinct_records(payments, ["customer_id", "payment_id", "payment_date"]) \
         .where(F.col("customer_id").isNotNull())
     order = [F.col("payment_date").asc_nulls_first(), F.col("payment_id").asc()]
-    prev = shift_by(rows, "payment_date", "customer_id", order, "payment_date", "_prev_date", -1)
+    prev = shift_by(rows, "payment_date", "customer_id", order, "_prev_date", -1)
     return prev.select("customer_id", "payment_id", "payment_date",
                        F.date_diff("payment_date", "_prev_date").cast("int").alias("days_since_previous"))
 

@@ -18,6 +18,7 @@ from salesflow.plans.feeds import (dead_letter_shape, typed_orders, validate_cus
                                    validate_products)
 from salesflow.sources.tables import SCHEMAS
 
+RAW_COLUMNS = ["order_id", "customer_id", "product_id", "quantity", "order_date", "status", "total_amount"]
 OUTCOME_COLUMNS = ["line_no", "order_id", ACCEPTED, REASON]
 
 
@@ -66,7 +67,7 @@ def start_order_validation_stream(spark: SparkSession, source_dir: str, customer
         path = f"batch={batch_id}"
         validated.select(*OUTCOME_COLUMNS).write.mode("overwrite").parquet(f"{work_dir}/outcomes/{path}")
         typed_orders(validated).write.mode("overwrite").parquet(f"{work_dir}/orders/{path}")
-        dead_letter_shape(validated, "orders") \
+        dead_letter_shape(validated, "orders", "line_no") \
             .write.mode("overwrite").parquet(f"{work_dir}/dead_letter/{path}")
         (batch.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.min("line_no").alias("line_no"))
          .write.mode("overwrite").parquet(f"{work_dir}/first_lines/{path}"))
@@ -83,3 +84,17 @@ def start_order_validation_stream(spark: SparkSession, source_dir: str, customer
 def stream_outcomes(spark: SparkSession, work_dir: str) -> DataFrame:
     """All committed outcomes of the stream so far."""
     return spark.read.parquet(f"{work_dir}/outcomes").select(*OUTCOME_COLUMNS)
+
+
+def compare_rejects(spark: SparkSession, work_dir: str, validated: DataFrame) -> DataFrame:
+    """The stream's dead letters beside the rejects of the whole feed, ``validated`` at once.
+
+    One row per line that either side rejects, with both reasons (NULL where a side lacks
+    the line), the micro-batch that wrote it and the raw values. Any difference is a fault.
+    """
+    raw = [F.col(c).cast(validated.schema[c].dataType).alias(c) for c in RAW_COLUMNS]
+    dead = spark.read.parquet(f"{work_dir}/dead_letter").select(
+        "line_no", F.col("batch").cast("bigint").alias("batch_id"), F.col(REASON).alias("stream_reason"), F.struct(*raw).alias("s"))
+    rejects = validated.where(~F.col(ACCEPTED)).select("line_no", F.col(REASON).alias("batch_reason"), F.struct(*raw).alias("b"))
+    return (dead.join(rejects, "line_no", "full").withColumn("raw", F.coalesce("b", "s"))
+            .select("line_no", "batch_id", "stream_reason", "batch_reason", "raw.*"))

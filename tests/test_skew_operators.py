@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from salesflow.operators.ranking import rank_by
 from salesflow.operators.skew import frequent_keys, lookup_join
-from salesflow.operators.windows import row_number_by, running_sum, shift_by
+from salesflow.operators.windows import _ordered_slices, row_number_by, running_sum, shift_by
 
 
 def payments(spark):
@@ -40,8 +40,7 @@ def test_running_sum(spark, hot_everything, hot):
 def test_row_number(spark, hot_everything, hot):
     df = payments(spark)
     order = [F.col("amount").desc_nulls_last(), F.col("pid").asc(), F.col("day").asc()]
-    got = row_number_by(df, "k", order, "amount", "rn", descending=True, nulls_first=False,
-                        hot_keys=None if hot else [])
+    got = row_number_by(df, "k", order, "rn", hot_keys=None if hot else [])
     exp = df.withColumn("rn", F.row_number().over(Window.partitionBy("k").orderBy(*order)))
     cols = ["k", "pid", "day", "rn"]
     assert as_set(got, cols) == as_set(exp, cols)
@@ -52,13 +51,22 @@ def test_row_number(spark, hot_everything, hot):
 def test_shift(spark, hot_everything, hot, step):
     df = payments(spark)
     order = [F.col("day").asc_nulls_first(), F.col("amount").asc_nulls_first(), F.col("pid").asc()]
-    got = shift_by(df, "pid", "k", order, "day", "nb", step, hot_keys=None if hot else [])
+    got = shift_by(df, "pid", "k", order, "nb", step, hot_keys=None if hot else [])
     fn = F.lead if step == 1 else F.lag
     exp = df.withColumn("nb", fn("pid").over(Window.partitionBy("k").orderBy(*order)))
     cols = ["k", "pid", "day", "nb"]
     assert as_set(got, cols) == as_set(exp, cols)
 
 
+def test_rows_that_tie_spread_over_slices(spark):
+    df = spark.range(4000).selectExpr("1 as k", "id", "5.0D as amount")
+    order = [F.col("amount").desc_nulls_last(), F.col("id").asc()]
+    sizes = [r["count"] for r in _ordered_slices(df, "k", order, 8).groupBy("_slice").count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 1000
+    numbered = row_number_by(df, "k", order, "rn", hot_keys=[1], slices=8)
+    assert numbered.where("rn != id + 1").count() == 0 and numbered.count() == 4000
+
+
 @pytest.mark.parametrize("dense", [False, True])
 @pytest.mark.parametrize("partition", [[], ["k"]])
 def test_rank(spark, hot_everything, dense, partition):

@@ -8,7 +8,7 @@ from salesflow.operators.windows import slice_bounds, slice_index
 from salesflow.plans import catalogue, feeds
 from salesflow.sources.tables import SCHEMAS, read_table
 from salesflow.streaming.catalogue import current_catalogue, start_catalogue_stream
-from salesflow.streaming.orders import start_order_validation_stream, stream_outcomes
+from salesflow.streaming.orders import compare_rejects, start_order_validation_stream, stream_outcomes
 from salesflow.streaming.payments import current_totals, start_daily_totals_stream
 
 
@@ -42,8 +42,11 @@ def test_order_stream_restart_matches_batch(spark, scratch):
     assert same(got, exp)
     dead = spark.read.parquet(f"{work}/dead_letter")
     assert dead.columns[:2] == ["source_table", "rejection_reason"]
-    assert same(dead.drop("batch"), feeds.dead_letter(feeds.validated_feeds(spark, base()))
+    assert same(dead.drop("batch", "line_no"), feeds.dead_letter(feeds.validated_feeds(spark, base()))
                 .where(F.col("source_table") == "orders"))
+    both = compare_rejects(spark, work, feeds.validated_feeds(spark, base()).orders)
+    assert both.count() == dead.count() == both.select("line_no").distinct().count() > 0
+    assert both.where("stream_reason is distinct from batch_reason or batch_id is null").count() == 0
 
 
 def test_payment_totals_stream_restart_matches_batch(spark, scratch):
