@@ -48,7 +48,7 @@ def even_shards(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def passages_removed(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every document without passages of three lines or more that occurred before."""
+    """Every document without passages of three lines or of 50 words, or more, that occurred before."""
     out = line_dedup.remove_repeated_passages(read(spark, base_dir, "documents").select("doc_id", "text"))
     return out.select("doc_id", "n_removed", "text")
 

@@ -125,20 +125,36 @@ def test_benchmark_passages(spark, docs, rows):
     assert sorted(map(tuple, out.collect()), key=str) == sorted(wanted, key=str)
 
 
-def test_repeated_passages(docs, rows):
+@pytest.mark.parametrize("span", [50, 9])
+def test_repeated_passages(docs, rows, span):
     seen, wanted = set(), {}
     for key, text in sorted({r for r in rows if r[1]}, key=lambda r: (r[0] is not None, r[0] or 0)):
         lines = text.split("\n")
         filled = [i for i, line in enumerate(lines) if line.strip(" \t\r\f\v")]
         gone = set()
-        for a, b, c in zip(filled, filled[1:], filled[2:]):
-            window = tuple(lines[i].strip(" \t\r\f\v") for i in (a, b, c))
+        for at in range(max(1, len(filled) - 2) if filled else 0):
+            in_window = filled[at : at + 3]
+            window = tuple(lines[i].strip(" \t\r\f\v") for i in in_window)
             if window in seen:
-                gone.update(range(a, c + 1))
+                gone.update(range(in_window[0], in_window[-1] + 1))
             seen.add(window)
-        wanted[key, text] = "\n".join(line for i, line in enumerate(lines) if i not in gone), len(gone)
+        words = [(i, word) for i, line in enumerate(lines) for word in re.findall(SPACE + r"[\x20\x09-\x0D]*", line)]
+        lost = set()
+        for at in range(len(words) - span + 1):
+            run = (span, *(word.strip(" \t\r\f\v") for _, word in words[at : at + span]))
+            if run in seen:
+                lost.update(range(at, at + span))
+            seen.add(run)
+        shortened = {words[at][0] for at in lost}
+        for i in shortened:
+            lines[i] = "".join(word for at, (j, word) in enumerate(words) if i == j and at not in lost).rstrip(" \t\r\f\v")
+        gone |= {i for i in shortened if not lines[i]}
+        for at in lost:
+            if at + 1 in lost:
+                gone.update(range(words[at][0] + 1, words[at + 1][0]))
+        wanted[key, text] = "\n".join(line for i, line in enumerate(lines) if i not in gone), len(gone | shortened)
     unsure = {key for key, _ in wanted if sum(k == key for k, _ in wanted) > 1}  # texts of one key have no order
-    out = line_dedup.remove_repeated_passages(docs.selectExpr("*", "text as before")).collect()
+    out = line_dedup.remove_repeated_passages(docs.selectExpr("*", "text as before"), span=span).collect()
     assert len(out) == len(rows)
     for r in out:
         if r.doc_id not in unsure:

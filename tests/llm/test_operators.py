@@ -50,6 +50,15 @@ def test_lines(spark):
     assert {r.doc_id: r.text for r in out.collect()} == {1: "a\nb\nc\nd", 2: "x\ny", 3: None, 4: "", 5: "q"}
 
 
+def test_passages_within_lines(spark):
+    rows = [(1, f"before {LONG} after"), (2, f"other\nstart {LONG} end"), (3, "one line"), (4, "one line"), (5, "a b " * 40),
+            (6, " ".join(["new", *WORDS[:49]])), (7, "two\nlines"), (8, "two\n\nlines ")]
+    out = line_dedup.remove_repeated_passages(spark.createDataFrame(rows, "doc_id int, text string"))
+    assert {r.doc_id: (r.text, r.n_removed) for r in out.collect()} == {
+        1: (rows[0][1], 0), 2: ("other\nstart end", 1), 3: ("one line", 0), 4: ("", 1), 5: ("a b", 1), 6: (rows[5][1], 0),
+        7: ("two\nlines", 0), 8: ("", 3)}
+
+
 def test_bpe_round_trip(docs):
     content = bpe.read_tokenizer()
     library = Tokenizer.from_str(content)
