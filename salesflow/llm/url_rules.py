@@ -38,17 +38,45 @@ def canonical(url: Column) -> Column:
         F.when(query != "", F.concat(F.lit("?"), query)).otherwise("")))
 
 
+def _without_dots(path: Column) -> Column:
+    """The path with its `.` and `..` segments carried out."""
+    parts = F.split(path, "/")
+    left = F.aggregate(F.slice(parts, 2, F.size(parts)), F.array().cast("array<string>"), lambda done, part: F.when(
+        part == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0)))).when(part == ".", done).otherwise(
+        F.concat(done, F.array(part))))
+    end = F.when(path.rlike(r"/\.\.?$"), F.array(F.lit(""))).otherwise(F.array().cast("array<string>"))
+    return F.when(path.rlike(r"/\.\.?(?:/|$)"), F.concat(F.lit("/"), F.array_join(F.concat(left, end), "/"))).otherwise(path)
+
+
+def resolved(target: Column, url: Column) -> Column:
+    """The address that a link on the page `url` leads to. NULL if it stays on the page, is no web
+    address (`mailto:`), or is relative on a page without a host."""
+    to = F.regexp_extract(target, r"(?s)^([^?#]*)", 1)
+    base = F.when(path(url) == "", F.lit("/")).otherwise(path(url))
+    full = F.when(to == "", base).when(F.startswith(to, F.lit("/")), to).otherwise(
+        F.concat(F.regexp_replace(base, r"[^/]*$", ""), to))
+    return (F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), target)
+            .when(target.rlike(r"^(?:#|$|[A-Za-z][A-Za-z0-9+.-]*:)") | (host(url) == ""), None)
+            .when(F.startswith(target, F.lit("//")), F.concat(F.regexp_extract(url, r"(?s)^(.*?:)//", 1), target))
+            .otherwise(F.concat(F.regexp_extract(url, r"(?s)^(.*?://[^/?#]*)", 1), _without_dots(full),
+                                F.regexp_extract(target, r"(?s)^[^?#]*(.*)", 1))))
+
+
 def aliases(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """Links (`source`, `target`) from each page's address to the one its site redirects it to, to
-    the canonical address that the page declares, and to where it refreshes. Relative targets
-    and NULLs give no link."""
+    the canonical address that the page declares, and to where it refreshes; and from the latter
+    two to where their sites redirect them. Relative targets start from the page's address. NULLs
+    give no link."""
     tag = F.regexp_extract(html, r"""(?is)<link\b[^>]*\brel=["']?canonical\b[^>]*>""", 0)
     declared = F.regexp_extract(tag, r"""(?is)\bhref=["']?([^"'\s>]+)""", 1)
     refresh = F.regexp_extract(
         html, r"""(?is)<meta\b[^>]*http-equiv=["']?refresh\b[^>]*?url=([^"'\s>]+)""", 1)
-    targets = F.filter(F.array(canonical(F.col(url)), declared, refresh), lambda t: t.contains("://"))
-    return (pages.select(F.col(url).alias("source"), F.explode(targets).alias("target"))
-            .where("source != target").distinct())
+    named = F.filter(F.array(declared, refresh), lambda t: t != "")
+    named = pages.select(F.col(url).alias("source"), F.explode_outer(named).alias("target"))
+    named = named.withColumn("target", resolved(F.col("target"), F.col("source")))
+    links = F.array(*(F.struct(F.col(a).alias("source"), b.alias("target")) for a, b in (
+        ("source", F.col("target")), ("source", canonical(F.col("source"))), ("target", canonical(F.col("target"))))))
+    return named.select(F.inline(links)).where("source != target").distinct()
 
 
 def own_rule(host: str, path: str, rules: list[tuple[str, str, str]]) -> Column:

@@ -5,6 +5,7 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from salesflow.llm import (bpe, decontamination, line_dedup, preferences, quality, revisits, sharding,
@@ -104,6 +105,20 @@ def test_url_rules(spark):
                    "no address": ("allow", False), None: ("allow", False)}
 
 
+def test_declared_aliases(spark):
+    page = "http://a.org/x/y.html?q"
+    hrefs = {"/b/": "http://a.org/b/", "//c.org/d": "http://c.org/d", "z": "http://a.org/x/z", "../e/./f?g=../h": "http://a.org/e/f?g=../h",
+             "..": "http://a.org/", "?r": "http://a.org/x/y.html?r", "https://www.k.org/l/": "https://www.k.org/l/", "/m?u=http://n.org": "http://a.org/m?u=http://n.org",
+             "#top": None, "mailto:o@a.org": None, "": None}
+    rows = spark.createDataFrame([(href,) for href in hrefs], "href string").withColumn("url", F.lit(page))
+    assert {r.href: r.to for r in rows.select("href", url_rules.resolved(F.col("href"), F.col("url")).alias("to")).collect()} == hrefs
+    pages = spark.createDataFrame([(page, '<link rel="canonical" href="/b/">'), ("http://p.org/", '<meta http-equiv="refresh" content="0; url=//www.k.org/l/">'),
+                                   ("no address", '<link rel="canonical" href="/b/">'), ("https://q.org", None), (None, "")], "url string, html string")
+    assert {tuple(r) for r in url_rules.aliases(pages).collect()} == {
+        (page, "http://a.org/b/"), (page, "https://a.org/x/y?q"), ("http://a.org/b/", "https://a.org/b"),
+        ("http://p.org/", "http://www.k.org/l/"), ("http://p.org/", "https://p.org"), ("http://www.k.org/l/", "https://k.org/l")}
+
+
 def test_revisits(spark):
     def row(k, url, day, status, tag):
         return k, url, dt.datetime(2025, 1, day), status, [("ETag", tag), ("Content-Length", str(k))]
