@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.llm import bpe, decontamination, line_dedup, quality, sharding, similar, token_files, url_rules
+from salesflow.llm import bpe, decontamination, line_dedup, quality, sentencepieces, sharding, similar, token_files, url_rules
 from salesflow.llm.tables import read
 from salesflow.session import new_work_dir
 
@@ -62,6 +62,15 @@ def bpe_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
 
 
+def sentencepiece_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Digests of every document's pieces, and of the text decoded from them."""
+    model = sentencepieces.read_model()
+    encoded = sentencepieces.encode(read(spark, base_dir, "documents").select("doc_id", "text"), model).drop("text")
+    return sentencepieces.decode(encoded, model).select(
+        "doc_id", F.size("tokens").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("tokens").cast("array<string>"), ","), 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
 def token_file_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Writes the tokens of all documents to files, and digests what the files hold."""
     path = new_work_dir(spark, "token-files")
