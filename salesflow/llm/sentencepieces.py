@@ -1,8 +1,8 @@
 """Encoding with a SentencePiece model of merges, and decoding.
 
 A batch of texts is one flat array of symbols. It is cut wherever no piece of the model holds
-the two characters side by side, since no merge can reach across; equal words are merged once.
-In each round, every word finds its best pair and merges all places of it from the left at the
+the two characters side by side, since no merge can reach across; equal words are merged once,
+and each worker remembers those it has met in a table of fixed size. In each round, every word finds its best pair and merges all places of it from the left at the
 same time; then the array closes up. Words without a pair leave, and the rest go on until none
 is left.
 
@@ -26,7 +26,9 @@ from salesflow.llm import textscan
 from salesflow.llm.tables import limit_batches
 
 #: Characters of text encoded at once; a longer text is encoded by itself.
-_BATCH_CHARS = 1 << 19
+_BATCH_CHARS = 1 << 18
+#: Words remembered at once, and the ids after which all are forgotten.
+_SLOTS, _MOST_IDS = 1 << 18, 4 << 20
 _SPACE = "▁"  # stands for a space within pieces
 _NONE = np.int32(2**31 - 1)
 
@@ -63,7 +65,12 @@ class PieceModel:
             for k in range(1, len(piece)):
                 if piece[:k] in symbols and piece[k:] in symbols:
                     pairs[symbols[piece[:k]] << 32 | symbols[piece[k:]]] = symbol
-        self._neighbours = np.array(sorted(ord(a) << 32 | ord(b) for a, b in chars), np.int64)
+        joined = sorted({c for both in chars for c in both})
+        self._place = np.zeros(0x110000, np.int32)  # of a character in the table of neighbours, 0 for none
+        self._place[[ord(c) for c in joined]] = np.arange(1, len(joined) + 1)
+        self._neighbours = np.zeros((len(joined) + 1, len(joined) + 1), bool)
+        for a, b in chars:
+            self._neighbours[self._place[ord(a)], self._place[ord(b)]] = True
         self._pairs = np.array(sorted(pairs), np.int64)
         self._made = np.array([pairs[k] for k in sorted(pairs)], np.int32)
         self._rank = np.append(better, _NONE).astype(np.int32)
@@ -72,6 +79,7 @@ class PieceModel:
         for half in (self._pairs >> 32, self._pairs & 0xFFFFFFFF):
             np.minimum.at(ahead, half, self._rank[self._made])
         self._hasty = ahead[: self.n_pieces] <= self._rank[:-1]
+        self._forget()
         self._byte = np.zeros(256, np.int32)
         spelled = []
         for i, p in enumerate(model.pieces):
@@ -153,29 +161,51 @@ class PieceModel:
         ids[np.repeat(symbols >= self.n_pieces, count)] = self._byte[np.frombuffer(spelled, np.uint8)]
         return ids, np.repeat(word, count)
 
+    def _merge_words(self, points: np.ndarray, start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some words of a text, and how many each has."""
+        symbols = self._symbol[textscan.gather(points, start, size)]
+        ids, word = self._ids(*self._merged(symbols, np.repeat(np.arange(len(start), dtype=np.int32), size)))
+        return ids, np.bincount(word, minlength=len(start)).astype(np.int32)
+
+    def _forget(self) -> None:
+        self._keys = np.zeros(_SLOTS, np.uint64)
+        self._first, self._count = np.zeros(_SLOTS, np.int32), np.zeros(_SLOTS, np.int32)
+        self._known = np.zeros(0, np.int32)
+
+    def _look_up(self, points: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the known ids of each word begin, and how many they are."""
+        if len(self._known) > _MOST_IDS:
+            self._forget()
+        keys = textscan.range_hashes(points.view(np.uint8), start * 4, end * 4) | np.uint64(1)
+        slots = (keys >> np.uint64(8)).astype(np.int64) & (_SLOTS - 1)
+        first, count = self._first[slots], self._count[slots]
+        missing = np.flatnonzero(self._keys[slots] != keys)
+        if len(missing):
+            new, one, which = np.unique(keys[missing], return_index=True, return_inverse=True)
+            one = missing[one]
+            ids, counts = self._merge_words(points, start[one], end[one] - start[one])
+            firsts = (len(self._known) + np.cumsum(counts) - counts).astype(np.int32)
+            self._known = np.concatenate((self._known, ids))
+            first[missing], count[missing] = firsts[which], counts[which]
+            slot, kept = np.unique(slots[one], return_index=True)
+            self._keys[slot], self._first[slot], self._count[slot] = new[kept], firsts[kept], counts[kept]
+        return first, count
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some texts, and the bounds of each text's."""
         spaced = [_SPACE + text.replace(" ", _SPACE) if text else "" for text in texts]
-        points = np.frombuffer("".join(spaced).encode("utf-32-le"), "<u4").astype(np.int64)
+        points = np.frombuffer("".join(spaced).encode("utf-32-le"), "<u4")
         bounds = np.concatenate(([0], np.cumsum([len(t) for t in spaced], dtype=np.int64)))
         if not len(points):
             return np.zeros(0, np.int32), bounds
         begins = np.ones(len(points) + 1, bool)
-        both = points[:-1] << 32 | points[1:]
-        at = np.minimum(np.searchsorted(self._neighbours, both), len(self._neighbours) - 1)
-        begins[1:-1] = self._neighbours[at] != both
+        place = self._place[points]
+        begins[1:-1] = ~self._neighbours[place[:-1], place[1:]]
         begins[bounds] = True
         start = np.flatnonzero(begins[:-1])
-        end = np.append(start[1:], len(points))
-        hashes = textscan.range_hashes(points.astype("<u4").view(np.uint8), start * 4, end * 4)
-        _, one, which = np.unique(hashes, return_index=True, return_inverse=True)
-        size = end[one] - start[one]
-        symbols = self._symbol[textscan.gather(points, start[one], size)]
-        ids, word = self._ids(*self._merged(symbols, np.repeat(np.arange(len(one), dtype=np.int32), size)))
-        first = np.searchsorted(word, np.arange(len(one) + 1))
-        count = np.diff(first)[which]
-        total = np.concatenate(([0], np.cumsum(count)))
-        return textscan.gather(ids, first[which], count), total[np.searchsorted(start, bounds)]
+        first, count = self._look_up(points, start, np.append(start[1:], len(points)))
+        total = np.concatenate(([0], np.cumsum(count, dtype=np.int64)))
+        return textscan.gather(self._known, first, count), total[np.searchsorted(start, bounds)]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of a row of ids. The blank that encoding puts before a text is left out."""
