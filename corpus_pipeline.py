@@ -18,8 +18,11 @@ def keep_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFra
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents without passages that occurred before; those left without text go."""
-    left = line_dedup.remove_repeated_passages(docs).where("n_removed = 0 or trim(text) != ''")
+    """Documents without passages that occurred before. Of those that lost some, remnants of fewer
+    words than the quality rules ask for go."""
+    left = line_dedup.remove_repeated_passages(docs)
+    words = F.size(F.split(F.btrim("text", F.lit(" \t\r\n\f\v")), "[ \t\r\n\f\\x0B]+"))
+    left = left.where((F.col("n_removed") == 0) | (words >= quality.Limits().min_words))
     return left.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text").cast("bigint")).otherwise(F.col("n_chars"))
                            ).select(*docs.columns)
 
@@ -40,9 +43,12 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that share no ten words in a row with a benchmark item."""
-    found = decontamination.find_passages(docs, read(spark, base_dir, "benchmark"))
-    hit = kept(found.where("n_hit > 0").select("doc_id"), "contaminated-ids")
-    return docs.join(broadcast_if_small(hit), "doc_id", "left_anti").select(*docs.columns)
+    # A document is its key and text, so that those without a key are found as well.
+    which = F.struct("doc_id", F.xxhash64("text").alias("version"))
+    found = decontamination.find_passages(docs.select("text", which.alias("which")), read(spark, base_dir, "benchmark"), key="which")
+    hit = kept(found.where("n_hit > 0").select("which.*").distinct(), "contaminated-ids")
+    same = docs["doc_id"].eqNullSafe(hit["doc_id"]) & (F.xxhash64(docs["text"]) == hit["version"])
+    return docs.join(broadcast_if_small(hit), same, "left_anti").select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 A passage is `length` lines in a row, or `span` words in a row wherever they begin and end; a
 text of fewer lines is one passage as a whole. Passages overlap, so a longer repeated stretch is
 a row of repeated passages; what any later occurrence covers is removed. All that is removed
-still stands where its passage occurred first.
+still stands where its passage occurred first. An occurrence that overlaps the first one, as in a
+text that repeats a few words over and over, is removed from where the first one ends.
 
 Most runs of `span` words occur once. Of each, the least hash of a run half as long within it is
 a fingerprint. Equal runs have equal fingerprints, so only the surroundings of fingerprints that
@@ -193,18 +194,25 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     stay as they are; a text may end up empty. A column named `n_removed` is replaced, all others
     pass through."""
     limit_batches(docs.sparkSession)
-    docs = docs.drop("n_removed").withColumn("_version", F.xxhash64(text)).withColumn("_key", F.col(key))
-    in_lines = docs.select("_key", "_version", _lines(F.col(text)).alias("lines")).select(
+    columns = [c for c in docs.columns if c != "n_removed"]
+    docs = docs.select(F.col(key).alias("_key"), F.xxhash64(text).alias("_version"), F.col(text).alias("_text"),
+                       F.struct(*(F.col(f"`{c}`") for c in columns if c != text)).alias("_row"))
+    in_lines = docs.select("_key", "_version", _lines(F.col("_text")).alias("lines")).select(
         "_key", "_version", F.explode(_windows(F.col("lines"), length)).alias("w"), F.lit(False).alias("of_words"))
-    spots = in_lines.unionByName(_word_windows(docs, text, span).withColumn("of_words", F.lit(True)))
+    spots = in_lines.unionByName(_word_windows(docs, "_text", span).withColumn("of_words", F.lit(True)))
     spots = spots.select("w.a", "w.b", F.struct("_key", "_version", "w.first", "w.last", "of_words").alias("spot"))
     # One row for each repeated window, made from partial results: a passage that very many
     # documents share is one row here, and its occurrences below may be split over tasks.
     repeated = spots.groupBy("a", "b").agg(F.min("spot").alias("earliest"), F.max("spot").alias("latest"))
     repeated = kept(repeated.where("earliest != latest").select("a", "b", "earliest"), "repeated-passages")
-    covered = (spots.join(repeated, ["a", "b"]).where("spot != earliest").groupBy("spot._key", "spot._version")
-               .agg(F.collect_set(F.struct("spot.first", "spot.last", "spot.of_words")).alias("_spans")))
+    again = spots.join(repeated, ["a", "b"]).where("spot != earliest")
+    within = F.expr("spot._key <=> earliest._key and spot._version = earliest._version and spot.of_words = earliest.of_words")
+    free = F.when(F.col("spot.of_words"), F.col("earliest.first") + span).otherwise(F.col("earliest.last") + 1)
+    first = F.when(within, F.greatest("spot.first", free)).otherwise(F.col("spot.first"))
+    covered = (again.select("spot._key", "spot._version", F.struct(first.alias("first"), "spot.last", "spot.of_words").alias("s"))
+               .where("s.first <= s.last").groupBy("_key", "_version").agg(F.collect_set("s").alias("_spans")))
     whole, cut = _split(docs, kept(covered, "covered-passages"))
-    cut = cut.withColumn("_left", F.arrow_udf(_without, "text string, n_removed int")(F.col(text), F.col("_spans")))
-    cut = cut.withColumns({text: F.col("_left.text"), "n_removed": F.col("_left.n_removed")}).drop("_spans", "_left")
-    return whole.withColumn("n_removed", F.lit(0)).unionByName(cut).drop("_key", "_version")
+    cut = cut.withColumn("_left", F.arrow_udf(_without, "text string, n_removed int")("_text", "_spans"))
+    left = whole.withColumn("n_removed", F.lit(0)).unionByName(
+        cut.select("_key", "_version", F.col("_left.text").alias("_text"), "_row", "_left.n_removed"))
+    return left.select(*(F.col("_text").alias(c) if c == text else F.col("_row")[c].alias(c) for c in columns), "n_removed")

@@ -1,7 +1,7 @@
 """Resolves web captures that say "not modified" to the response that they confirm.
 
 A revisit (status 304) has no body. It stands for the latest earlier full response (status 200)
-to the same canonical address, if its validators agree, with the headers of the two merged."""
+to the same canonical address on the same host, if its validators agree, with the headers of the two merged."""
 
 from __future__ import annotations
 
@@ -53,7 +53,7 @@ def resolve(captures: DataFrame) -> DataFrame:
     order = ["captured_at", "record_id"]
     rows = captures.select("record_id", "url", "captured_at", "status", F.col("headers").cast(HEADERS).alias("headers"))
     # Sorted by address and time and cut into ranges of like size, also within one address.
-    rows = (rows.withColumn("site", canonical(F.col("url"))).repartitionByRange("site", *order)
+    rows = (rows.withColumn("site", canonical(F.col("url"), across_hosts=False)).repartitionByRange("site", *order)
             .withColumn("part", F.spark_partition_id()))
     rows = kept(rows, "captures")
     usable = (F.col("status") == 200) & F.col("site").isNotNull() & F.col("captured_at").isNotNull()

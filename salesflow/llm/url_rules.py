@@ -14,7 +14,7 @@ from salesflow.operators.components import components
 from salesflow.llm.tables import kept
 
 #: Query parameters that name where a visitor came from, not what is shown.
-TRACKING = r"(?:utm_[a-z]+|ref|gclid|fbclid)=[^&]*"
+TRACKING = r"(?:utm_[a-z]+|gclid|fbclid)=[^&]*"
 
 
 def host(url: Column) -> Column:
@@ -28,13 +28,17 @@ def path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def canonical(url: Column) -> Column:
-    """The address that a site's redirects lead to: https, no `www.` or `m.`, no fragment or
-    tracking parameters, no `.html` or slash at the end. NULL without a host."""
+#: `www.` or `m.` before a name that can be a site of its own: not before `com` or `co.uk`.
+_SAME_SITE = r"^(?:www|m)\.(?!(?:ac|co|com|edu|gov|net|or|org)\.[a-z]{2}$)(?=[^.]+\.)"
+
+
+def canonical(url: Column, across_hosts: bool = True) -> Column:
+    """The address that a site's redirects usually lead to: https, no fragment or tracking parameters,
+    no `.html` or slash at the end and, `across_hosts`, no `www.` or `m.`. NULL without a host."""
     query = F.regexp_extract(url, r"^[^?#]*\?([^#]*)", 1)
     query = F.array_join(F.array_sort(F.filter(F.split(query, "&"), lambda p: (p != "") & ~p.rlike(f"^{TRACKING}$"))), "&")
     return F.when(host(url) != "", F.concat(
-        F.lit("https://"), F.regexp_replace(host(url), r"^(?:www|m)\.", ""), F.regexp_replace(path(url), r"(?:\.html|/)$", ""),
+        F.lit("https://"), F.regexp_replace(host(url), _SAME_SITE, "") if across_hosts else host(url), F.regexp_replace(path(url), r"(?:\.html|/)$", ""),
         F.when(query != "", F.concat(F.lit("?"), query)).otherwise("")))
 
 
@@ -63,10 +67,10 @@ def resolved(target: Column, url: Column) -> Column:
 
 
 def aliases(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """Links (`source`, `target`) from each page's address to the one its site redirects it to, to
-    the canonical address that the page declares, and to where it refreshes; and from the latter
-    two to where their sites redirect them. Relative targets start from the page's address. NULLs
-    give no link."""
+    """Links (`source`, `target`, `declared`): from each page's address to the canonical address that
+    the page declares and to where it refreshes, and, not `declared` but inferred from their form, from
+    all of these to where their sites usually redirect them. Relative targets start from the page's
+    address. NULLs give no link."""
     tag = F.regexp_extract(html, r"""(?is)<link\b[^>]*\brel=["']?canonical\b[^>]*>""", 0)
     declared = F.regexp_extract(tag, r"""(?is)\bhref=["']?([^"'\s>]+)""", 1)
     refresh = F.regexp_extract(
@@ -74,9 +78,9 @@ def aliases(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame
     named = F.filter(F.array(declared, refresh), lambda t: t != "")
     named = pages.select(F.col(url).alias("source"), F.explode_outer(named).alias("target"))
     named = named.withColumn("target", resolved(F.col("target"), F.col("source")))
-    links = F.array(*(F.struct(F.col(a).alias("source"), b.alias("target")) for a, b in (
-        ("source", F.col("target")), ("source", canonical(F.col("source"))), ("target", canonical(F.col("target"))))))
-    return named.select(F.inline(links)).where("source != target").distinct()
+    links = F.array(*(F.struct(F.col(a).alias("source"), b.alias("target"), F.lit(declared).alias("declared")) for a, b, declared in (
+        ("source", F.col("target"), True), ("source", canonical(F.col("source")), False), ("target", canonical(F.col("target")), False))))
+    return named.select(F.inline(links)).where("source != target").groupBy("source", "target").agg(F.max("declared").alias("declared"))
 
 
 def own_rule(host: str, path: str, rules: list[tuple[str, str, str]]) -> Column:

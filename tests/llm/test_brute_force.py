@@ -126,8 +126,13 @@ def test_benchmark_passages(spark, docs, rows):
 
 
 @pytest.mark.parametrize("span", [50, 9])
-def test_repeated_passages(docs, rows, span):
-    seen, wanted = set(), {}
+def test_repeated_passages(spark, rows, span):
+    rng = random.Random(span)
+    rows = rows + [(2000 + i, f"start{i} " + " ".join(f"p{i % 7}-{k}" for k in range(1, i % 6 + 1)) * 3 + (" " + " ".join(
+        f"q{i}-{k}" for k in range(i + 1))) * 9 + f" end{i}") for i in range(40)]  # few words over and over
+    rows += [(3000 + i, "\n".join(rng.choice("xyz") * (i % 3 + 1) for _ in range(20))) for i in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    seen, wanted = {}, {}
     for key, text in sorted({r for r in rows if r[1]}, key=lambda r: (r[0] is not None, r[0] or 0)):
         lines = text.split("\n")
         filled = [i for i, line in enumerate(lines) if line.strip(" \t\r\f\v")]
@@ -136,15 +141,19 @@ def test_repeated_passages(docs, rows, span):
             in_window = filled[at : at + 3]
             window = tuple(lines[i].strip(" \t\r\f\v") for i in in_window)
             if window in seen:
-                gone.update(range(in_window[0], in_window[-1] + 1))
-            seen.add(window)
+                where, end = seen[window]
+                gone.update(range(max(in_window[0], end) if where == (key, text) else in_window[0], in_window[-1] + 1))
+            else:
+                seen[window] = (key, text), in_window[-1] + 1
         words = [(i, word) for i, line in enumerate(lines) for word in re.findall(SPACE + r"[\x20\x09-\x0D]*", line)]
         lost = set()
         for at in range(len(words) - span + 1):
             run = (span, *(word.strip(" \t\r\f\v") for _, word in words[at : at + span]))
             if run in seen:
-                lost.update(range(at, at + span))
-            seen.add(run)
+                where, end = seen[run]
+                lost.update(range(max(at, end) if where == (key, text) else at, at + span))
+            else:
+                seen[run] = (key, text), at + span
         shortened = {words[at][0] for at in lost}
         for i in shortened:
             lines[i] = "".join(word for at, (j, word) in enumerate(words) if i == j and at not in lost).rstrip(" \t\r\f\v")
@@ -184,3 +193,28 @@ def test_url_parts_and_rules(spark):
         fits = [(len(h + p), h + p, v) for v, h, p in rules if ("." + host).endswith("." + h) and path.startswith(p)]
         assert (r.host, r.path) == (host, path)
         assert (r["rule"], r.verdict) == (max(fits)[1:] if fits else (None, "allow"))
+
+
+def test_verdicts_spread_over_aliases(spark):
+    rng = random.Random(8)
+    hosts = ["a.com", "b.net", "c.org", "d.com", "e.com", "f.com"]
+    urls = [f"http://{h}/{k}" for h in hosts for k in range(25)]
+    links = [(rng.choice(urls), rng.choice(urls)) for _ in range(70)] + [(None, urls[0]), (urls[1], None), (urls[2], urls[2])]
+    rules = [("block", "b.net", "/"), ("allow", "c.org", "/1"), ("block", "c.org", "/")]
+    near = {u: {u} for u in urls}
+    for a, b in links:
+        if a and b and near[a] is not near[b]:
+            near[a] |= near[b]
+            for u in near[a]:
+                near[u] = near[a]
+
+    def own(url):
+        return False if "b.net" in url else "/1" in url[12:] if "c.org" in url else None
+
+    pages = spark.createDataFrame([(u,) for u in urls + urls[:5]], "url string")
+    got = url_rules.judge(pages, spark.createDataFrame(links, "source string, target string"), rules).collect()
+    assert len(got) == len(urls) + 5
+    for r in got:
+        group = {own(u) for u in near[r.url]} - {None}
+        allowed = own(r.url) if own(r.url) is not None else not group or True in group
+        assert (r.verdict == "allow", r.inherited) == (allowed, own(r.url) is None and bool(group))

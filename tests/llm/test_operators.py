@@ -48,7 +48,13 @@ def test_passages(spark, docs):
 def test_lines(spark):
     rows = [(1, "a\nb\nc\nd"), (2, "x\n b\nc\n\nd\ny"), (3, None), (4, ""), (5, "q\nq\nq\nq")]
     out = line_dedup.remove_repeated_passages(spark.createDataFrame(rows, "doc_id int, text string"))
-    assert {r.doc_id: r.text for r in out.collect()} == {1: "a\nb\nc\nd", 2: "x\ny", 3: None, 4: "", 5: "q"}
+    assert {r.doc_id: r.text for r in out.collect()} == {1: "a\nb\nc\nd", 2: "x\ny", 3: None, 4: "", 5: "q\nq\nq"}
+
+
+def test_first_occurrence_stays(spark):
+    rows = [(1, "row " + "0 1 " * 60 + "end", "kept"), (2, "a\nb\na\nb\na\nend", None)]
+    out = line_dedup.remove_repeated_passages(spark.createDataFrame(rows, "doc_id int, text string, _key string"))
+    assert {r.doc_id: (r.text, r._key) for r in out.collect()} == {1: ("row " + "0 1 " * 25 + "end", "kept"), 2: ("a\nb\na\nend", None)}
 
 
 def test_passages_within_lines(spark):
@@ -56,7 +62,7 @@ def test_passages_within_lines(spark):
             (6, " ".join(["new", *WORDS[:49]])), (7, "two\nlines"), (8, "two\n\nlines ")]
     out = line_dedup.remove_repeated_passages(spark.createDataFrame(rows, "doc_id int, text string"))
     assert {r.doc_id: (r.text, r.n_removed) for r in out.collect()} == {
-        1: (rows[0][1], 0), 2: ("other\nstart end", 1), 3: ("one line", 0), 4: ("", 1), 5: ("a b", 1), 6: (rows[5][1], 0),
+        1: (rows[0][1], 0), 2: ("other\nstart end", 1), 3: ("one line", 0), 4: ("", 1), 5: (" ".join("ab"[k % 2] for k in range(50)), 1), 6: (rows[5][1], 0),
         7: ("two\nlines", 0), 8: ("", 3)}
 
 
@@ -115,17 +121,25 @@ def test_declared_aliases(spark):
     pages = spark.createDataFrame([(page, '<link rel="canonical" href="/b/">'), ("http://p.org/", '<meta http-equiv="refresh" content="0; url=//www.k.org/l/">'),
                                    ("no address", '<link rel="canonical" href="/b/">'), ("https://q.org", None), (None, "")], "url string, html string")
     assert {tuple(r) for r in url_rules.aliases(pages).collect()} == {
-        (page, "http://a.org/b/"), (page, "https://a.org/x/y?q"), ("http://a.org/b/", "https://a.org/b"),
-        ("http://p.org/", "http://www.k.org/l/"), ("http://p.org/", "https://p.org"), ("http://www.k.org/l/", "https://k.org/l")}
+        (page, "http://a.org/b/", True), (page, "https://a.org/x/y?q", False), ("http://a.org/b/", "https://a.org/b", False),
+        ("http://p.org/", "http://www.k.org/l/", True), ("http://p.org/", "https://p.org", False),
+        ("http://www.k.org/l/", "https://k.org/l", False)}
+
+
+def test_sites_with_short_names_stay_apart(spark):
+    same = {"http://www.com/a": "https://www.com/a", "http://m.com/a": "https://m.com/a", "http://www.co.uk/a/": "https://www.co.uk/a",
+            "http://m.a.co.uk": "https://a.co.uk", "http://www.a.org/?ref=b&utm_source=x": "https://a.org?ref=b", "no address": None, None: None}
+    rows = spark.createDataFrame([(u,) for u in same], "url string")
+    assert {r.url: r.c for r in rows.select("url", url_rules.canonical(F.col("url")).alias("c")).collect()} == same
 
 
 def test_revisits(spark):
     def row(k, url, day, status, tag):
         return k, url, dt.datetime(2025, 1, day), status, [("ETag", tag), ("Content-Length", str(k))]
-    log = [row(1, "http://a.org/", 1, 200, "x"), row(2, "https://www.a.org", 2, 304, "W/x"), row(3, "http://a.org", 3, 200, "y"),
-           row(4, "http://a.org", 4, 304, "x"), row(5, "http://b.org", 4, 304, "x"), row(6, None, 4, 304, "x")]
+    log = [row(1, "http://a.org/", 1, 200, "x"), row(2, "https://a.org", 2, 304, "W/x"), row(3, "http://a.org", 3, 200, "y"),
+           row(4, "http://a.org", 4, 304, "x"), row(7, "http://m.a.org/", 4, 200, "m"), row(8, "http://a.org", 5, 304, "y"), row(5, "http://b.org", 4, 304, "x"), row(6, None, 4, 304, "x")]
     got = {r.record_id: r for r in revisits.resolve(spark.createDataFrame(
         log, f"record_id int, url string, captured_at timestamp, status int, headers {revisits.HEADERS}")).collect()}
     assert {k: (r.outcome, r.response_id) for k, r in got.items()} == {
-        1: ("full", 1), 2: ("resolved", 1), 3: ("full", 3), 4: ("changed", None), 5: ("missing", None), 6: ("missing", None)}
+        1: ("full", 1), 2: ("resolved", 1), 3: ("full", 3), 4: ("changed", None), 7: ("full", 7), 8: ("resolved", 3), 5: ("missing", None), 6: ("missing", None)}
     assert dict(map(tuple, got[2].headers)) == {"Content-Length": "1", "ETag": "W/x"}

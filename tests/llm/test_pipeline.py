@@ -26,7 +26,8 @@ def test_each_stage_takes_effect(spark, scratch):
     changed = prose(1).split(" ")
     changed[40] = "other"
     docs = [(1, prose(1)), (2, prose(1)), (3, " ".join(changed)), (4, prose(4)), (4, prose(4)), (5, None), (6, ""), (7, "spam and eggs " * 40),
-            (8, f"{prose(8)}\n{passage}"), (9, f"{passage}\n{prose(9)}"), (10, f"{prose(10)} {prose(77, 12)}"), (11, prose(11)), (None, prose(12))]
+            (8, f"{prose(8)}\n{passage}"), (9, f"{passage}\n{prose(9)}"), (10, f"{prose(10)} {prose(77, 12)}"), (11, prose(11)), (None, prose(12)),
+            (None, f"{prose(13)} {prose(77, 12)}"), (14, f"{passage}\nonly three words")]
     out = corpus_pipeline.run(spark, written(spark, scratch, docs, [(1, prose(77, 12)), (2, None)])).collect()
     left = {r.doc_id: r for r in out}
     assert len(out) == len(left) and set(left) == {1, 4, 8, 9, 11, None}
