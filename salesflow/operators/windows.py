@@ -71,29 +71,27 @@ def running_sum(df: DataFrame, value: str, key: str, order: str, out: str,
 
     Rows with equal ``order`` are peers and share one total (a RANGE frame); NULL
     values are ignored and an all-NULL prefix gives NULL. NULL keys form one group.
-    A NULL ``order`` is at most no value: such rows total among themselves only.
+    A NULL ``order`` comes before all values.
     """
-    df = df.withColumn("_no_order", F.col(order).isNull())
     cold, hot, _ = _split_hot(df, key, hot_keys)
-    w = (Window.partitionBy(key, "_no_order").orderBy(order)
+    w = (Window.partitionBy(key).orderBy(F.col(order).asc_nulls_first())
          .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     parts = [cold.withColumn(out, F.sum(value).over(w))]
     if hot is not None:
         # Peers are summed first, so any number of them is one row in a slice.
-        peers = hot.groupBy(key, "_no_order", order).agg(F.sum(value).alias("_s"))
+        peers = hot.groupBy(key, order).agg(F.sum(value).alias("_s"))
         peers = _ordered_slices(peers, key, [F.col(order).asc_nulls_first()], slices)
-        group = [key, "_no_order"]
-        so_far = Window.partitionBy(*group, _SLICE).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        before = Window.partitionBy(*group).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-        offsets = peers.groupBy(*group, _SLICE).agg(F.sum("_s").alias("_s")).select(
-            *group, _SLICE, F.sum("_s").over(before).alias("_off"))
-        local = _join_slices(peers.withColumn("_local", F.sum("_s").over(so_far)), offsets, group)
+        so_far = Window.partitionBy(key, _SLICE).orderBy(F.col(order).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        before = Window.partitionBy(key).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+        offsets = peers.groupBy(key, _SLICE).agg(F.sum("_s").alias("_s")).select(
+            key, _SLICE, F.sum("_s").over(before).alias("_off"))
+        local = _join_slices(peers.withColumn("_local", F.sum("_s").over(so_far)), offsets, [key])
         total = F.coalesce(F.col("_local") + F.col("_off"), F.col("_local"), F.col("_off"))
         if result_type is None:
             result_type = parts[0].schema[out].dataType.simpleString()
         totals = local.select(F.struct(key, order).alias("_ko"), total.cast(result_type).alias(out))
         parts.append(hot.withColumn("_ko", F.struct(key, order)).join(totals, "_ko").drop("_ko"))
-    return _union(parts).drop("_no_order")
+    return _union(parts)
 
 
 def row_number_by(df: DataFrame, key: str, order: Sequence[Column], out: str,

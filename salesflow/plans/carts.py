@@ -80,8 +80,8 @@ def product_recommendations(pages: DataFrame, k: int = 10) -> DataFrame:
     """
     items = pages.select(F.explode("carts").alias("c")).select(
         F.col("c.id").alias("cart_id"), F.col("c.userId").alias("customer_id"), F.explode("c.products.id").alias("product_id"))
-    items = items.where("product_id is not null")
-    baskets = (items.where("cart_id is not null").groupBy("cart_id")
+    items = items.where("product_id is not null and cart_id is not null")
+    baskets = (items.groupBy("cart_id")
                .agg(F.collect_set("product_id").alias("held")))
     carts_with = baskets.select(F.explode("held").alias("product_id")).groupBy("product_id").agg(F.count("*").alias("n"))
     pairs = (baskets.select("held", F.explode("held").alias("product_id"))
@@ -91,7 +91,12 @@ def product_recommendations(pages: DataFrame, k: int = 10) -> DataFrame:
                .join(carts_with.select(F.col("product_id").alias("other"), F.col("n").alias("m")), "other")
                .select("product_id", "other", (F.col("both") / (F.col("n") + F.col("m") - F.col("both"))).alias("score")))
     owned = items.where("customer_id is not null").select("customer_id", "product_id").distinct()
-    scored = owned.join(similar, "product_id").groupBy("customer_id", "other").agg(F.max("score").alias("score"))
+    # Of a product's list, a customer who has h products needs the first k + h entries: k of them are new to
+    # them and go before all later ones.
+    similar = similar.withColumn("place", F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("score"), "other")))
+    asking = owned.join(owned.groupBy("customer_id").agg(F.count("*").alias("h")), "customer_id")
+    near = asking.join(similar, (asking["product_id"] == similar["product_id"]) & (F.col("place") <= F.col("h") + k))
+    scored = near.groupBy("customer_id", "other").agg(F.max("score").alias("score"))
     new = scored.withColumnRenamed("other", "product_id").join(owned, ["customer_id", "product_id"], "left_anti")
     best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (new.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)

@@ -90,13 +90,13 @@ def _typed(df: DataFrame, types: dict) -> DataFrame:
 def import_cart_export(spark: SparkSession, path: str) -> DataFrame:
     """Typed cart item rows from a cart export; each item gets the fields of its cart and page.
     Empty fields are NULL."""
-    raw = read_text_csv(spark, path, CART_ITEM_COLUMNS, missing_as_null=False)
+    raw = read_text_csv(spark, path, CART_ITEM_COLUMNS)
     return _typed(_blanks_as_null(fill_down(raw, [CART_PARENT_COLUMNS, PAGE_COLUMNS])), CART_ITEM_TYPES)
 
 
 def import_profile_export(spark: SparkSession, path: str) -> DataFrame:
     """Typed flat profile rows from a profile export; empty fields are NULL."""
-    raw = read_text_csv(spark, path, list(PROFILE_TYPES), missing_as_null=False)
+    raw = read_text_csv(spark, path, list(PROFILE_TYPES))
     return _typed(_blanks_as_null(raw.drop("_row")), PROFILE_TYPES)
 
 

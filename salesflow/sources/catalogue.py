@@ -22,9 +22,13 @@ def _decimal_number(c):
 
 def with_records(pulls: DataFrame) -> DataFrame:
     """Add ``records`` (the parsed array, NULL when unusable) and ``problem`` (why)."""
-    parsed = F.from_json(F.col("body"), RECORD_SCHEMA, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    text = F.btrim(F.col("body"), F.lit(" \t\r\n"))  # what JSON counts as white space
-    is_array = text.startswith("[") & text.endswith("]") & ~F.exists(parsed, lambda r: r.isNull())
+    # The reader stops after the first complete value. So the body is read as the first of two, and
+    # whatever else it holds leaves the second, a hash of the body, out of its place.
+    text, mark = F.btrim(F.col("body"), F.lit(" \t\r\n")), F.xxhash64("body").cast("string")  # what JSON counts as white space
+    both = F.from_json(F.concat(F.lit("["), text, F.lit(',[{"id":"'), mark, F.lit('"}]]')), f"array<{RECORD_SCHEMA}>",
+                       {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    parsed = F.when((F.size(both) == 2) & (F.get(F.get(both, F.lit(1)), F.lit(0))["id"] == mark), F.get(both, F.lit(0)))
+    is_array = text.startswith("[") & ~F.exists(parsed, lambda r: r.isNull())
     problem = (F.when(F.col("http_status") != 200, F.concat(F.lit("HTTP status "), F.col("http_status").cast("string")))
                .when(~F.coalesce(is_array, F.lit(False)) | parsed.isNull(), F.lit("Body is not a JSON array of objects")))
     return pulls.withColumn("records", F.when(problem.isNull(), parsed)).withColumn("problem", problem)

@@ -53,11 +53,12 @@ def test_current_price_changes_and_rank(spark, scratch):
 def test_strict_bodies(spark):
     good = '[{"id": 1, "title": "A"}]'
     # Made-up bodies: white space around an array is fine, all else is not JSON or no array of objects.
-    bodies = ["\n\t" + good + "\r\n", "[{'id': 1}]", good + " more", "[null]", '[{"id": 1, "price": NaN}]']
+    bodies = ["\n\t" + good + "\r\n", "[{'id': 1}]", good + " more", "[null]", '[{"id": 1, "price": NaN}]', good + good, good + "]", good + "," + good,
+              good + "]," + "[" + good, good + ',"x":[]', good + ' x ]', good + '} ]', "[1, 2]", "[[]]", " [ ] "]
     rows = [(i, dt.datetime(2025, 1, 1), "/products", 200, b) for i, b in enumerate(bodies)]
     p = spark.createDataFrame(rows, PULLS)
     assert [r.pull_id for r in catalogue.catalogue_parse(p).collect()] == [0]
-    assert {r.pull_id for r in catalogue.catalogue_quarantine(p).collect()} == {1, 2, 3, 4}
+    assert {r.pull_id for r in catalogue.catalogue_quarantine(p).collect()} == set(range(1, len(bodies) - 1))
 
 
 def test_upsert_breaks_ties_by_pull(spark, scratch):

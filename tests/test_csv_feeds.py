@@ -1,9 +1,12 @@
 """Raw feeds read from CSV files keep receipt order and load like the Parquet feeds."""
 
+import csv
+import io
 import os
+import random
 
 from salesflow.plans import feeds
-from salesflow.sources.csv_files import read_feed_csv
+from salesflow.sources.csv_files import read_feed_csv, text_records
 
 
 def write(path, name, text):
@@ -44,3 +47,28 @@ def test_csv_feeds_validate_in_file_order(spark, scratch):
     counts = {r.source_table: (r.rows_read, r.rows_loaded) for r in result.counts.collect()}
     assert counts == {"customers": (5, 1), "products": (2, 1), "orders": (4, 2), "total": (11, 4)}
     assert spark.read.option("header", True).csv(f"{scratch}/load/dead_letter").count() == 7
+
+
+def test_records_do_not_depend_on_splits(spark, scratch):
+    # Made-up records with line breaks, doubled quotes and blank lines, against Python's csv module.
+    rng = random.Random(2)
+    cells = ["a", "", "b c", 'say "hi"', "one\ntwo", "\n", ',"', "\r\n\r\n", "é\n" * 9]
+    for name in ("1.csv", "2.csv"):
+        rows = [["h1", "h2", "h3"]] + [[str(i), *rng.choices(cells, k=2)] for i in range(400)]
+        out = io.StringIO(newline="")
+        csv.writer(out, lineterminator="\r\n" if name == "1.csv" else "\n").writerows(rows)
+        write(f"{scratch}/in", name, out.getvalue().replace("\n7,", "\n\n7,", 1))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    for size in (old, "64", "1000"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        try:
+            got = {}
+            for r in text_records(spark, f"{scratch}/in").collect():
+                got.setdefault(r.file[-5:], {})[r.record_no] = r.record
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+        for name, records in got.items():
+            with open(f"{scratch}/in/{name}", encoding="utf-8", newline="") as file:
+                wanted = [r for r in csv.reader(file) if r]
+            assert sorted(records) == list(range(1, len(wanted) + 1))
+            assert [next(csv.reader(io.StringIO(records[k], newline=""))) for k in sorted(records)] == wanted

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesflow.plans import carts, exports, profiles
-from salesflow.sources.tables import read_table
+from salesflow.sources.tables import CART_PAGE_SCHEMA, read_table
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -50,7 +50,7 @@ def test_cart_import_across_many_splits_of_one_file(spark, scratch):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
     try:
         from salesflow.sources.csv_files import read_text_csv
-        raw = read_text_csv(spark, path, exports.CART_ITEM_COLUMNS, missing_as_null=False)
+        raw = read_text_csv(spark, path, exports.CART_ITEM_COLUMNS)
         splits = raw.select("_row.block").distinct().count()
         back = exports.import_cart_export(spark, path)
         flat = carts.flatten_cart_items(pages.distinct()).drop("item_pos")
@@ -58,3 +58,21 @@ def test_cart_import_across_many_splits_of_one_file(spark, scratch):
         assert back.exceptAll(flat).count() == 0 and flat.exceptAll(back).count() == 0
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+
+
+def test_line_breaks_in_titles_survive(spark, scratch):
+    # Made-up carts whose titles hold line breaks, quotes and what looks like other records.
+    titles = ["two\nlines", "\r\n\r\n", 'a "quoted"\n"1","2"\r\n', "plain", "x" * 300 + "\n" * 40, None]
+    pages = spark.createDataFrame([([(i, [(i * 10 + k, t, 1.5, 1, 1.5, 0.0, 1.5, None) for k, t in enumerate(titles)], 9.0, 9.0, i, 6, 6)
+                                     for i in range(p * 5, p * 5 + 5)], 50, p * 5, 5) for p in range(10)], CART_PAGE_SCHEMA)
+    flat = carts.flatten_cart_items(pages).drop("item_pos")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    for size in (old, "100", "777"):
+        path = f"{scratch}/{size}"
+        exports.write_cart_export(pages, path)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        try:
+            back = exports.import_cart_export(spark, path)
+            assert back.exceptAll(flat).count() == 0 and flat.exceptAll(back).count() == 0
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", old)

@@ -29,7 +29,7 @@ def as_set(df, cols):
 def test_running_sum(spark, hot_everything, hot):
     df = payments(spark)
     got = running_sum(df, "amount", "k", "day", "rt", "double", hot_keys=None if hot else [])
-    w = (Window.partitionBy("k", F.col("day").isNull()).orderBy("day")
+    w = (Window.partitionBy("k").orderBy("day")
          .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     exp = df.withColumn("rt", F.sum("amount").over(w))
     cols = ["k", "pid", "amount", "day", "rt"]
