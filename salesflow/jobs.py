@@ -6,11 +6,10 @@ schemas of ``salesflow.sources.tables`` and returns the result as a DataFrame.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from salesflow.plans import accounts, carts, catalogue, exports, feed_runs, feeds, ledger, payments, profiles, reports
+from salesflow.plans import accounts, carts, catalogue, exports, feed_runs, feeds, ledger, payments, profiles, reports, run_history
 from salesflow.plans.load import LoadBlocked, counts_frame, loaded_tables, validate_load_job
 from salesflow.session import new_work_dir, written
 from salesflow.sources.tables import read_table
@@ -59,6 +58,10 @@ def typed_products(spark, base_dir):
     return feeds.typed_products(feeds.validate_products(_t(spark, base_dir, "product_feed")))
 
 
+def feed_profile(spark, base_dir):
+    return feeds.feed_profile(dict(zip(("customers", "products", "orders"), feeds.read_feeds(spark, base_dir))))
+
+
 def rejections_by_month(spark, base_dir):
     return feeds.rejections_by_month(feeds.validated_feeds(spark, base_dir))
 
@@ -123,6 +126,13 @@ def approx_distinct_customers_by_month(spark, base_dir):
     return ledger.approx_distinct_customers_by_month(_t(spark, base_dir, "order_ledger"))
 
 
+def active_customers_by_period(spark, base_dir, out_dir=None):
+    """Store a summary per order month, then estimate the customers of every period from the summaries."""
+    out_dir = out_dir or new_work_dir(spark, "month-summaries")
+    ledger.store_month_summaries(_t(spark, base_dir, "order_ledger"), out_dir)
+    return ledger.active_customers_by_period(spark, out_dir)
+
+
 def customer_retention(spark, base_dir):
     return ledger.customer_retention(_t(spark, base_dir, "order_ledger"))
 
@@ -213,6 +223,14 @@ def repeated_payment_records(spark, base_dir):
     return payments.repeated_payment_records(_pay(spark, base_dir))
 
 
+def failed_payment_episodes(spark, base_dir):
+    return payments.failed_payment_episodes(_pay(spark, base_dir))
+
+
+def payment_totals_as_known(spark, base_dir):
+    return payments.payment_totals_as_known(_pay(spark, base_dir))
+
+
 def payments_without_order(spark, base_dir):
     return payments.payments_without_order(_pay(spark, base_dir), _t(spark, base_dir, "order_ledger"))
 
@@ -260,14 +278,19 @@ def flatten_profiles(spark, base_dir):
     return profiles.flatten_profiles(_t(spark, base_dir, "profile_docs"))
 
 
-def profile_current(spark, base_dir):
-    return profiles.profile_current(_t(spark, base_dir, "profile_docs"))
+def profile_current(spark, base_dir, out_dir=None):
+    """Upsert the profile documents into the customer profile table; returns the table."""
+    return profiles.upsert_profiles(_t(spark, base_dir, "profile_docs"), out_dir or new_work_dir(spark, "profiles"))
 
 
 def duplicate_accounts(spark, base_dir):
     return accounts.duplicate_accounts(_t(spark, base_dir, "customer_feed"), _t(spark, base_dir, "profile_docs"))
 
 
+def similar_accounts(spark, base_dir):
+    return accounts.similar_accounts(feeds.validate_customers(_t(spark, base_dir, "customer_feed")))
+
+
 def flatten_cart_items(spark, base_dir):
     return carts.flatten_cart_items(_t(spark, base_dir, "cart_pages"))
 
@@ -288,6 +311,10 @@ def product_recommendations(spark, base_dir):
     return carts.product_recommendations(_t(spark, base_dir, "cart_pages"))
 
 
+def frequent_product_sets(spark, base_dir):
+    return carts.frequent_product_sets(_t(spark, base_dir, "cart_pages"))
+
+
 def catalogue_parse(spark, base_dir):
     return catalogue.catalogue_parse(_t(spark, base_dir, "catalogue_pulls"))
 
@@ -296,8 +323,10 @@ def catalogue_ingest(spark, base_dir):
     return catalogue.catalogue_ingest(_t(spark, base_dir, "catalogue_pulls"))
 
 
-def catalogue_current(spark, base_dir):
-    return catalogue.catalogue_current(_t(spark, base_dir, "catalogue_pulls"))
+def catalogue_current(spark, base_dir, out_dir=None):
+    """Upsert the responses into the current catalogue table; returns the table."""
+    records = catalogue.catalogue_parse(_t(spark, base_dir, "catalogue_pulls"))
+    return catalogue.upsert_current_catalogue(records, out_dir or new_work_dir(spark, "current-catalogue"))
 
 
 def catalogue_price_changes(spark, base_dir):
@@ -338,6 +367,25 @@ def load_history(spark, base_dir, out_dir=None):
     return feed_runs.validate_runs(_t(spark, base_dir, "csv_exports"), out_dir or new_work_dir(spark, "csv-history")).history
 
 
+def _loaded_runs(spark, base_dir):
+    """What every run loaded, and the runs' ids."""
+    path = new_work_dir(spark, "csv-load")
+    loads = feed_runs.load_runs(_t(spark, base_dir, "csv_exports"), path)
+    return loads, spark.read.parquet(f"{path}/history").where(~F.col("blocked")).select("run_id")
+
+
+def report_history(spark, base_dir, out_dir=None):
+    """The sales reports of every load run, with the change from the run before. ``out_dir`` holds them
+    from one call to the next."""
+    return run_history.update_report_history(*_loaded_runs(spark, base_dir), out_dir or new_work_dir(spark, "report-history"))
+
+
+def record_history(spark, base_dir, out_dir=None):
+    """From which load run to which every customer and product had the same values. ``out_dir`` holds
+    the periods from one call to the next."""
+    return run_history.update_record_history(*_loaded_runs(spark, base_dir), out_dir or new_work_dir(spark, "record-history"))
+
+
 def profile_csv_import(spark, base_dir, out_dir=None):
     """The typed new_customers table, from the exported profile files."""
     return exports.import_profile_files(_t(spark, base_dir, "csv_exports"), out_dir or new_work_dir(spark, "new-customers"))
@@ -346,10 +394,10 @@ def profile_csv_import(spark, base_dir, out_dir=None):
 def catalogue_append(spark, base_dir, out_dir=None):
     """Append each month's catalogue records to the imported products table; returns the table."""
     pulls = _t(spark, base_dir, "catalogue_pulls")
-    out_dir, table = out_dir or new_work_dir(spark, "imported-products"), None
+    out_dir = out_dir or new_work_dir(spark, "imported-products")
     for month in catalogue.fetch_months(pulls):
-        table = catalogue.append_imported_products(pulls, out_dir, month)
-    return table if table is not None else catalogue.append_imported_products(pulls, out_dir, dt.date(1970, 1, 1))
+        catalogue.append_imported_products(pulls, out_dir, month)
+    return catalogue.imported_products(spark, out_dir)
 
 
 def catalogue_quarantine(spark, base_dir):

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesflow.session import new_work_dir, written
+
 ITEM_FIELDS = ["id", "title", "price", "quantity", "total", "discountPercentage", "discountedTotal", "thumbnail"]
 CART_FIELDS = ["id", "total", "discountedTotal", "userId", "totalProducts", "totalQuantity"]
 
@@ -101,3 +104,22 @@ def product_recommendations(pages: DataFrame, k: int = 10) -> DataFrame:
     best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (new.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("customer_id", "rank", "product_id", "score"))
+
+
+def frequent_product_sets(pages: DataFrame, min_carts: int = 3) -> DataFrame:
+    """All sets of three or more products that at least ``min_carts`` carts hold completely.
+
+    Spark's parallel FP-growth counts them: each group of products gets the carts that hold them as a
+    prefix tree of its own. Smaller carts hold no such set and are left out first.
+    """
+    items = pages.select(F.explode("carts").alias("c")).select(F.col("c.id").alias("cart_id"), F.explode("c.products.id").alias("product_id"))
+    baskets = (items.where("cart_id is not null and product_id is not null").groupBy("cart_id")
+               .agg(F.collect_set("product_id").alias("items")).where(F.size("items") >= 3))
+    baskets = written(baskets.select("items"), new_work_dir(pages.sparkSession, "baskets"))
+    carts = baskets.count()
+    if carts < min_carts:
+        return pages.sparkSession.createDataFrame([], "products string, size int, carts bigint")
+    # The share is half a cart lower, so that rounding cannot raise the bound.
+    found = FPGrowth(itemsCol="items", minSupport=(min_carts - 0.5) / carts).fit(baskets).freqItemsets.where(F.size("items") >= 3)
+    return found.select(F.array_join(F.sort_array("items").cast("array<string>"), ",").alias("products"),
+                        F.size("items").alias("size"), F.col("freq").alias("carts"))

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from salesflow.functions.text import ustrip
 from salesflow.operators.ranking import rank_by
 from salesflow.operators.windows import shift_by
-from salesflow.sinks.appended import AppendedTable
-from salesflow.sinks.versioned import VersionedTable
+from salesflow.sinks.partitions import replace_partitions, stored, upsert
 from salesflow.sources.catalogue import parse_pulls
 
 CURRENT_COLUMNS = ["product_id", "title", "price", "category", "updated_at"]
@@ -45,15 +44,19 @@ def append_imported_products(pulls: DataFrame, path: str, month: dt.date) -> Dat
     """Append the records fetched in the calendar month (UTC) of ``month`` to the imported
     products table at ``path``; returns the whole table.
 
-    The month's rows appear all together or not at all, and running a month again replaces them.
+    Each month is a partition, and running a month again replaces it.
     """
     first = dt.datetime(month.year, month.month, 1, tzinfo=dt.timezone.utc)
     following = (first + dt.timedelta(days=31)).replace(day=1)
     landed = pulls.where((F.col("fetched_at") >= F.lit(first)) & (F.col("fetched_at") < F.lit(following)))
-    name = f"{first:%Y-%m}"
-    table = AppendedTable(pulls.sparkSession, path)
-    table.append(catalogue_ingest(landed).select(F.lit(name).alias("load_month"), "product_id", "title", "price", "category"), name)
-    return table.read()
+    rows = catalogue_ingest(landed).select("product_id", "title", "price", "category", F.lit(f"{first:%Y-%m}").alias("load_month"))
+    replace_partitions(rows, path, "load_month")
+    return imported_products(pulls.sparkSession, path)
+
+
+def imported_products(spark: SparkSession, path: str) -> DataFrame:
+    table = stored(spark, path, "product_id bigint, title string, price double, category string, load_month string")
+    return table.select("load_month", "product_id", "title", "price", "category")
 
 
 def fetch_months(pulls: DataFrame) -> list[dt.date]:
@@ -75,13 +78,16 @@ def catalogue_current(pulls: DataFrame) -> DataFrame:
     return latest_records(catalogue_parse(pulls)).select(*CURRENT_COLUMNS)
 
 
-def upsert_current_catalogue(spark: SparkSession, pulls: DataFrame, path: str) -> int:
-    """Merge the pulls into the current catalogue table at ``path``; newest record wins.
+def upsert_current_catalogue(records: DataFrame, path: str) -> DataFrame:
+    """Merge parsed records into the current catalogue table at ``path``; returns the table. The newest
+    record wins, so merging the same records again, or older ones, changes nothing."""
+    upsert(latest_records(records), path, ["product_id"], ["updated_at", "pull_id", "position"])
+    return stored_catalogue(records.sparkSession, path)
 
-    Re-running on the same pulls commits a snapshot equal to the previous one.
-    """
-    table = VersionedTable(spark, path)
-    return table.upsert_latest(latest_records(catalogue_parse(pulls)), "product_id", ["updated_at", "pull_id", "position"])
+
+def stored_catalogue(spark: SparkSession, path: str) -> DataFrame:
+    schema = "product_id bigint, title string, price double, category string, updated_at timestamp"
+    return stored(spark, path, schema).select(*CURRENT_COLUMNS)
 
 
 def catalogue_price_changes(pulls: DataFrame) -> DataFrame:

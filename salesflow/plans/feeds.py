@@ -373,3 +373,29 @@ def customer_order_summary(feeds: ValidatedFeeds) -> DataFrame:
         F.coalesce(F.col("completed_orders"), F.lit(0)).cast("long").alias("completed_orders"),
         F.col("completed_spend").cast("decimal(20,2)").alias("completed_spend"),
         "first_order_date", "last_order_date")
+
+
+def feed_profile(feeds: dict[str, DataFrame]) -> DataFrame:
+    """Per feed and column: rows, missing values, different texts, numbers, lengths and the most frequent text.
+
+    Every value is counted once by its text, so a value that very many rows share is one row from there on.
+    """
+    cells = None
+    for table, feed in feeds.items():
+        columns = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in feed.columns if c != "line_no"]
+        part = feed.select(F.lit(table).alias("source_table"), F.inline(F.array(*columns)))
+        cells = part if cells is None else cells.unionByName(part)
+    values = cells.groupBy("source_table", "column_name", "value").agg(F.count("*").alias("n"))
+    here = ~is_missing("value")
+    first = F.min(F.when(here, F.struct((-F.col("n")).alias("less"), "value")))
+
+    def total(condition) -> F.Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
+
+    out = values.groupBy("source_table", "column_name").agg(
+        F.sum("n").alias("rows"), total(~here).alias("missing"), F.count_if(here).alias("distinct_values"),
+        total(here & number("value").isNotNull()).alias("numbers"), F.min(F.when(here, F.char_length("value"))).alias("min_length"),
+        F.max(F.when(here, F.char_length("value"))).alias("max_length"), first.alias("_first"))
+    # Without any value, none is the most frequent, on no rows.
+    return out.withColumn("most_frequent", F.col("_first.value")).withColumn(
+        "most_frequent_rows", F.coalesce(-F.col("_first.less"), F.lit(0))).drop("_first")

@@ -328,3 +328,49 @@ def order_payment_reconciliation(payments: DataFrame, ledger: DataFrame) -> Data
                .when(F.col("status").isin("shipped", "delivered") & (F.col("_done") == 0), "shipped but unpaid")
                .when(F.col("other_payers") > 0, "other payer").otherwise("ok"))
     return orders.withColumn("finding", finding).drop("_done")
+
+
+def failed_payment_episodes(payments: DataFrame, days: int = 3) -> DataFrame:
+    """Runs of failed payments of an order, each at most ``days`` after the one before, and whether a
+    completed payment follows the last of them in time.
+
+    The row after a failure decides: another failure in time goes on with the episode, a completed
+    payment in time ends it, and anything later leaves it lapsed. An order has few payments, so
+    its rows fit one task.
+    """
+    rows = distinct_records(payments, ["payment_id", "order_id", "payment_date", "status"]).where(
+        F.col("order_id").isNotNull() & F.col("payment_date").isNotNull() & F.col("status").isin("Failed", COMPLETED))
+    order = Window.partitionBy("order_id").orderBy("payment_date", "payment_id")
+    failed = F.col("status") == "Failed"
+    in_time = F.date_diff("payment_date", F.lag("payment_date").over(order)) <= days
+    goes_on = F.coalesce((F.lag("status").over(order) == "Failed") & in_time, F.lit(False))
+    next_in_time = F.date_diff(F.lead("payment_date").over(order), "payment_date") <= days
+    paid = F.when((F.lead("status").over(order) == COMPLETED) & next_in_time, F.lead("payment_id").over(order))
+    marked = rows.select("order_id", "payment_id", "payment_date", "status", paid.alias("_paid"),
+                         F.when(failed & ~goes_on, F.col("payment_id")).alias("_first"))
+    episodes = marked.withColumn("first_payment_id", F.last("_first", ignorenulls=True).over(order)).where(failed)
+    out = episodes.groupBy("order_id", "first_payment_id").agg(
+        F.count("*").cast("int").alias("failures"), F.min("payment_date").alias("first_failed"),
+        F.max("payment_date").alias("last_failed"), F.max("_paid").alias("recovered_by"))
+    outcome = F.when(F.col("recovered_by").isNotNull(), "recovered").otherwise("lapsed")
+    return out.select("order_id", "first_payment_id", "failures", "first_failed", "last_failed", outcome.alias("outcome"), "recovered_by")
+
+
+def payment_totals_as_known(payments: DataFrame) -> DataFrame:
+    """What each month's completed payments came to at every month-end since, as far as recorded by then.
+
+    Payments are summed per month and month of record; all that follows works on these few rows.
+    """
+    rows = distinct_records(payments, ["payment_id", "amount", "payment_date", "status", "recorded_at"]).where(
+        (F.col("status") == COMPLETED) & F.col("payment_date").isNotNull())
+    recorded = F.trunc(F.date_from_unix_date(F.floor(F.unix_seconds("recorded_at") / 86400).cast("int")), "month")
+    sums = rows.groupBy(F.trunc("payment_date", "month").alias("m"), recorded.alias("r")).agg(F.sum("amount").alias("added"))
+    latest = F.max("last").over(Window.partitionBy(F.lit(0)))  # one row for each month
+    months = sums.groupBy("m").agg(F.max("r").alias("last")).withColumn("last", latest).where("m <= last")
+    closings = months.select("m", F.explode(F.sequence("m", "last", F.expr("interval 1 month"))).alias("r"))
+    added = sums.groupBy("m", F.greatest("m", "r").alias("r")).agg(F.sum("added").alias("added"))
+    so_far = Window.partitionBy("m").orderBy("r")
+    amount = F.coalesce("added", F.lit(0)).cast("decimal(20,2)")
+    return closings.join(added, ["m", "r"], "left").select(
+        month_key("m").alias("month"), month_key("r").alias("closing_month"),
+        F.sum(amount).over(so_far).cast("decimal(20,2)").alias("known_amount"), amount.alias("added_amount"))

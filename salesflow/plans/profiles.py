@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesflow.operators.nested import flatten_columns
+from salesflow.sinks.partitions import stored, upsert
 
 # Leaf paths of a profile document, in document order.
 PROFILE_LEAVES = [
@@ -38,10 +39,10 @@ def profile_names(docs: DataFrame) -> DataFrame:
     return profile_current(docs).select(F.col("id").alias("customer_id"), "firstname", "lastname")
 
 
-def upsert_profiles(docs: DataFrame, path: str) -> int:
-    """Merge documents into the customer profile table at ``path`` by id.
+def upsert_profiles(docs: DataFrame, path: str) -> DataFrame:
+    """Merge documents into the customer profile table at ``path`` by id; returns the table.
 
     The higher revision always wins, so an older document never replaces a newer one.
     """
-    from salesflow.sinks.versioned import VersionedTable
-    return VersionedTable(docs.sparkSession, path).upsert_latest(profile_current(docs), "id", ["__v"])
+    upsert(profile_current(docs), path, ["id"], ["__v"])
+    return stored(docs.sparkSession, path, "id bigint, __v int, email string, firstname string, lastname string, city string").drop("bucket")

@@ -1 +1 @@
-"""Writers: CSV datasets, report text, and versioned snapshot tables for upserts."""
+"""Writers: partitioned tables for reruns and upserts, databases and catalog definitions."""

@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from salesflow.plans.catalogue import CURRENT_COLUMNS, latest_records
-from salesflow.sinks.versioned import VersionedTable
+from salesflow.plans.catalogue import stored_catalogue, upsert_current_catalogue
 from salesflow.sources.catalogue import parse_pulls
 from salesflow.sources.tables import SCHEMAS
 
@@ -20,15 +19,11 @@ from salesflow.sources.tables import SCHEMAS
 def start_catalogue_stream(spark: SparkSession, source_dir: str, work_dir: str,
                            files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
     """Maintain ``work_dir/current`` from catalogue pull files in ``source_dir``."""
-    table_path = f"{work_dir}/current"
-
     def process(pulls: DataFrame, batch_id: int) -> None:
-        s = pulls.sparkSession
         pulls = pulls.persist()
         records, quarantine = parse_pulls(pulls)
         quarantine.write.mode("overwrite").parquet(f"{work_dir}/quarantine/batch={batch_id}")
-        VersionedTable(s, table_path).upsert_latest(
-            latest_records(records), "product_id", ["updated_at", "pull_id", "position"], batch_id)
+        upsert_current_catalogue(records, f"{work_dir}/current")
         pulls.unpersist()
 
     stream = (spark.readStream.schema(SCHEMAS["catalogue_pulls"])
@@ -39,8 +34,4 @@ def start_catalogue_stream(spark: SparkSession, source_dir: str, work_dir: str,
 
 
 def current_catalogue(spark: SparkSession, work_dir: str) -> DataFrame:
-    df = VersionedTable(spark, f"{work_dir}/current").read()
-    if df is None:
-        return spark.createDataFrame([], "product_id bigint, title string, price double, category string, "
-                                         "updated_at timestamp")
-    return df.select(*CURRENT_COLUMNS)
+    return stored_catalogue(spark, f"{work_dir}/current")

@@ -31,6 +31,16 @@ def test_approx_distinct_within_five_percent(spark, folder):
         assert abs(got[month] - n) <= 0.05 * n
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_customers_of_periods_within_five_percent(spark, scratch, folder):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    _, rows = duckdb_rows(tolerance_statements()["active_customers_by_period"], base)
+    exact = {r[:2]: r[2] for r in rows}
+    for _ in range(2):  # a rerun replaces the stored months
+        got = {(r.from_month, r.to_month): r.customers for r in jobs.active_customers_by_period(spark, base, scratch).collect()}
+    assert set(got) == set(exact) and all(abs(got[k] - n) <= 0.05 * n for k, n in exact.items())
+
+
 def test_approx_quantiles_rank_error(spark):
     base = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     got = {r.method: r for r in jobs.approx_amount_quantiles_by_method(spark, base).collect()}

@@ -43,11 +43,9 @@ def test_current_price_changes_and_rank(spark, scratch):
     assert changes == [(5, 5, 10.5, 12.0), (6, 6, 7.25, 1.0), (6, 5, 1.0, None)]
     ranks = {r.product_id: r.price_rank for r in catalogue.catalogue_price_rank(p).collect()}
     assert ranks == {5: 1, 6: 2}
-    v1 = catalogue.upsert_current_catalogue(spark, p, f"{scratch}/current")
-    v2 = catalogue.upsert_current_catalogue(spark, p, f"{scratch}/current")
-    a = spark.read.parquet(f"{scratch}/current/v={v1}").collect()
-    b = spark.read.parquet(f"{scratch}/current/v={v2}").collect()
-    assert sorted(a) == sorted(b) and v2 == v1 + 1
+    records = catalogue.catalogue_parse(p)
+    once = catalogue.upsert_current_catalogue(records, f"{scratch}/current").collect()
+    assert sorted(once) == sorted(cur.values()) == sorted(catalogue.upsert_current_catalogue(records, f"{scratch}/current").collect())
 
 
 def test_strict_bodies(spark):
@@ -67,5 +65,5 @@ def test_upsert_breaks_ties_by_pull(spark, scratch):
                 for i in (3, 9))
     for n, order in enumerate(((old, new), (new, old))):
         for p in order:
-            v = catalogue.upsert_current_catalogue(spark, p, f"{scratch}/{n}")
-        assert [r.title for r in spark.read.parquet(f"{scratch}/{n}/v={v}").collect()] == ["9"]
+            table = catalogue.upsert_current_catalogue(catalogue.catalogue_parse(p), f"{scratch}/{n}")
+        assert [r.title for r in table.collect()] == ["9"]

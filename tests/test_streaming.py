@@ -9,7 +9,10 @@ from salesflow.plans import catalogue, feeds
 from salesflow.sources.tables import SCHEMAS, read_table
 from salesflow.streaming.catalogue import current_catalogue, start_catalogue_stream
 from salesflow.streaming.orders import compare_rejects, start_order_validation_stream, stream_outcomes
+from salesflow.plans.oracle_sql import statements
 from salesflow.streaming.payments import current_totals, start_daily_totals_stream
+from salesflow.streaming.unpaid import start_unpaid_orders_stream, unpaid_orders
+from tests.oracle import diff
 
 
 def base():
@@ -89,3 +92,20 @@ def test_future_payment_does_not_hide_later_ones(spark, scratch):
     start_daily_totals_stream(spark, f"{scratch}/landing/*", f"{scratch}/job").awaitTermination()
     got = {r.payment_date.year: (r.payments, r.completed_amount) for r in current_totals(spark, f"{scratch}/job").collect()}
     assert got == {2031: (1, Decimal("5.00")), 2025: (2, Decimal("5.00"))}
+
+
+def test_unpaid_orders_restart_with_payments_before_orders(spark, scratch):
+    orders, pay = read_table(spark, base(), "order_ledger"), read_table(spark, base(), "payment_log")
+
+    def run():
+        start_unpaid_orders_stream(spark, f"{scratch}/orders/*", f"{scratch}/payments/*", f"{scratch}/job").awaitTermination()
+
+    land(orders.withColumn("_neg", -F.col("order_id")), "_neg", 3, f"{scratch}/orders", 0, 2)
+    land(pay, "payment_id", 3, f"{scratch}/payments", 0, 2)
+    run()
+    land(pay, "payment_id", 3, f"{scratch}/payments", 2, 5)
+    run()
+    land(orders.withColumn("_neg", -F.col("order_id")), "_neg", 3, f"{scratch}/orders", 2, 5)
+    run()
+    problem = diff(unpaid_orders(spark, f"{scratch}/job"), statements()["unpaid_orders_stream"], base())
+    assert problem is None, problem
