@@ -2,8 +2,9 @@
 
 Parents (customers and products) are complete before the stream starts and are
 validated once. Each micro-batch of order rows is validated by the same rules as the
-batch job; duplicate detection spans the whole stream through a table of the first
-line number seen per order id, kept per batch id.
+batch job. Duplicate detection spans the whole stream: Spark's state store holds the order ids
+seen so far, and each micro-batch looks up its own ids there, so its work does not grow with
+what came before.
 """
 
 from __future__ import annotations
@@ -11,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from salesflow.operators.validation import ACCEPTED, REASON
 from salesflow.plans.feeds import (dead_letter_shape, typed_orders, validate_customers, validate_orders,
@@ -22,22 +22,14 @@ RAW_COLUMNS = ["order_id", "customer_id", "product_id", "quantity", "order_date"
 OUTCOME_COLUMNS = ["line_no", "order_id", ACCEPTED, REASON]
 
 
-def _read_batches(spark: SparkSession, path: str, before: int) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    return df.where(F.col("batch") < before)
-
-
 def start_order_validation_stream(spark: SparkSession, source_dir: str, customer_feed: DataFrame,
                                   product_feed: DataFrame, work_dir: str, files_per_batch: int = 1,
                                   available_now: bool = True) -> StreamingQuery:
     """Start validating order files landing in ``source_dir``.
 
     Outputs under ``work_dir``: ``outcomes/`` (line_no, order_id, accepted, reason),
-    ``orders/`` (typed accepted rows, appended per batch), ``dead_letter/`` (rejects),
-    ``first_lines/`` (first line per order id) and ``checkpoint/``. Rows must arrive
+    ``orders/`` (typed accepted rows, appended per batch), ``dead_letter/`` (rejects)
+    and ``checkpoint/`` (progress, and the order ids seen). Rows must arrive
     in line order for the first occurrence of an order id to be the accepted one.
     """
     parents = f"{work_dir}/parents"
@@ -48,17 +40,13 @@ def start_order_validation_stream(spark: SparkSession, source_dir: str, customer
 
     def process(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        # Read the micro-batch's files once for the flags, the outputs and the first lines.
-        batch = batch.persist()
+        # The rows, and once more each order id that no earlier micro-batch had.
+        both = batch.persist()
+        batch, new = both.where("not _new").drop("_new"), both.where("_new").select("order_id")
         customers = s.read.parquet(f"{parents}/customers")
         products = s.read.parquet(f"{parents}/products")
-        earlier = _read_batches(s, f"{work_dir}/first_lines", batch_id)
-        if earlier is not None:
-            # Only ids of this micro-batch matter. The micro-batch is bounded by the
-            # trigger (files_per_batch), so its ids are broadcast and the history is
-            # filtered where it lies instead of being shuffled.
-            ids = batch.select("order_id").where(F.col("order_id").isNotNull()).distinct()
-            earlier = earlier.drop("batch").join(F.broadcast(ids), "order_id", "left_semi")
+        ids = batch.select("order_id").where(F.col("order_id").isNotNull()).distinct()
+        earlier = ids.join(new, "order_id", "left_anti").withColumn("line_no", F.lit(-(1 << 62)))
         # A micro-batch is bounded by the trigger, so no key in it can outgrow a task:
         # skip the hot-key scan (adaptive skew handling still applies).
         validated = validate_orders(batch, customers, products, hot_customers=[], hot_products=[],
@@ -69,14 +57,14 @@ def start_order_validation_stream(spark: SparkSession, source_dir: str, customer
         typed_orders(validated).write.mode("overwrite").parquet(f"{work_dir}/orders/{path}")
         dead_letter_shape(validated, "orders", "line_no") \
             .write.mode("overwrite").parquet(f"{work_dir}/dead_letter/{path}")
-        (batch.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.min("line_no").alias("line_no"))
-         .write.mode("overwrite").parquet(f"{work_dir}/first_lines/{path}"))
         validated.unpersist()
-        batch.unpersist()
+        both.unpersist()
 
     stream = (spark.readStream.schema(SCHEMAS["order_feed"])
               .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
-    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{work_dir}/checkpoint")
+    seen = stream.select("order_id").dropDuplicates(["order_id"])
+    both = stream.withColumn("_new", F.lit(False)).unionByName(seen.withColumn("_new", F.lit(True)), allowMissingColumns=True)
+    writer = both.writeStream.foreachBatch(process).option("checkpointLocation", f"{work_dir}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
