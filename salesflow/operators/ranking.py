@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from salesflow.operators.skew import lookup_join, skew_settings
 from salesflow.operators.windows import numeric_key, slice_index
-from salesflow.session import conf_int
+from salesflow.session import conf_int, new_work_dir, written
 
 BUCKETS_KEY = "salesflow.rank.buckets"
-DEFAULT_BUCKETS = 64
+#: Buckets at least, and distinct values in a bucket beyond that.
+DEFAULT_BUCKETS, VALUES_EACH = 64, 1_000_000
 
 
 def rank_by(df: DataFrame, value: str, out: str, partition: Sequence[str] = (),
@@ -33,8 +34,9 @@ def rank_by(df: DataFrame, value: str, out: str, partition: Sequence[str] = (),
     """
     spark = df.sparkSession
     part = list(partition)
-    n_buckets = conf_int(spark, BUCKETS_KEY, DEFAULT_BUCKETS) if buckets is None else buckets
-    counts = df.groupBy(*part, value).agg(F.count(F.lit(1)).alias("_n"))
+    # Written, as all steps below read it: the more distinct values, the more buckets.
+    counts = written(df.groupBy(*part, value).agg(F.count(F.lit(1)).alias("_n")), new_work_dir(spark, "value-counts"))
+    n_buckets = buckets or max(conf_int(spark, BUCKETS_KEY, DEFAULT_BUCKETS), counts.count() // VALUES_EACH)
     unit = F.lit(1) if dense else F.col("_n")
 
     min_rows, max_keys = skew_settings(spark)

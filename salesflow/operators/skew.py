@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.session import conf_int
+from salesflow.session import conf_int, new_work_dir, written
 
 MIN_ROWS_KEY = "salesflow.skew.minRows"
 MAX_KEYS_KEY = "salesflow.skew.maxKeys"
@@ -150,21 +150,26 @@ def _order_like(joined: DataFrame, left: DataFrame, right: DataFrame, key: str,
     return joined.select(*cols)
 
 
-BROADCAST_ROWS_KEY = "salesflow.broadcast.maxKeys"
-DEFAULT_BROADCAST_ROWS = 2_000_000
+BROADCAST_BYTES_KEY = "salesflow.broadcast.maxBytes"
+DEFAULT_BROADCAST_BYTES = 256 << 20
+
+
+def _bytes(df: DataFrame) -> int:
+    """About how much memory the rows take: their text, and 16 bytes for each column and row."""
+    text = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in df.schema.fields if f.dataType.typeName() == "string"]
+    return df.agg(F.sum(sum(text, F.lit(16 * (len(df.columns) + 1)).cast("bigint")))).first()[0] or 0
 
 
 def lookup_join_checked(left: DataFrame, right: DataFrame, key: str, how: str = "left",
                         hot_source: DataFrame | None = None) -> DataFrame:
-    """``lookup_join`` that first counts ``right``.
+    """``lookup_join`` that first writes ``right`` and measures it.
 
-    A ``right`` of at most ``salesflow.broadcast.maxKeys`` rows (one per key) is a
-    proven-small hash table: it is broadcast and ``left`` is not shuffled at all, so
-    neither hot nor NULL keys matter. A larger ``right`` takes the shuffle path with
-    hot keys measured on ``hot_source`` (default ``left``).
+    A ``right`` of at most ``salesflow.broadcast.maxBytes`` is broadcast and ``left`` is not
+    shuffled at all, so neither hot nor NULL keys matter. A larger ``right`` takes the shuffle
+    path with hot keys measured on ``hot_source`` (default ``left``).
     """
-    limit = conf_int(left.sparkSession, BROADCAST_ROWS_KEY, DEFAULT_BROADCAST_ROWS)
-    if right.count() <= limit:
+    right = written(right, new_work_dir(right.sparkSession, "lookup"))
+    if _bytes(right) <= conf_int(left.sparkSession, BROADCAST_BYTES_KEY, DEFAULT_BROADCAST_BYTES):
         joined = left.join(F.broadcast(right), key, how)
         return _order_like(joined, left, right, key, how)
     return lookup_join_auto(left, right, key, how, hot_source)

@@ -260,10 +260,11 @@ def customers_left_payments(payments: DataFrame, docs: DataFrame) -> DataFrame:
 
 def customer_payment_outer_distinct(payments: DataFrame, docs: DataFrame) -> DataFrame:
     """Distinct (customer_id, firstname, amount) over both outer sides of the join."""
-    cols = ["customer_id", "firstname", "amount"]
-    left = customers_left_payments(payments, docs).select(*cols)
-    right = payments_right_customers(payments, docs).select(*cols)
-    return left.unionByName(right).distinct()
+    # One row per payer and amount meets one per profile. Payers without a profile have no id in the
+    # result, so their amounts are put together again.
+    paid = payments.select(F.col("customer_id").alias("_payer"), "amount").distinct()
+    names = profile_names(docs)
+    return paid.join(names, paid["_payer"] == names["customer_id"], "full").select("customer_id", "firstname", "amount").distinct()
 
 
 def customer_total_paid(payments: DataFrame, docs: DataFrame) -> DataFrame:

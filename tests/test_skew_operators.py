@@ -99,10 +99,10 @@ def test_checked_lookup_join_paths(spark, how, limit):
     from salesflow.operators.skew import lookup_join_checked
     df = payments(spark)
     names = spark.createDataFrame([(7, "big"), (1, "one"), (2, "two")], "k bigint, name string")
-    spark.conf.set("salesflow.broadcast.maxKeys", limit)
+    spark.conf.set("salesflow.broadcast.maxBytes", limit)
     try:
         got = lookup_join_checked(df, names, "k", how)
     finally:
-        spark.conf.unset("salesflow.broadcast.maxKeys")
+        spark.conf.unset("salesflow.broadcast.maxBytes")
     exp = df.join(names, "k", how)
     assert as_set(got.select(*exp.columns), exp.columns) == as_set(exp, exp.columns)
