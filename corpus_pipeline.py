@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.llm import bpe, decontamination, line_dedup, quality, similar
-from salesflow.llm.tables import broadcast_if_small, kept, read
+from salesflow.llm.tables import broadcast_if_small, kept, limit_batches, read
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that pass the rules on length and repetition."""
+    limit_batches(spark, 4 << 20)  # Python workers live on through all stages, and keep what each needed
     return quality.assess(docs).where("quality.kept").select(*docs.columns)
 
 

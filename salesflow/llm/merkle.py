@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from salesflow.llm.tables import kept
 
-RUN = 16
-DEPTH = 3
+#: Nodes of a parent, and levels of a block. The proofs of a block's leaves take some 500 KB.
+RUN, DEPTH = 16, 2
 _WIDTH = 64
 PROOF = "array<struct<left: string, right: string>>"
 
@@ -118,8 +118,10 @@ def _with_proofs(stages: list[DataFrame], tops: DataFrame, run: int, depth: int)
         if placed is not None:
             above = above.unionByName(placed.select("g", (F.col("block") * run**depth + F.col("at")).alias("block"),
                                                     "roots", F.col("proof").alias("above")))
-        placed = (blocks.join(above, ["g", "block"]).select("*", F.posexplode("rows").alias("at", "row"))
-                  .withColumn("proof", F.concat(_proof(F.col("at"), run, depth), "above")))
+        # All proofs of a block are made before its rows part, as each part would carry all levels.
+        leaves = F.transform("rows", lambda row, at: F.struct(
+            at.alias("at"), row.alias("row"), F.concat(_proof(at, run, depth), F.col("above")).alias("proof")))
+        placed = blocks.join(above, ["g", "block"]).select("g", "block", "roots", F.explode(leaves).alias("leaf")).select("g", "block", "roots", "leaf.*")
     return placed.select("row", "proof", "roots")
 
 
