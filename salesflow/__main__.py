@@ -1,6 +1,6 @@
 """Command line: run the load, write the sales report, or write any job's result.
 
-    python -m salesflow load   --input LANDED_DIR --output WAREHOUSE_DIR [--allow-blocked]
+    python -m salesflow load   --input LANDED_DIR --output WAREHOUSE_DIR [--csv] [--database NAME] [--allow-blocked]
     python -m salesflow report --input LANDED_DIR --output REPORT_DIR
     python -m salesflow job NAME --input LANDED_DIR --output RESULT_DIR
 
@@ -29,6 +29,8 @@ def main(argv: list[str] | None = None) -> int:
     load = sub.add_parser("load", help="validate, dead-letter, audit and reload the typed tables")
     load.add_argument("--input", required=True)
     load.add_argument("--output", required=True)
+    load.add_argument("--csv", action="store_true", help="the feeds are headed CSV files in the folders customers, products and orders")
+    load.add_argument("--database", help="define the loaded tables in this database")
     load.add_argument("--allow-blocked", action="store_true", help="exit 0 even when the audit blocks the load")
     report = sub.add_parser("report", help="write the sales report as one text file")
     report.add_argument("--input", required=True)
@@ -41,8 +43,15 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session("salesflow-cli")
     if args.command == "load":
-        from salesflow.plans.load import validate_load_job
-        result = validate_load_job(spark, args.input, args.output, fail_on_violation=False)
+        from salesflow.plans.feeds import read_feeds
+        from salesflow.plans.load import TABLES, run_validate_load
+        from salesflow.sinks.catalog import define_tables
+        from salesflow.sources.csv_files import FEED_COLUMNS, read_feed_csv
+        feeds = ([read_feed_csv(spark, f"{args.input}/{table}", feed) for table, feed in zip(TABLES, FEED_COLUMNS)]
+                 if args.csv else read_feeds(spark, args.input))
+        result = run_validate_load(*feeds, out_dir=args.output, fail_on_violation=False)
+        if result.loaded and args.database:
+            define_tables(spark, args.database, f"{args.output}/tables")
         for row in result.counts.orderBy("source_table").collect():
             print(f"{row.source_table}: read {row.rows_read}, loaded {row.rows_loaded}, rejected {row.rows_rejected}")
         for table, constraint, n in result.audit:
