@@ -1,9 +1,11 @@
 """Operators on small tables made up for the tests, with NULL, empty, repeated and odd rows."""
 
 import datetime as dt
+import glob
 from fractions import Fraction
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -82,6 +84,16 @@ def test_token_files(spark, docs, scratch):
     rows = sorted(token_files.read(spark, f"{scratch}/tokens").collect(), key=lambda r: r.start)
     assert [r.key for r in rows] == [None, *range(1, 10)] and rows[5].tokens == [0]
     assert [r.start for r in rows[1:]] == np.cumsum([r.n_tokens for r in rows])[:-1].tolist()
+    library, texts = Tokenizer.from_str(content), dict(DOCS)
+    for r in rows:
+        assert r.tokens == [*library.encode(texts[r.key] or "", add_special_tokens=False).ids, 0] and r.n_tokens == len(r.tokens)
+    for path in glob.glob(f"{scratch}/tokens/*.parquet"):
+        group = pq.ParquetFile(path).metadata.row_group(0)
+        columns = {group.column(i).path_in_schema.split(".")[0]: group.column(i) for i in range(group.num_columns)}
+        assert "RLE_DICTIONARY" in columns["tokens"].encodings and "DELTA_BINARY_PACKED" in columns["n_tokens"].encodings
+        assert all(c.has_offset_index and c.has_column_index for c in columns.values())
+    token_files.write(docs.limit(0), f"{scratch}/none", content)
+    assert token_files.read(spark, f"{scratch}/none").count() == 0
 
 
 def test_shards_are_even_and_move_little(spark):
