@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
+from salesflow.session import new_work_dir, written
+
 #: Partitions of an upserted table. A table keeps the number that it was made with.
 BUCKETS = 16
 
@@ -44,6 +46,7 @@ def merge(updates: DataFrame, path: str, key: Sequence[str], combine: Callable[[
     spark, aside = updates.sparkSession, f"{path}/_replacing"
     updates = updates.withColumn("bucket", F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int"))
     schema = updates.schema
+    updates = written(updates, new_work_dir(spark, "updates"))
     unfinished = stored(spark, aside, schema)
     if not unfinished.isEmpty():
         replace_partitions(unfinished, path, "bucket")

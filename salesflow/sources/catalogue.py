@@ -27,11 +27,14 @@ def with_records(pulls: DataFrame) -> DataFrame:
     text, mark = F.btrim(F.col("body"), F.lit(" \t\r\n")), F.xxhash64("body").cast("string")  # what JSON counts as white space
     both = F.from_json(F.concat(F.lit("["), text, F.lit(',[{"id":"'), mark, F.lit('"}]]')), f"array<{RECORD_SCHEMA}>",
                        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    parsed = F.when((F.size(both) == 2) & (F.get(F.get(both, F.lit(1)), F.lit(0))["id"] == mark), F.get(both, F.lit(0)))
-    is_array = text.startswith("[") & ~F.exists(parsed, lambda r: r.isNull())
+    # Within one expression, so that a body is parsed once.
+    usable = F.transform(F.array(both), lambda b: F.when(
+        (F.size(b) == 2) & (F.get(F.get(b, F.lit(1)), F.lit(0))["id"] == mark) & ~F.exists(F.get(b, F.lit(0)), lambda r: r.isNull()),
+        F.get(b, F.lit(0))))
+    parsed = F.when((F.col("http_status") == 200) & text.startswith("["), F.get(usable, F.lit(0)))
     problem = (F.when(F.col("http_status") != 200, F.concat(F.lit("HTTP status "), F.col("http_status").cast("string")))
-               .when(~F.coalesce(is_array, F.lit(False)) | parsed.isNull(), F.lit("Body is not a JSON array of objects")))
-    return pulls.withColumn("records", F.when(problem.isNull(), parsed)).withColumn("problem", problem)
+               .when(parsed.isNull(), F.lit("Body is not a JSON array of objects")))
+    return pulls.withColumn("records", parsed).withColumn("problem", problem)
 
 
 def parse_pulls(pulls: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -39,8 +42,7 @@ def parse_pulls(pulls: DataFrame) -> tuple[DataFrame, DataFrame]:
     tagged = with_records(pulls)
     quarantine = tagged.where(F.col("problem").isNotNull()).select(
         "pull_id", "fetched_at", "http_status", F.col("problem").alias("reason"))
-    good = tagged.where(F.col("problem").isNull())
-    rows = good.select("pull_id", "fetched_at", F.posexplode("records").alias("position", "r"))
+    rows = tagged.select("pull_id", "fetched_at", F.posexplode("records").alias("position", "r"))
     records = rows.select(
         "pull_id", "fetched_at", F.col("position").cast("int").alias("position"),
         F.col("r.id").try_cast("bigint").alias("product_id"),
