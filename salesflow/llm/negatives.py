@@ -168,9 +168,10 @@ def _search(tree: DataFrame, anchors: DataFrame, same_label: bool, n: int) -> Da
     """The first `n` rows for each anchor (`id`, `label`, `v`) and each of its `windows`."""
     blocks = anchors.groupBy(F.pmod(F.xxhash64("id"), F.lit(anchors.count() // _BLOCK + 1)).alias("block")).agg(
         F.collect_list(F.struct("id", "label", "v", "windows")).alias("anchors"))
-    # Every block goes to every slot, and a slot holds about one tile.
+    # Every block goes to every slot, and a slot holds about one tile. Both sides are far larger in memory
+    # than Spark expects from their files, so neither may be broadcast through the driver.
     slots = max(tree.count(), 1)
-    pairs = tree.withColumn("slot", F.pmod(F.xxhash64("label", "ids"), F.lit(slots))).join(
+    pairs = tree.withColumn("slot", F.pmod(F.xxhash64("label", "ids"), F.lit(slots))).hint("merge").join(
         blocks.withColumn("slot", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(slots - 1).cast("bigint")))), "slot")
     found = pairs.select("label", "vectors", "sizes", "ids", "anchors").mapInArrow(
         functools.partial(_visit, same_label, n), "anchor bigint, high bigint, low bigint, id bigint, score bigint")

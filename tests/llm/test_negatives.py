@@ -56,3 +56,13 @@ def test_boxes_hold_their_vectors_and_searches_skip_some():
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "id int, embedding array<float>, label int")
     assert negatives.mine(empty, F.col("id") % 2 == 0).count() == 0
+
+
+def test_anchors_and_tiles_are_not_broadcast(spark):
+    # Tables this small are broadcast in any join that leaves the choice to Spark.
+    rows = spark.createDataFrame([(i, [float(i), 1.0], i % 2) for i in range(20)], "id bigint, v array<double>, label bigint")
+    points = negatives.quantised(rows, "id", "v", "label", 256)
+    windows = F.array(F.struct(F.lit(-1 << 40).alias("low"), F.lit(1 << 40).alias("high")))
+    found = negatives._search(negatives.tiles(points, 3), points.withColumn("windows", windows), True, 2)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
