@@ -11,6 +11,9 @@ from salesflow.session import new_work_dir, written
 ITEM_FIELDS = ["id", "title", "price", "quantity", "total", "discountPercentage", "discountedTotal", "thumbnail"]
 CART_FIELDS = ["id", "total", "discountedTotal", "userId", "totalProducts", "totalQuantity"]
 
+#: Items of carts whose prefix trees one task builds; an item takes some hundred bytes for each that precedes it.
+_ITEMS_PER_TASK = 100_000
+
 
 def flatten_cart_items(pages: DataFrame) -> DataFrame:
     """One row per cart item, cart and page fields repeated; an empty cart gives one row."""
@@ -110,16 +113,21 @@ def frequent_product_sets(pages: DataFrame, min_carts: int = 3) -> DataFrame:
     """All sets of three or more products that at least ``min_carts`` carts hold completely.
 
     Spark's parallel FP-growth counts them: each group of products gets the carts that hold them as a
-    prefix tree of its own. Smaller carts hold no such set and are left out first.
+    prefix tree of its own. A task holds its trees in memory, so carts and products are dealt to more tasks
+    the more items there are. Smaller carts hold no such set and are left out first.
     """
     items = pages.select(F.explode("carts").alias("c")).select(F.col("c.id").alias("cart_id"), F.explode("c.products.id").alias("product_id"))
     baskets = (items.where("cart_id is not null and product_id is not null").groupBy("cart_id")
                .agg(F.collect_set("product_id").alias("items")).where(F.size("items") >= 3))
     baskets = written(baskets.select("items"), new_work_dir(pages.sparkSession, "baskets"))
-    carts = baskets.count()
+    carts, held = baskets.agg(F.count("*"), F.coalesce(F.sum(F.size("items")), F.lit(0))).first()
     if carts < min_carts:
         return pages.sparkSession.createDataFrame([], "products string, size int, carts bigint")
+    parts = held // _ITEMS_PER_TASK + 1
+    if parts > 1:
+        baskets = baskets.repartition(parts)
     # The share is half a cart lower, so that rounding cannot raise the bound.
-    found = FPGrowth(itemsCol="items", minSupport=(min_carts - 0.5) / carts).fit(baskets).freqItemsets.where(F.size("items") >= 3)
+    growth = FPGrowth(itemsCol="items", minSupport=(min_carts - 0.5) / carts, numPartitions=parts)
+    found = growth.fit(baskets).freqItemsets.where(F.size("items") >= 3)
     return found.select(F.array_join(F.sort_array("items").cast("array<string>"), ",").alias("products"),
                         F.size("items").alias("size"), F.col("freq").alias("carts"))
