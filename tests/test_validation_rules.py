@@ -99,3 +99,17 @@ def test_both_membership_paths_agree(spark):
     finally:
         spark.conf.unset(feeds.BROADCAST_KEYS_KEY)
     assert sorted(broadcast) == sorted(shuffled)
+
+
+def test_orders_with_few_faults_are_not_shuffled_however_many_parents_there_are(spark):
+    customers = spark.range(1, 101).selectExpr("id line_no", "id customer_id", "'A' name", "concat('a', id, '@shop.test') email", "'x' address")
+    products = spark.range(1, 101).selectExpr("id line_no", "id product_id", "'P' name", "'Books' category", "'1.00' price")
+    orders = spark.range(1, 201).selectExpr("id line_no", "if(id = 9, 8, id) order_id", "id % 101 customer_id", "id % 100 + 1 product_id",
+                                            "'1' quantity", "'2025-01-01' order_date", "'pending' status", "'5.00' total_amount")
+    spark.conf.set(feeds.BROADCAST_KEYS_KEY, "10")
+    try:
+        tagged = feeds.validate_feeds(customers, products, orders).orders
+    finally:
+        spark.conf.unset(feeds.BROADCAST_KEYS_KEY)
+    assert "hashpartitioning" not in tagged._jdf.queryExecution().executedPlan().toString()
+    assert {k: v for k, v in reasons(tagged).items() if v} == {9: "Duplicate order_id", 101: "Orphan customer_id"}
