@@ -6,16 +6,18 @@ a job may pass all runs or only new ones. Runs are taken in the order of their i
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesflow.functions.dates import month_key
 from salesflow.plans.reports import COMPLETED
 from salesflow.session import new_work_dir, written
-from salesflow.sinks.partitions import replace_partitions, stored, upsert
+from salesflow.sinks.partitions import stored, upsert
 
-RUNS = "loaded boolean, run_id bigint"
-FIGURES = "report string, item string, value decimal(20,2), run_id bigint"
+RUNS = "run_id bigint, part string"
+FIGURES = "run_id bigint, report string, item string, value decimal(20,2), part string"
 CHANGES = ["run_id", "report", "item", "value", "previous_value", "change"]
 
 RECORD = ["name", "email", "address", "category", "price"]
@@ -49,16 +51,19 @@ def report_figures(loads: DataFrame, k: int = 5) -> DataFrame:
 
 def update_report_history(loads: DataFrame, runs: DataFrame, path: str) -> DataFrame:
     """Bring the reports at ``path`` up to date; returns one row per run, report and item that is in
-    the run's report or in that of the run before, with both values and the change."""
+    the run's report or in that of the run before, with both values and the change.
+
+    Each update adds one part to the stored figures, however many runs it brings. The stored runs
+    name their part, so what an update that stopped half-way left behind is not read."""
     spark = loads.sparkSession
-    figures = stored(spark, f"{path}/figures", FIGURES)
-    known = stored(spark, f"{path}/runs", RUNS)
-    new = written(runs.select(F.lit(True).alias("loaded"), "run_id").distinct().join(known, "run_id", "left_anti"), new_work_dir(spark, "new-runs"))
+    known = stored(spark, f"{path}/loaded", RUNS)
+    new = written(runs.select("run_id").distinct().join(known, "run_id", "left_anti"), new_work_dir(spark, "new-runs"))
     if not new.isEmpty():
-        replace_partitions(report_figures(loads.join(F.broadcast(new.select("run_id")), "run_id", "left_semi")).repartition("run_id"),
-                           f"{path}/figures", "run_id")
-        replace_partitions(new, f"{path}/runs", "run_id")  # last, so a run that stopped is done again
-        figures, known = stored(spark, f"{path}/figures", FIGURES), stored(spark, f"{path}/runs", RUNS)
+        part = f"p{uuid.uuid4().hex}"
+        report_figures(loads.join(F.broadcast(new), "run_id", "left_semi")).write.parquet(f"{path}/values/part={part}")
+        _add_runs(new, f"{path}/loaded", part)  # last, so a run that stopped is done again
+        known = stored(spark, f"{path}/loaded", RUNS)
+    figures = stored(spark, f"{path}/values", FIGURES).join(F.broadcast(known), ["run_id", "part"], "left_semi").drop("part")
     # One row for each run.
     following = known.select("run_id", F.lead("run_id").over(Window.orderBy("run_id")).alias("next"))
     carried = figures.join(F.broadcast(following.where("next is not null")), "run_id").select(
@@ -70,6 +75,11 @@ def update_report_history(loads: DataFrame, runs: DataFrame, path: str) -> DataF
     return out.withColumn("change", change.cast("decimal(20,2)")).select(*CHANGES)
 
 
+def _add_runs(new: DataFrame, path: str, part: str | None = None) -> None:
+    """One small file for each update."""
+    new.select("run_id", F.lit(part).cast("string").alias("part")).coalesce(1).write.mode("append").parquet(path)
+
+
 def _joined_periods(periods: DataFrame) -> DataFrame:
     """Periods of one record that follow each other with the same values, as one. `first` and `last`
     number the runs without gaps."""
@@ -87,10 +97,10 @@ def update_record_history(loads: DataFrame, runs: DataFrame, path: str) -> DataF
     ``ended_by`` is 'change', 'removal', or NULL for periods that still last. Only periods that last
     until the latest stored run are read to be extended."""
     spark = loads.sparkSession
-    known = stored(spark, f"{path}/runs", RUNS)
+    known = stored(spark, f"{path}/loaded", RUNS).select("run_id")
     latest = known.agg(F.max("run_id")).first()[0]
     new = loads if latest is None else loads.where(F.col("run_id") > latest)
-    new_runs = runs.select(F.lit(True).alias("loaded"), "run_id").distinct()
+    new_runs = runs.select("run_id").distinct()
     new_runs = written(new_runs if latest is None else new_runs.where(F.col("run_id") > latest), new_work_dir(spark, "new-runs"))
     periods = stored(spark, f"{path}/periods", PERIODS)
     runs = known.unionByName(new_runs)
@@ -107,8 +117,8 @@ def update_record_history(loads: DataFrame, runs: DataFrame, path: str) -> DataF
                     .join(F.broadcast(ids.toDF("first_run_id", "first")), "first").join(F.broadcast(ids.toDF("last_run_id", "last")), "last")
                     .select("source_table", "record_id", "first_run_id", "last_run_id", "held"))
         upsert(extended, f"{path}/periods", ["source_table", "record_id", "first_run_id"], ["last_run_id"])
-        replace_partitions(new_runs, f"{path}/runs", "run_id")
-        periods, runs = stored(spark, f"{path}/periods", PERIODS), stored(spark, f"{path}/runs", RUNS)
+        _add_runs(new_runs, f"{path}/loaded")
+        periods, runs = stored(spark, f"{path}/periods", PERIODS), stored(spark, f"{path}/loaded", RUNS)
     number = _numbers(runs)
     following = F.lead("first").over(Window.partitionBy("source_table", "record_id").orderBy("first"))
     ended = (F.when(F.col("last") == F.lit(number.count()), None).when(F.col("next") == F.col("last") + 1, "change").otherwise("removal"))

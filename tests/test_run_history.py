@@ -78,6 +78,16 @@ def test_report_history(loads, scratch, stepwise):
         ((*r[:3], *(None if v is None else Decimal(v).quantize(Decimal("0.01")) for v in r[3:])) for r in wanted), key=str)
 
 
+def test_many_runs_are_stored_in_few_files(spark, scratch):
+    # Made-up loads: one product and one order for each of 40 runs.
+    rows = spark.range(40).selectExpr(
+        "id + 1 run_id", "explode(array('products', 'orders')) source_table", "1L customer_id", "1L product_id", "'Books' category",
+        "'pending' status", "date'2025-01-01' order_date", "cast(5 as decimal(10,2)) total_amount")
+    got = run_history.update_report_history(rows, rows.select("run_id"), scratch)
+    assert got.where("report = 'status_counts' and value = 1").count() == 40
+    assert sum(name.endswith(".parquet") for _, _, names in os.walk(scratch) for name in names) < 20
+
+
 @pytest.mark.parametrize("stepwise", [False, True])
 def test_record_history(loads, scratch, stepwise):
     runs = by_run(loads)
