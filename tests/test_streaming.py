@@ -52,6 +52,28 @@ def test_order_stream_restart_matches_batch(spark, scratch):
     assert both.where("stream_reason is distinct from batch_reason or batch_id is null").count() == 0
 
 
+def test_order_stream_keeps_seen_ids_on_disk(spark, scratch):
+    # Orders made up for the test: ids 0 to 49 arrive twice, in two files.
+    def orders(first_line):
+        return spark.range(first_line, first_line + 50).selectExpr(
+            "id as line_no", "id % 50 as order_id", "1L as customer_id", "1L as product_id", "'1.0' as quantity",
+            "'2025-01-01' as order_date", "'shipped' as status", "'5.00' as total_amount")
+
+    cust = spark.createDataFrame([(1, 1, "Ann", "ann@example.com", "")], SCHEMAS["customer_feed"])
+    prod = spark.createDataFrame([(1, 1, "Pen", "Books", "5.00")], SCHEMAS["product_feed"])
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    for i in range(2):
+        orders(50 * i).coalesce(1).write.parquet(f"{scratch}/landing/chunk_{i}")
+        stream = start_order_validation_stream(spark, f"{scratch}/landing/*", cust, prod, f"{scratch}/job")
+        stream.awaitTermination()
+        state = stream.lastProgress["stateOperators"][0]
+        assert any(name.startswith("rocksdb") for name in state["customMetrics"]) and state["numRowsTotal"] == 50
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
+    got = stream_outcomes(spark, f"{scratch}/job")
+    assert got.where("accepted and line_no < 50").count() == 50
+    assert got.where("rejection_reason = 'Duplicate order_id' and line_no >= 50").count() == 50
+
+
 def test_payment_totals_stream_restart_matches_batch(spark, scratch):
     pay = read_table(spark, base(), "payment_log")
     landing, work = f"{scratch}/landing", f"{scratch}/job"
