@@ -54,7 +54,8 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, base_dir: str)
 
 def encode(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents with their tokens."""
-    return bpe.encode(docs, bpe.read_tokenizer())
+    # Workers of the stages before are still there, next to an executor whose heap has grown.
+    return bpe.encode(docs, bpe.read_tokenizer(), remembered=1 << 18)
 
 
 STAGES = [

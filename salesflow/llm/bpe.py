@@ -30,6 +30,8 @@ from salesflow.llm.tables import limit_batches
 #: Characters of text encoded at once; a longer text is encoded by itself.
 _PIECE_CHARS = 1 << 17
 _BASE = 6364136223846793005
+#: Pieces that a worker remembers. With their tokens and the pairs of tokens met, some 60 MB.
+REMEMBERED = 1 << 20
 
 
 def _byte_signs() -> dict[str, int]:
@@ -43,10 +45,8 @@ def _byte_signs() -> dict[str, int]:
 class Vocabulary:
     """The tokens and merges of a byte-level tokenizer file in JSON."""
 
-    #: Pairs remembered at once, some 25 MB.
-    MOST_PAIRS = 250_000
-
-    def __init__(self, content: str) -> None:
+    def __init__(self, content: str, remembered: int = REMEMBERED) -> None:
+        self._most_pairs = remembered // 4
         parsed = json.loads(content)
         model, signs = parsed["model"], _byte_signs()
         split = parsed["pre_tokenizer"]
@@ -113,7 +113,7 @@ class Vocabulary:
         pair = left << 32 | right
         known = self._fits.get(pair)
         if known is None:
-            if len(self._fits) >= self.MOST_PAIRS:
+            if len(self._fits) >= self._most_pairs:
                 self._fits.clear()
             known = self._fits[pair] = self._apart(left, right, float("inf"))
         return known
@@ -162,12 +162,11 @@ class Encoded:
 
 
 class ColumnEncoder:
-    """Encodes columns of text; `encode_pieces` turns a list of pieces into their tokens."""
-
-    SLOTS = 1 << 20
-    MOST_IDS = 6 << 20
+    """Encodes columns of text; `encode_pieces` turns a list of pieces into their tokens, of which
+    those of `remembered` pieces are kept, a power of two."""
 
-    def __init__(self, special: dict[bytes, int], encode_pieces) -> None:
+    def __init__(self, special: dict[bytes, int], encode_pieces, remembered: int = REMEMBERED) -> None:
+        self._slots, self._most_ids = remembered, 6 * remembered
         self._special = {text.decode(): token for text, token in special.items()}
         longest_first = map(re.escape, sorted(self._special, key=len, reverse=True))
         self._any_special = re.compile(f"({'|'.join(longest_first)})") if self._special else None
@@ -177,9 +176,9 @@ class ColumnEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self._keys = np.zeros(self.SLOTS, np.uint64)
-        self._first = np.zeros(self.SLOTS, np.int32)
-        self._count = np.zeros(self.SLOTS, np.int32)
+        self._keys = np.zeros(self._slots, np.uint64)
+        self._first = np.zeros(self._slots, np.int32)
+        self._count = np.zeros(self._slots, np.int32)
         self._ids, self._used = np.zeros(1 << 16, np.uint32), 0
 
     def _powers(self, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -223,12 +222,12 @@ class ColumnEncoder:
 
     def _look_up(self, joined: str, points: np.ndarray, start: np.ndarray, end: np.ndarray):
         """Where the kept ids of each piece begin, and how many they are."""
-        if self._used > self.MOST_IDS:
+        if self._used > self._most_ids:
             self._forget()
         up, down = self._powers(len(points))
         sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((points + np.uint64(1)) * up, dtype=np.uint64)))
         keys = textscan.mixed((sums[end] - sums[start]) * down[start]) | np.uint64(1)
-        slots = (keys >> np.uint64(8)).astype(np.int64) & (self.SLOTS - 1)
+        slots = (keys >> np.uint64(8)).astype(np.int64) & (self._slots - 1)
         first, count = self._first[slots], self._count[slots]
         missing = np.flatnonzero(self._keys[slots] != keys)
         if len(missing):
@@ -261,21 +260,21 @@ class ColumnEncoder:
         textscan.release()
 
 
-def exact_encoder(vocabulary: Vocabulary) -> ColumnEncoder:
+def exact_encoder(vocabulary: Vocabulary, remembered: int = REMEMBERED) -> ColumnEncoder:
     special = vocabulary.special
 
     def encode(pieces: list[str]) -> list[list[int]]:
         spelled = [piece.encode() for piece in pieces]
         return [[special[s]] if s in special else vocabulary.encode_piece(s) for s in spelled]
 
-    return ColumnEncoder(special, encode)
+    return ColumnEncoder(special, encode, remembered)
 
 
 @functools.lru_cache(maxsize=4)
-def _worker_tools(content: str) -> tuple[Vocabulary, ColumnEncoder]:
+def _worker_tools(content: str, remembered: int) -> tuple[Vocabulary, ColumnEncoder]:
     """Built once in each worker and used by all its tasks."""
-    vocabulary = Vocabulary(content)
-    return vocabulary, exact_encoder(vocabulary)
+    vocabulary = Vocabulary(content, remembered)
+    return vocabulary, exact_encoder(vocabulary, remembered)
 
 
 def packed(encoded: Iterator[Encoded]) -> pa.Array:
@@ -292,18 +291,20 @@ def read_tokenizer(folder: str | None = None, name: str = "byte_bpe_50k.json") -
         return file.read()
 
 
-def encode(docs: DataFrame, tokenizer: str, text: str = "text", into: str = "tokens") -> DataFrame:
+def encode(docs: DataFrame, tokenizer: str, text: str = "text", into: str = "tokens",
+           remembered: int = REMEMBERED) -> DataFrame:
     """Adds the tokens of each text as a binary column of little-endian unsigned 32-bit ids.
 
     `tokenizer` is the content of a tokenizer file in JSON. Special tokens in a text are
     recognised, none are added. A NULL or empty text has no tokens. A column named `into` is
-    replaced, all others pass through; each row is encoded by itself."""
+    replaced, all others pass through; each row is encoded by itself. Workers that remember fewer
+    pieces, given as a power of two, take less memory and more time."""
     limit_batches(docs.sparkSession)
     content = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     @F.arrow_udf("binary")
     def tokens(column: pa.Array) -> pa.Array:
-        _, encoder = _worker_tools(content.value)
+        _, encoder = _worker_tools(content.value, remembered)
         return packed(encoder.batches(column))
 
     return docs.withColumn(into, tokens(F.col(text)))
@@ -317,7 +318,7 @@ def decode(frame: DataFrame, tokenizer: str, tokens: str = "tokens", into: str =
 
     @F.arrow_udf("string")
     def text(column: pa.Array) -> pa.Array:
-        vocabulary, _ = _worker_tools(content.value)
+        vocabulary, _ = _worker_tools(content.value, REMEMBERED)
         return pa.array([vocabulary.decode(np.frombuffer(row.as_py() or b"", "<u4")).tobytes().decode(errors="replace")
                          for row in column], pa.string())
 

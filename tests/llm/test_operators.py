@@ -5,6 +5,7 @@ import glob
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -155,3 +156,15 @@ def test_revisits(spark):
     assert {k: (r.outcome, r.response_id) for k, r in got.items()} == {
         1: ("full", 1), 2: ("resolved", 1), 3: ("full", 3), 4: ("changed", None), 7: ("full", 7), 8: ("resolved", 3), 5: ("missing", None), 6: ("missing", None)}
     assert dict(map(tuple, got[2].headers)) == {"Content-Length": "1", "ETag": "W/x"}
+
+
+def test_bpe_worker_that_remembers_little_takes_little_memory():
+    content = bpe.read_tokenizer()
+    texts = pa.array([" ".join(f"w{k * 7919 % 100_003}x{i}" for k in range(2000)) for i in range(20)])  # words made up for the test
+    found = []
+    for remembered in (1 << 12, 1 << 18):
+        vocabulary, encoder = bpe._worker_tools(content, remembered)
+        found.append(bpe.packed(encoder.batches(texts)))
+        held = sum(part.nbytes for part in (encoder._keys, encoder._first, encoder._count, encoder._ids))
+        assert held <= 64 * remembered + (1 << 20) and len(vocabulary._fits) <= remembered // 4
+    assert found[0].equals(found[1])
