@@ -1,6 +1,7 @@
 """Streams stopped and restarted part-way end with the batch jobs' results."""
 
 import os
+import pathlib
 
 from pyspark.sql import functions as F
 
@@ -68,6 +69,8 @@ def test_order_stream_keeps_seen_ids_on_disk(spark, scratch):
         stream.awaitTermination()
         state = stream.lastProgress["stateOperators"][0]
         assert any(name.startswith("rocksdb") for name in state["customMetrics"]) and state["numRowsTotal"] == 50
+    saved = {file.suffix for file in pathlib.Path(scratch, "job/checkpoint/state").rglob("*") if file.is_file()}
+    assert ".changelog" in saved  # each micro-batch saves what it added, not all ids again
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
     got = stream_outcomes(spark, f"{scratch}/job")
     assert got.where("accepted and line_no < 50").count() == 50
